@@ -65,6 +65,16 @@ def local_hour_start(utc: Column) -> Column:
     return local_date(utc).cast("timestamp_ntz") + F.make_dt_interval(hours=local_hour(utc))
 
 
+def day_number(utc: Column) -> Column:
+    """The UTC day, counted from 1970, as a join key for rows of about the same time."""
+    return F.unix_date(utc.cast("date"))
+
+
+def day_numbers(first: Column, last: Column) -> Column:
+    """The array of every `day_number` from one time to a later one."""
+    return F.sequence(day_number(first), day_number(last))
+
+
 def last_run_date(utc: Column) -> Column:
     """The date of the last daily run that starts at or before the time."""
     return (utc - interval(timedelta(hours=RUN_TIME.hour, minutes=RUN_TIME.minute))).cast("date")

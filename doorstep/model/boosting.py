@@ -11,14 +11,13 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.metrics import tally_count, tally_mean
+from doorstep.functions.metrics import squared_error, tally_count, tally_mean
 from doorstep.model.bundle import PREDICTION, Bundle
-from doorstep.model.categories import encoding_stages, known_categories
+from doorstep.model.categories import IS_KNOWN, Encoder
 from doorstep.model.stopping import judge_curve
 from doorstep.operators.training_set import TrainingSet, split_metrics
 from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_BOOSTING, FEATURES, HOUR_LABELS, TARGET, Boosting
@@ -29,9 +28,6 @@ log = logging.getLogger(__name__)
 _CELLS_PER_TASK = 25_000
 _MIN_BINS = 255
 
-# Small enough to leave every split and leaf to the real rows, however many they are.
-_POOLED_WEIGHT = 1e-6
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -57,8 +53,7 @@ class Fit:
 
     def learning_curve(self) -> DataFrame:
         """The train and valid error after each round, with the best round marked."""
-        encoder = PipelineModel(self.bundle.pipeline.stages[:-1])
-        train_rmse = _rmse_by_round(self.all_trees, _encoded_split(self.training, "train", encoder))
+        train_rmse = _rmse_by_round(self.all_trees, _encoded_split(self.training, "train", self.bundle.encoder))
         curve = [
             (round_no, train, valid, round_no == self.bundle.best_iteration, self.settings.max_rounds)
             for round_no, (train, valid) in enumerate(zip(train_rmse, self.valid_rmse), start=1)
@@ -84,14 +79,11 @@ def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING) -> F
     and is repeated at twice the length while the curve shows no stop. Equal seeds make each fit
     begin with the trees of the one before, so the result is that of a single fit stopped early.
     """
-    categories = known_categories(training.tally, settings.max_categories)
-    encoder = PipelineModel(encoding_stages(categories))
-    code_counts = [len(values) + 1 for values in categories.values()]
-    regressor = _regressor(settings, training.split_sizes["train"], max(code_counts))
-
+    encoder = Encoder.learn(training.tally, settings.max_categories)
+    regressor = _regressor(settings, training.split_sizes["train"], max(encoder.code_counts))
     cells = (
         encoder.transform(training.means.attach(_weighted_cells(training)))
-        .repartition(math.ceil(math.prod(code_counts) / _CELLS_PER_TASK), *CATEGORICAL_FEATURES)
+        .repartition(math.ceil(math.prod(encoder.code_counts) / _CELLS_PER_TASK), *CATEGORICAL_FEATURES)
         .sortWithinPartitions(*CATEGORICAL_FEATURES)
         .select("features", TARGET, "row_count")
         .persist()
@@ -110,20 +102,15 @@ def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING) -> F
     finally:
         cells.unpersist()
 
-    pipeline = PipelineModel([*encoder.stages, _first_trees(cells.sparkSession, trees, best)])
-    return Fit(Bundle(pipeline, training.means, best, HOUR_LABELS), training, settings, trees, curve[:stop])
+    bundle = Bundle(training.means, encoder, _first_trees(cells.sparkSession, trees, best), HOUR_LABELS)
+    return Fit(bundle, training, settings, trees, curve[:stop])
 
 
 def _weighted_cells(training: TrainingSet) -> DataFrame:
-    """The train split's cells, and nearly weightless pooled ones in which some features are null.
-
-    A tree sends a category it has never seen to the slower side of every split, which would inflate
-    each prediction for a new area. The pooled cells show it where the code for unknown values belongs.
-    """
-    pooled_weight = _POOLED_WEIGHT / training.split_sizes["train"]
-    weight = tally_count() * F.when(F.grouping_id() == 0, 1.0).otherwise(pooled_weight)
-    cube = training.tally_of("train").cube(*CATEGORICAL_FEATURES)
-    return cube.agg(tally_mean(F.col(TARGET)).alias(TARGET), weight.alias("row_count"))
+    """The train split's cells, and a weightless one, since Spark ML wants at least a row for every code."""
+    weight = F.when(F.grouping_id() == 0, tally_count()).otherwise(0)
+    groups = training.tally_of("train").groupingSets([CATEGORICAL_FEATURES, []], *CATEGORICAL_FEATURES)
+    return groups.agg(tally_mean(F.col(TARGET)).alias(TARGET), weight.alias("row_count"))
 
 
 def _regressor(settings: Boosting, train_rows: int, most_codes: int) -> GBTRegressor:
@@ -147,12 +134,20 @@ def _regressor(settings: Boosting, train_rows: int, most_codes: int) -> GBTRegre
     )
 
 
-def _encoded_split(training: TrainingSet, split: str, encoder: PipelineModel) -> DataFrame:
+def _encoded_split(training: TrainingSet, split: str, encoder: Encoder) -> DataFrame:
     return encoder.transform(training.means.attach(training.tally_of(split)))
 
 
 def _rmse_by_round(trees: GBTRegressionModel, encoded_tally: DataFrame) -> list[float]:
-    return [math.sqrt(loss) for loss in trees.evaluateEachIteration(encoded_tally, "squared")]
+    """The model's error after each round. Rows with an unknown input add the error of their average."""
+    known = F.col(IS_KNOWN)
+    known_share, other_loss = encoded_tally.agg(
+        tally_mean(known.cast("double")), tally_mean(F.when(known, 0.0).otherwise(squared_error("mean_minutes")))
+    ).first()
+    if not known_share:
+        return trees.getNumTrees * [math.sqrt(other_loss)]
+    losses = trees.evaluateEachIteration(encoded_tally.where(known), "squared")
+    return [math.sqrt(known_share * loss + other_loss) for loss in losses]
 
 
 def _first_trees(spark: SparkSession, trees: GBTRegressionModel, count: int) -> GBTRegressionModel:

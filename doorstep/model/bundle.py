@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.model.categories import IS_KNOWN, Encoder
 from doorstep.operators.means import MEANS_SCHEMA, MeanTables
 from doorstep.operators.rows import join_null_safe
 from doorstep.settings import CATEGORICAL_FEATURES, FEATURES
@@ -23,18 +24,26 @@ PREDICTION = "predicted_minutes"
 class Bundle:
     """Predicts the minutes of one item from its area, weekday and hour, any of which may be null or unseen.
 
+    Such an input is answered by its fallback average. A tree would send it to the slower side of
+    every split, so a new area's prediction would creep up with each round.
+
     Attributes:
-        pipeline: The category codes, the feature vector and the trees up to the best round.
         means: The train split's averages, from which the fourth feature is looked up.
-        best_iteration: The number of trees.
+        encoder: The codes of the other three features.
+        trees: The trees up to the best round.
         hour_labels: The time blocks as they were named when the model was fitted.
     """
 
-    pipeline: PipelineModel
     means: MeanTables
-    best_iteration: int
+    encoder: Encoder
+    trees: GBTRegressionModel
     hour_labels: Mapping[int, str]
 
+    @property
+    def best_iteration(self) -> int:
+        """The round at which the model predicts, from 1."""
+        return self.trees.getNumTrees
+
     def predict(self, rows: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
         """Add `mean_minutes` and `predicted_minutes`, walking the trees once per distinct input.
 
@@ -47,7 +56,9 @@ class Bundle:
 
     def predict_each(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, walking the trees for every row. That is quicker where few inputs repeat."""
-        return self.pipeline.transform(self.means.attach(rows)).select(*rows.columns, "mean_minutes", PREDICTION)
+        scored = self.trees.transform(self.encoder.transform(self.means.attach(rows)))
+        prediction = F.when(F.col(IS_KNOWN), F.col(PREDICTION)).otherwise(F.col("mean_minutes"))
+        return scored.select(*rows.columns, "mean_minutes", prediction.alias(PREDICTION))
 
     def known_inputs(self) -> DataFrame:
         """Every area of the train split, on every weekday and in every hour of the shift."""
@@ -57,7 +68,7 @@ class Bundle:
 
     def save(self, folder: Location) -> None:
         """Write the bundle into a new folder."""
-        self.pipeline.save((folder / "model").path)
+        self.trees.save((folder / "trees").path)
         self.means.table.rows.write.parquet((folder / "means").path)
         (folder / "manifest.json").write_json(
             {
@@ -65,6 +76,7 @@ class Bundle:
                 "feature_columns": FEATURES,
                 "categorical_features": CATEGORICAL_FEATURES,
                 "hour_labels": self.hour_labels,
+                "categories": self.encoder.categories,
             }
         )
 
@@ -76,8 +88,8 @@ class Bundle:
             raise ValueError(f"{folder.path} was fitted on other features: {manifest['feature_columns']}")
         means = folder.spark.read.schema(MEANS_SCHEMA).parquet((folder / "means").path)
         return cls(
-            pipeline=PipelineModel.load((folder / "model").path),
             means=MeanTables(Measured.of(means)),
-            best_iteration=manifest["best_iteration"],
+            encoder=Encoder(manifest["categories"]),
+            trees=GBTRegressionModel.load((folder / "trees").path),
             hour_labels={int(hour): label for hour, label in manifest["hour_labels"].items()},
         )

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.metrics import tally_count
 from doorstep.operators.ordering import in_order
-from doorstep.settings import CATEGORICAL_FEATURES
+from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_BOOSTING
 
 CODE_COLUMNS = [f"{feature}_code" for feature in CATEGORICAL_FEATURES]
+IS_KNOWN = "has_known_categories"
 
 
 def category_codes(tally: DataFrame) -> DataFrame:
@@ -26,24 +31,33 @@ def category_codes(tally: DataFrame) -> DataFrame:
     return ranked.select("feature", "category", code.alias("code"), "train_rows", "later_rows")
 
 
-def known_categories(tally: DataFrame, max_categories: int) -> dict[str, list[str]]:
-    """Each feature's values in the order of their codes. Beyond `max_categories`, the rarest areas get none."""
-    ranked = _category_counts(tally.where(F.col("split") == "train")).orderBy(
-        F.col("feature") == "area", F.desc("train_rows"), "category"
-    )
-    kept = sorted(ranked.take(max_categories), key=lambda row: (row.number, row.category))
-    return {feature: [row.category for row in kept if row.feature == feature] for feature in CATEGORICAL_FEATURES}
+@dataclass(frozen=True)
+class Encoder:
+    """Builds the `features` vector. `categories` lists each feature's values in the order of their codes."""
 
+    categories: Mapping[str, list[str]]
 
-def encoding_stages(categories: dict[str, list[str]]) -> list[Transformer]:
-    """The stages that build the `features` vector. Null and unseen values share one extra code."""
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [categories[feature] for feature in CATEGORICAL_FEATURES],
-        inputCols=list(CATEGORICAL_FEATURES),
-        outputCols=CODE_COLUMNS,
-        handleInvalid="keep",
-    )
-    return [indexer, VectorAssembler(inputCols=[*CODE_COLUMNS, "mean_minutes"], outputCol="features")]
+    @classmethod
+    def learn(cls, tally: DataFrame, max_categories: int = DEFAULT_BOOSTING.max_categories) -> Encoder:
+        """The encoder with the codes of `category_codes`. Beyond `max_categories`, the rarest areas get none."""
+        counts = _category_counts(tally.where(F.col("split") == "train"))
+        ranked = counts.orderBy(F.col("feature") == "area", F.desc("train_rows"), "category")
+        kept = sorted(ranked.take(max_categories), key=lambda row: (row.number, row.category))
+        return cls({name: [row.category for row in kept if row.feature == name] for name in CATEGORICAL_FEATURES})
+
+    @property
+    def code_counts(self) -> list[int]:
+        """How many codes each feature has: one per category, and a last one for null and unseen values."""
+        return [len(self.categories[feature]) + 1 for feature in CATEGORICAL_FEATURES]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the three codes, whether all are of known values, and `features`: the codes and `mean_minutes`."""
+        # One indexer per column: given several, Spark 4.1 codes every unseen value like those of the first.
+        for feature, code in zip(CATEGORICAL_FEATURES, CODE_COLUMNS):
+            rows = StringIndexerModel.from_labels(self.categories[feature], feature, code, "keep").transform(rows)
+        is_known = reduce(and_, (F.col(code) < count - 1 for code, count in zip(CODE_COLUMNS, self.code_counts)))
+        assembler = VectorAssembler(inputCols=[*CODE_COLUMNS, "mean_minutes"], outputCol="features")
+        return assembler.transform(rows).withColumn(IS_KNOWN, is_known)
 
 
 def _category_counts(tally: DataFrame) -> DataFrame:

@@ -60,9 +60,8 @@ def _solve_directly(cells: DataFrame, penalty: float) -> DataFrame:
     """Solve for the levels of place and time, which the caller has counted, and then for each driver."""
     spark = cells.sparkSession
     levels = sorted(_by_level(cells, ["excess"]).collect())
-    numbers = small_table(
-        spark, [(*level[:2], number) for number, level in enumerate(levels)], "factor string, category string, number int"
-    )
+    numbered = [(level.factor, level.category, number) for number, level in enumerate(levels)]
+    numbers = small_table(spark, numbered, "factor string, category string, number int")
     shared = _gramian(cells, CATEGORICAL_FEATURES, numbers, len(levels), 0.0)
     absorbed = _gramian(cells, ("driver",), numbers, len(levels), penalty)
     system = (shared - absorbed)[:-1]

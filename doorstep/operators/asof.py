@@ -29,5 +29,5 @@ def join_latest(
         *keys, F.col(event_order[0]).alias("_at"), F.lit(False).alias("_asks"), F.struct(*event_columns).alias("_event")
     )
     merged = materialize(asking.unionByName(telling, allowMissingColumns=True).where(F.col("_at").isNotNull()))
-    carried = in_order(merged, keys, ["_at", "_asks"]).with_earlier_maxima(_latest=F.col("_event")).rows
+    carried = in_order(merged, keys, ["_at"], ["_asks"]).with_earlier_maxima(_latest=F.col("_event")).rows
     return carried.where(F.col("_asks") & F.col("_latest").isNotNull()).select(*keys, "_row.*", "_latest.*")

@@ -132,7 +132,7 @@ class CleanedExtract:
     @cached_property
     def timeline(self) -> Timeline:
         """The trimmed rows in time order."""
-        return Timeline.of(self.trimmed, self.rules, about_rows=self.valid_count)
+        return Timeline.of(self.trimmed, self.rules, at_most=self.valid_count)
 
     def processed(self) -> DataFrame:
         """The trimmed rows with their `position` in time and their `time_block`."""

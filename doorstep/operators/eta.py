@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.ordering import draw_sample, in_order
+from doorstep.operators.ordering import in_order
 
 # Sums of this type are exact, so a total never dips where one slice of a long route meets the next.
 _EXACT_MINUTES = "decimal(27, 15)"
-_STOP_ORDER = ["_place", "stop_id"]
 
 
 def route_arrivals(stops: DataFrame, minutes_per_item: str) -> DataFrame:
@@ -28,11 +27,11 @@ def route_arrivals(stops: DataFrame, minutes_per_item: str) -> DataFrame:
         F.greatest("travel_seconds", F.lit(0)).alias("travel_seconds"),
         (F.col(minutes_per_item) * F.greatest(F.coalesce("item_count", F.lit(1)), F.lit(0))).alias("stop_minutes"),
     )
-    ordered = in_order(legs.join(departures, "route_id"), ["route_id"], _STOP_ORDER, sample=draw_sample(legs))
+    ordered = in_order(legs, ["route_id"], ["_place"], ["stop_id"])
     own_service = F.col("stop_minutes").cast(_EXACT_MINUTES)
     totals = ordered.with_running_sums(stop_no=F.lit(1), travelled=F.col("travel_seconds"), served=own_service).rows
     travel_minutes, served = F.col("travelled") / 60, F.col("served").cast("decimal(37, 15)")
-    return totals.select(
+    return totals.join(departures, "route_id").select(
         "stop_id",
         "route_id",
         F.col("stop_no").cast("int"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import local_hour, local_weekday, whole_minutes, whole_seconds
 from doorstep.functions.deliveries import area_of, has_usable_minutes, is_delivered
-from doorstep.operators.ordering import in_order
+from doorstep.operators.ordering import draw_sample, in_order
 from doorstep.settings import DEFAULT_RULES, Rules
 
 
@@ -24,9 +24,9 @@ def with_gaps(delivered: DataFrame, tie_breaks: Sequence[str], *, sample: DataFr
     Completions without a route count as one route. `tie_breaks` order completions of equal time, of
     which the first gets the gap and the others 0. `sample` is passed on to `in_order`.
     """
-    ordered = in_order(delivered, ["route_id"], ["completed_at", *tie_breaks], sample=sample)
+    ordered = in_order(delivered, ["route_id"], ["completed_at"], tie_breaks, sample=sample)
     previous, completed = F.col("previous_at"), F.col("completed_at")
-    return ordered.with_previous("completed_at", "previous_at").rows.withColumns(
+    return ordered.with_previous(previous_at="completed_at").rows.withColumns(
         {
             "weekday": local_weekday(completed),
             "hour": local_hour(completed),
@@ -40,7 +40,8 @@ def route_gaps(items: DataFrame) -> DataFrame:
     """Every completion in the whole history, with the gap since the one before it on its route."""
     copied = ["item_id", "driver_id", "route_id", "sector_code"]
     delivered = completions(items).select(*copied, "completed_at")
-    return with_gaps(delivered, ["item_id", "driver_id", "sector_code"]).select(
+    sample = draw_sample(delivered, at_most=items.count())
+    return with_gaps(delivered, ["item_id", "driver_id", "sector_code"], sample=sample).select(
         *copied,
         area_of().alias("area"),
         "completed_at",

@@ -5,7 +5,7 @@ the table. Here such a key is cut into slices of its sort order, the way Spark d
 sort: a small sample supplies the cut rows, each row finds its slice among them, and the window
 runs per key and slice. What a slice needs from the ones before it is little:
 
-* the predecessor of its first row is the cut row itself, so `with_previous` needs one shuffle only;
+* the predecessor of its first row is the cut row itself, so `with_previous` takes one shuffle only;
 * a running aggregate starts from the totals of the earlier slices, one row per cut.
 
 The sample decides only how the work is divided. Every row is kept and no result depends on it.
@@ -30,8 +30,8 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 
-_SLICES_PER_TASK = 4
-_TIE_BREAK = "_tie_break"
+_SLICES_PER_TASK = 8
+_TIE_NUMBER = "_tie_number"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(SLICE, _TIE_BREAK)
+        return self.sliced.drop(SLICE, _TIE_NUMBER)
 
     @property
     def window(self) -> WindowSpec:
@@ -61,13 +61,15 @@ class OrderedRows:
         whole_keys = self.cuts is None and self.keys
         return Window.partitionBy(*(self.keys if whole_keys else (*self.keys, SLICE))).orderBy(*self.order)
 
-    def with_previous(self, column: str, name: str) -> OrderedRows:
-        """Add the predecessor's value of a non-null order column; null for the first row of a key."""
-        previous = F.lag(column).over(self.window)
+    def with_previous(self, **columns: str) -> OrderedRows:
+        """Add the predecessor's values of `order` columns, tie-breaks excepted; null for a key's first row."""
+        previous = {name: F.lag(column).over(self.window) for name, column in columns.items()}
         if self.cuts is not None:
             cut_below = F.get(self.cuts, F.col(SLICE) - 1)
-            previous = F.coalesce(previous, F.when(self._shares_key(cut_below), cut_below[column]))
-        return replace(self, sliced=self.sliced.withColumn(name, previous))
+            follows_cut = F.lag(SLICE).over(self.window).isNull() & self._shares_key(cut_below)
+            for name, column in columns.items():
+                previous[name] = F.when(follows_cut, cut_below[column]).otherwise(previous[name])
+        return replace(self, sliced=self.sliced.withColumns(previous))
 
     def with_running_sums(self, **values: Column) -> OrderedRows:
         """Add each non-null value's sum over the key's rows up to and including the row."""
@@ -78,8 +80,8 @@ class OrderedRows:
         return self._with_running(values, F.max, F.greatest, last_row=-1)
 
     def slice_sizes(self) -> dict[int, int]:
-        """The number of rows in each slice that has any, in slice order."""
-        return dict(sorted(self.sliced.groupBy(SLICE).count().collect()))
+        """The number of rows in each slice that has any."""
+        return dict(self.sliced.groupBy(SLICE).count().collect())
 
     def _with_running(
         self,
@@ -94,17 +96,13 @@ class OrderedRows:
             return replace(self, sliced=running)
 
         earlier = {name: f"_earlier_{name}" for name in values}
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        up_to_slice = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = (
             self.sliced.where(self._shares_key(F.get(self.cuts, F.col(SLICE))))
             .groupBy(*self.keys, SLICE)
-            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-            .select(
-                *self.keys,
-                (F.col(SLICE) + 1).alias("_next_slice"),
-                *(aggregate(F.col(name)).over(earlier_slices).alias(earlier[name]) for name in values),
-            )
-            .withColumnRenamed("_next_slice", SLICE)
+            .agg(*(aggregate(value).alias(earlier[name]) for name, value in values.items()))
+            .withColumns({name: aggregate(F.col(name)).over(up_to_slice) for name in earlier.values()})
+            .withColumn(SLICE, F.col(SLICE) + 1)
         )
         # Only the key of a cut runs on into the next slice, so this holds at most one row per cut.
         joined = join_null_safe(running, F.broadcast(carried), [*self.keys, SLICE], "left")
@@ -119,27 +117,32 @@ def in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    tie_breaks: Sequence[str] = (),
     *,
     sample: DataFrame | None = None,
 ) -> OrderedRows:
     """Order `rows` within `keys`, or as a whole without any, and slice the keys that are large.
 
+    Cuts are made by `order` alone where that is fine enough, else by the `tie_breaks` too. If even
+    then a group of tied rows fills a slice, its rows are numbered and cut apart by that number.
+
     `rows` is read more than once and must not change meanwhile. If it is costly to compute, either
     store it first or pass a `sample`: rows of it that stem from a `draw_sample` of a cheaper input.
     """
-    keys, order = tuple(keys), tuple(order)
-    found = _find_cuts(draw_sample(rows) if sample is None else sample, keys, order)
-    if found.has_large_tie:
-        rows, order = materialize(_with_tie_break(rows)), (*order, _TIE_BREAK)
-        found = _find_cuts(draw_sample(rows), keys, order)
-    if not found.count:
-        return OrderedRows(evaluate_once(rows, {SLICE: F.lit(0)}), keys, order, None)
-    return OrderedRows(_with_slice(rows, F.struct(*keys, *order), found), keys, order, found.array)
-
-
-def draw_sample(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """A sample with `SAMPLES_PER_SLICE` rows for each slice worth making; `row_count` saves a count."""
-    row_count = rows.count() if row_count is None else row_count
+    keys, whole_order = tuple(keys), (*order, *tie_breaks)
+    sample = draw_sample(rows) if sample is None else sample
+    cuts = _find_cuts(sample, keys, order)
+    if cuts.has_large_tie and tie_breaks:
+        cuts = _find_cuts(sample, keys, whole_order)
+    if cuts.has_large_tie:
+        rows, whole_order = materialize(_with_tie_number(rows)), (*whole_order, _TIE_NUMBER)
+        cuts = _find_cuts(draw_sample(rows), keys, whole_order)
+    return OrderedRows(_with_slice(rows, cuts), keys, whole_order, cuts.array if cuts.count else None)
+
+
+def draw_sample(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """A sample of `SAMPLES_PER_SLICE` rows per slice. `at_most`, a near upper bound on the rows, saves a count."""
+    row_count = rows.count() if at_most is None else at_most
     min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slices = min(row_count // min_slice_rows, _SLICES_PER_TASK * shuffle_width(rows), MAX_SLICES)
     if slices < 2:
@@ -149,6 +152,7 @@ def draw_sample(rows: DataFrame, row_count: int | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Cuts:
+    columns: tuple[str, ...]
     array: Column
     count: int
     has_large_tie: bool
@@ -156,17 +160,16 @@ class _Cuts:
 
 def _find_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
     """Divide the sorted sample into blocks, and cut after each block that one key fills alone."""
-    drawn = F.col("drawn")
-    spans = F.transform(
-        drawn, lambda row, index: F.struct(F.get(drawn, index - SAMPLES_PER_SLICE + 1).alias("first"), row.alias("last"))
-    )
-    blocks = F.filter(
-        spans,
-        lambda span, index: ((index + 1) % SAMPLES_PER_SLICE == 0) & _same_fields(span["first"], span["last"], keys),
-    )
+
+    def block_up_to(row: Column, index: Column) -> Column:
+        return F.struct(F.get("drawn", index + 1 - SAMPLES_PER_SLICE).alias("first"), row.alias("last"))
+
+    def is_cut(block: Column, index: Column) -> Column:
+        return ((index + 1) % SAMPLES_PER_SLICE == 0) & _same_fields(block["first"], block["last"], keys)
+
     found = (
         sample.agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("drawn"))
-        .select(blocks.alias("blocks"))
+        .select(F.filter(F.transform("drawn", block_up_to), is_cut).alias("blocks"))
         .select(
             F.col("blocks.last").alias("cuts"),
             F.exists("blocks", lambda block: block["first"] == block["last"]).alias("has_large_tie"),
@@ -175,23 +178,24 @@ def _find_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     # Fetching the cuts fixes them, so that a retried task slices its rows exactly as before.
     fetched = found.toArrow()
     fixed = sample.sparkSession.createDataFrame(fetched, found.schema).select("cuts").scalar()
-    return _Cuts(fixed, len(fetched["cuts"][0]), fetched["has_large_tie"][0].as_py())
+    return _Cuts((*keys, *order), fixed, len(fetched["cuts"][0]), fetched["has_large_tie"][0].as_py())
 
 
-def _with_slice(rows: DataFrame, sort_key: Column, cuts: _Cuts) -> DataFrame:
+def _with_slice(rows: DataFrame, cuts: _Cuts) -> DataFrame:
     """Count the cuts before each row by a binary search, unrolled so that it runs as generated code."""
-    below = F.col("_cuts_below")
-    rows = rows.withColumns({"_sort_key": sort_key, "_cuts_below": F.lit(0)})
+    passed = F.col("_cuts_passed")
+    rows = rows.withColumns({"_sort_key": F.struct(*cuts.columns), "_cuts_passed": F.lit(0)})
     for power in reversed(range(cuts.count.bit_length())):
-        probe = below + 2**power
-        rows = rows.withColumn("_cuts_below", F.when(F.get(cuts.array, probe - 1) < F.col("_sort_key"), probe).otherwise(below))
-    return evaluate_once(rows, {SLICE: below}).drop("_sort_key", "_cuts_below")
+        step = 2**power
+        is_beyond = F.get(cuts.array, passed + (step - 1)) < F.col("_sort_key")
+        rows = rows.withColumn("_cuts_passed", F.when(is_beyond, passed + step).otherwise(passed))
+    return evaluate_once(rows, {SLICE: passed}).drop("_sort_key", "_cuts_passed")
 
 
-def _with_tie_break(rows: DataFrame) -> DataFrame:
-    """Give tied rows, exact copies included, a repeatable number by which they can be cut apart."""
+def _with_tie_number(rows: DataFrame) -> DataFrame:
+    """Give tied rows, exact copies included, a number that is the same however often it is computed."""
     numbered = expand_copies(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "_copies")
-    return numbered.withColumn(_TIE_BREAK, F.xxhash64(F.to_json(F.struct("*")))).drop("copy_no")
+    return numbered.withColumn(_TIE_NUMBER, F.xxhash64(F.to_json(F.struct("*")))).drop("copy_no")
 
 
 def _same_fields(left: Column, right: Column, names: Sequence[str]) -> Column:

@@ -31,6 +31,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row once."""
+    return rows.distinct()
+
+
 def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest `version`. Every task thins out its own rows before the shuffle."""
     values = [name for name in rows.columns if name not in keys]

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import interval
-from doorstep.operators.ordering import OrderedRows, in_order
+from doorstep.operators.ordering import in_order
 
 
 def spells_of(delivered: DataFrame, key: str, pause: timedelta) -> DataFrame:
@@ -18,23 +18,47 @@ def spells_of(delivered: DataFrame, key: str, pause: timedelta) -> DataFrame:
     `previous_last_at`, the end of the spell before it.
     """
     ordered = in_order(delivered.select(key, "completed_at"), [key], ["completed_at"])
-    completed = F.col("completed_at")
-    return _group(ordered.with_previous("completed_at", "_reached"), completed, completed, F.lit(1), pause)
+    previous = F.col("previous_at")
+    opens = _opens_spell(F.col("completed_at"), previous, pause)
+    numbered = ordered.with_previous(previous_at="completed_at").with_running_sums(spell_no=opens.cast("bigint"))
+    return numbered.rows.groupBy(key, "spell_no").agg(
+        *_span_of_completions(), F.max(F.when(opens, previous)).alias("previous_last_at")
+    )
+
+
+def short_spells(delivered: DataFrame, key: str, pause: timedelta) -> DataFrame:
+    """Sum up each key's completions in fixed stretches of time that are too short to hold a `pause`.
+
+    This needs no order, and leaves a key at most one row per stretch of the calendar.
+    """
+    stretch = F.window("completed_at", f"{pause // timedelta(seconds=1)} seconds")
+    return delivered.groupBy(key, stretch).agg(*_span_of_completions()).drop("window")
 
 
 def join_spells(spells: DataFrame, key: str, pause: timedelta) -> DataFrame:
-    """Join each key's spells that overlap or lie less than `pause` apart, into rows like those of `spells_of`."""
-    ordered = in_order(spells, [key], ["first_at", "last_at"]).with_earlier_maxima(_reached=F.col("last_at"))
-    return _group(ordered, F.col("first_at"), F.col("last_at"), F.col("item_count"), pause)
-
-
-def _group(ordered: OrderedRows, start: Column, end: Column, items: Column, pause: timedelta) -> DataFrame:
-    reached = F.col("_reached")
-    opens = reached.isNull() | (start >= reached + interval(pause))
-    numbered = ordered.with_running_sums(spell_no=opens.cast("bigint")).rows
-    return numbered.groupBy(*ordered.keys, "spell_no").agg(
-        F.min(start).alias("first_at"),
-        F.max(end).alias("last_at"),
-        F.sum(items).alias("item_count"),
-        F.max(F.when(opens, reached)).alias("previous_last_at"),
+    """Join each key's spells that overlap or lie less than `pause` apart.
+
+    The spells are `short_spells` or earlier results, so the calendar bounds each key's window.
+    """
+    by_start = Window.partitionBy(key).orderBy("first_at")
+    reached = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("opens", _opens_spell(F.col("first_at"), reached, pause))
+        .withColumn("spell_no", F.count_if("opens").over(by_start))
+        .groupBy(key, "spell_no")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("item_count").alias("item_count"),
+        )
+        .drop("spell_no")
     )
+
+
+def _opens_spell(start: Column, reached: Column, pause: timedelta) -> Column:
+    return reached.isNull() | (start >= reached + interval(pause))
+
+
+def _span_of_completions() -> list[Column]:
+    completed = F.col("completed_at")
+    return [F.min(completed).alias("first_at"), F.max(completed).alias("last_at"), F.count("*").alias("item_count")]

@@ -13,8 +13,8 @@ from doorstep.functions.choices import first_met
 from doorstep.operators.ordering import SLICE, OrderedRows, draw_sample, in_order
 from doorstep.settings import DEFAULT_RULES, SPLITS, Rules
 
-# Rows are ordered by as many of these as they have, so that equal times always fall the same way.
-TIME_ORDER = ("completed_at", "item_id", "route_id", "area", "weekday", "hour", "service_minutes")
+# Rows of equal time are ordered by as many of these as they have, so that they always fall the same way.
+TIE_BREAKS = ("item_id", "route_id", "area", "weekday", "hour", "service_minutes")
 
 
 class EmptySplitError(ValueError):
@@ -36,10 +36,10 @@ class Timeline:
     rules: Rules
 
     @classmethod
-    def of(cls, rows: DataFrame, rules: Rules = DEFAULT_RULES, about_rows: int | None = None) -> Timeline:
-        """Slice and count stored rows. `about_rows`, an upper estimate of their number, saves a pass."""
-        order = [name for name in TIME_ORDER if name in rows.columns]
-        ordered = in_order(rows, [], order, sample=draw_sample(rows, about_rows))
+    def of(cls, rows: DataFrame, rules: Rules = DEFAULT_RULES, at_most: int | None = None) -> Timeline:
+        """Slice and count stored rows. `at_most`, a near upper bound on their number, saves a pass."""
+        tie_breaks = [name for name in TIE_BREAKS if name in rows.columns]
+        ordered = in_order(rows, [], ["completed_at"], tie_breaks, sample=draw_sample(rows, at_most))
         sizes = ordered.slice_sizes()
         every_size = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
         return cls(ordered, tuple(accumulate(every_size, initial=0)), rules)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators.cleaning import clean, require_extract, valid_rows
 from doorstep.plans.intake import screen_extract, store_splits
-from doorstep.queries.snapshot import depot_rows_of, output_path
-from doorstep.reports import labels
+from doorstep.queries.snapshot import depot_rows_of, output_path, training_set_of
+from doorstep.reports import baselines, labels
 from doorstep.sources.tables import EXTRACT_ROWS
 
 
@@ -39,3 +39,9 @@ def approx_target_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the train, valid and test sets, after they have been cut by time and stored."""
     return labels.describe_splits(store_splits(EXTRACT_ROWS.load(spark, data_dir), output_path(spark)))
+
+
+def depot_transfer_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, how well this depot's averages predict the other depots' valid rows."""
+    means = training_set_of(spark, data_dir).means
+    return baselines.transfer_errors(means, valid_rows(EXTRACT_ROWS.load(spark, data_dir)))

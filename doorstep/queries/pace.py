@@ -23,6 +23,11 @@ def multi_item_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.door_stops(DELIVERY_ITEMS.load(spark, data_dir))
 
 
+def handover_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each area's labels run from one driver's completion to another's, and how they differ."""
+    return routes.handovers(DELIVERY_ITEMS.load(spark, data_dir))
+
+
 def service_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, spread, median and slow tail of the minutes in each area, weekday and hour."""
     return pace.service_profile(extract_of(spark, data_dir))

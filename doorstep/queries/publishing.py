@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from doorstep.functions.deliveries import time_block
 from doorstep.functions.metrics import ERROR_METRICS, TOLERANCES
 from doorstep.model.bundle import PREDICTION
 from doorstep.model.stopping import judge_logged_curves
-from doorstep.plans.daily_run import rehearse_restart, run_training
+from doorstep.operators.eta import route_arrivals
+from doorstep.plans.daily_run import rehearse_restart, run_training, stage_bundle
 from doorstep.plans.model_store import ModelStore
 from doorstep.plans.pointers import rebuild_pointers
 from doorstep.plans.run_record import describe_run
@@ -49,10 +52,8 @@ def publish_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's JSON record with the metrics of the averages alone, written and read back as one row."""
-    training, store = training_set_of(spark, data_dir), ModelStore.at(spark, output_path(spark))
-    store.write_metadata(describe_run(AS_OF, training, training.baseline_metrics()))
     lists = ("feature_columns", "categorical_features", "allowed_hours", "filters.quartiles_kept")
-    return store.read_metadata(version_of(AS_OF)).select(
+    return _stored_baseline_record(spark, data_dir).select(
         "model_version",
         "trained_at",
         *(F.array_join(F.col(path).cast("array<string>"), ",").alias(path.split(".")[-1]) for path in lists),
@@ -63,12 +64,30 @@ def publish_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sink_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean tables as they come back from a stored bundle."""
+    root = output_path(spark)
+    stage_bundle(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, root, settings=SHORT_FIT)
+    return ModelStore.at(spark, root).load_bundle(version_of(AS_OF)).means.table.rows
+
+
+def sink_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen metrics of the averages as they come back from a stored record, one per row."""
+    return _stored_baseline_record(spark, data_dir).select("metrics.*").unpivot([], None, "metric", "value")
+
+
 def score_with_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned stop's minutes per item, from the bundle that the latest pointer names."""
     scores = score_stops(PLANNED_STOPS.load(spark, data_dir), published_root(spark, data_dir), output_path(spark))
     return scores.select("stop_id", *CATEGORICAL_FEATURES, *SCORE_COLUMNS)
 
 
+def route_eta_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each planned stop is reached and left, going by travel time and the published model's minutes."""
+    scores = score_stops(PLANNED_STOPS.load(spark, data_dir), published_root(spark, data_dir), output_path(spark))
+    return route_arrivals(scores, PREDICTION)
+
+
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's newest complete run, after a pointer to it has been written."""
     return rebuild_pointers(ARTIFACT_FILES.load(spark, data_dir), output_path(spark))
@@ -87,3 +106,16 @@ def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round that each logged experimental fit should keep, and where it could have stopped."""
     return judge_logged_curves(BOOSTING_ROUNDS.load(spark, data_dir))
+
+
+def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round that each logged fit would keep with a patience of 10, 30 and 100, to see what waiting buys."""
+    rounds = BOOSTING_ROUNDS.load(spark, data_dir)
+    verdicts = (judge_logged_curves(rounds, wait).withColumn("patience", F.lit(wait)) for wait in (10, 30, 100))
+    return reduce(DataFrame.unionByName, verdicts)
+
+
+def _stored_baseline_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    training, store = training_set_of(spark, data_dir), ModelStore.at(spark, output_path(spark))
+    store.write_metadata(describe_run(AS_OF, training, training.baseline_metrics()))
+    return store.read_metadata(version_of(AS_OF))

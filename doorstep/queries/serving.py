@@ -44,5 +44,10 @@ def stale_model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.version_freshness(SERVED_PREDICTIONS.load(spark, data_dir), ARTIFACT_FILES.load(spark, data_dir))
 
 
+def version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored run's size beside the requests that it served, to decide which can be retired."""
+    return registry.run_usage(SERVED_PREDICTIONS.load(spark, data_dir), ARTIFACT_FILES.load(spark, data_dir))
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.match_outcomes(gaps_of(spark, data_dir), SERVED_PREDICTIONS.load(spark, data_dir))

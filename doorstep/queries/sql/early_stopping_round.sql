@@ -1,19 +1,2 @@
-WITH measured AS (
-    SELECT DISTINCT fit_id, round_no, valid_loss FROM boosting_rounds WHERE isfinite(valid_loss)
-), marked AS (
-    SELECT *, coalesce(valid_loss < min(valid_loss) OVER (
-               PARTITION BY fit_id ORDER BY round_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-           ), true) AS becomes_best
-    FROM measured
-), waited AS (
-    SELECT *, round_no - max(round_no) FILTER (becomes_best) OVER (PARTITION BY fit_id ORDER BY round_no) AS rounds_waited
-    FROM marked
-), verdicts AS (
-    SELECT fit_id, stop_round, max(round_no) AS best_round, min(valid_loss) AS best_loss
-    FROM (SELECT *, min(round_no) FILTER (rounds_waited >= 100) OVER (PARTITION BY fit_id) AS stop_round FROM waited)
-    WHERE becomes_best AND (stop_round IS NULL OR round_no < stop_round)
-    GROUP BY fit_id, stop_round
-)
-SELECT fit_id, coalesce(best_round, last_round) AS best_round, best_loss, stop_round
-FROM (SELECT fit_id, max(round_no) AS last_round FROM boosting_rounds GROUP BY fit_id)
-LEFT JOIN verdicts USING (fit_id)
+-- uses: best_iteration
+SELECT fit_id, best_round, best_loss, stop_round FROM best_iteration WHERE patience = 100

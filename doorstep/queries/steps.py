@@ -5,17 +5,16 @@ Each shows one rule at work, using the same expression as the run itself.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions import clock, deliveries, metrics
-from doorstep.model.categories import CODE_COLUMNS, encoding_stages, known_categories
+from doorstep.model.categories import CODE_COLUMNS, Encoder
 from doorstep.operators import cleaning, extract
 from doorstep.operators.extract import EXTRACT
 from doorstep.queries.snapshot import AS_OF, depot_rows_of, gaps_of, training_set_of
-from doorstep.settings import DEFAULT_BOOSTING, TARGET
+from doorstep.settings import TARGET
 from doorstep.sources.scratch import Measured
 from doorstep.sources.tables import DELIVERY_ITEMS, EXTRACT_ROWS, PLANNED_STOPS
 
@@ -187,10 +186,9 @@ def join_block_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row as the trees see it: the four entries of its feature vector, and its label."""
     training = training_set_of(spark, data_dir)
-    encoder = PipelineModel(encoding_stages(known_categories(training.tally, DEFAULT_BOOSTING.max_categories)))
     vector = vector_to_array(F.col("features"))
     entries = (vector[index].alias(name) for index, name in enumerate((*CODE_COLUMNS, "mean_minutes")))
-    return encoder.transform(training.rows()).select("position", "split", *entries, TARGET)
+    return Encoder.learn(training.tally).transform(training.rows()).select("position", "split", *entries, TARGET)
 
 
 def metric_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

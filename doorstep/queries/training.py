@@ -61,7 +61,8 @@ def mean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned stop's average minutes, from the finest level that knows its area or hour."""
     stops = training_set_of(spark, data_dir).means.attach_all(PLANNED_STOPS.load(spark, data_dir))
-    return stops.select("stop_id", "area", "hour", "area_block_mean", "area_mean", "block_mean", "mean_minutes", "level")
+    means = ("area_block_mean", "area_mean", "block_mean", "mean_minutes")
+    return stops.select("stop_id", "area", "hour", *means, "level")
 
 
 def route_eta(spark: SparkSession, data_dir: str) -> DataFrame:

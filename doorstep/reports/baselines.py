@@ -74,6 +74,20 @@ def level_coverage(training: TrainingSet) -> DataFrame:
     )
 
 
+def transfer_errors(means: MeanTables, labelled: DataFrame) -> DataFrame:
+    """How well averages predict rows from elsewhere, per area. A positive `bias` means they quote too long."""
+    return (
+        means.attach_all(tally(labelled, *_LABEL_CELL))
+        .groupBy("area")
+        .agg(
+            tally_count().alias("row_count"),
+            tally_count(F.col("level") != "area_block").alias("fallback_rows"),
+            tally_mean(F.col("mean_minutes") - F.col(TARGET)).alias("bias"),
+            rmse("mean_minutes"),
+        )
+    )
+
+
 def replay_daily_means(
     gaps: DataFrame, first_day: date, last_day: date, lookbacks: Sequence[int], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -83,7 +97,8 @@ def replay_daily_means(
     """
     completed, day, run = F.col("completed_at"), F.col("day"), ["run_date", "lookback_days"]
     oldest, end = run_start(first_day - timedelta(days=max(lookbacks))), run_start(last_day + timedelta(days=1))
-    rows = usable(gaps, rules).where(in_operating_hours(rules) & (completed >= instant(oldest)) & (completed < instant(end)))
+    in_period = (completed >= instant(oldest)) & (completed < instant(end))
+    rows = usable(gaps, rules).where(in_period & in_operating_hours(rules))
     counts = materialize(tally(rows, last_run_date(completed).alias("day"), *_LABEL_CELL))
     counts = counts.withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
 

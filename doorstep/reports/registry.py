@@ -78,6 +78,17 @@ def version_freshness(predictions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def run_usage(predictions: DataFrame, files: DataFrame) -> DataFrame:
+    """Each run's state and storage beside the requests that it served, to see which are still needed."""
+    served = predictions.groupBy(*_RUN).agg(
+        F.count_distinct("prediction_id").alias("prediction_count"),
+        F.min("served_at").alias("first_served_at"),
+        F.max("served_at").alias("last_served_at"),
+    )
+    runs = audit_runs(files).select(*_RUN, "state", "total_bytes")
+    return runs.join(served, _RUN, "left").fillna(0, ["prediction_count"])
+
+
 def _complete_runs(files: DataFrame) -> DataFrame:
     return _runs(files).where(F.col("state") == "complete")
 

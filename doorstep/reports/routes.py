@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import whole_seconds
-from doorstep.functions.deliveries import has_usable_minutes
-from doorstep.operators.gaps import completions, with_gaps
+from doorstep.functions.clock import whole_minutes, whole_seconds
+from doorstep.functions.deliveries import area_of, has_usable_minutes
+from doorstep.operators.gaps import completions, usable, with_gaps
+from doorstep.operators.ordering import in_order
 from doorstep.operators.spells import spells_of
 from doorstep.settings import DEFAULT_RULES, TARGET, Rules
 
@@ -52,3 +53,28 @@ def door_stops(items: DataFrame, same_door: timedelta = timedelta(seconds=60)) -
         "last_at",
         whole_seconds(F.col("previous_last_at"), F.col("last_at")).alias("stop_seconds"),
     )
+
+
+def handovers(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per area, the usable gaps that begin with the same driver's completion and those that begin with another's.
+
+    Gaps are measured along the route. Where drivers share one, a gap is the time between two
+    people's deliveries and says little about service, yet it is trained on like any other.
+    """
+    delivered = completions(items).select("route_id", "completed_at", "item_id", "driver_id", "sector_code")
+    ordered = in_order(delivered, ["route_id"], ["completed_at", "item_id", "driver_id"], ["sector_code"])
+    gaps = ordered.with_previous(previous_at="completed_at", previous_driver="driver_id").rows.withColumns(
+        {"area": area_of(), TARGET: whole_minutes(F.col("previous_at"), F.col("completed_at"))}
+    )
+    same_driver = F.col("driver_id") == F.col("previous_driver")
+    return (
+        usable(gaps, rules)
+        .groupBy("area")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(same_driver).alias("own_rows"),
+            F.count_if(~same_driver).alias("handover_rows"),
+            F.avg(F.when(same_driver, F.col(TARGET))).alias("own_minutes"),
+            F.avg(F.when(~same_driver, F.col(TARGET))).alias("handover_minutes"),
+        )
+    )

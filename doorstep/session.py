@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Micro-batches and backfilled days repeat the same plans; keep their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Joins that are too large to broadcast rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

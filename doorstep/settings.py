@@ -83,8 +83,8 @@ class Boosting:
         max_leaves: Most leaves of a tree.
         min_leaf_rows: Fewest train rows in a leaf.
         feature_share: Share of the features that each split may choose from.
-        max_categories: Most categories that get a code of their own. Rarer areas share the code of
-            unseen ones, and the trees tell them apart by their `mean_minutes`.
+        max_categories: Most categories that get a code of their own. Rarer areas are predicted by
+            their own averages.
         seed: Seed of the feature sampling.
     """
 

@@ -58,12 +58,12 @@ class Ledger:
         """The log of the updates."""
         return CommitLog(self.root)
 
-    def append(self, number: int, entries: DataFrame) -> bool:
-        """Commit entries under a number above all earlier ones. Return False if that is done already."""
-        written = self.commits.folder(number).write_once(lambda folder: entries.write.parquet(folder.path))
+    def append(self, number: int, entries: DataFrame) -> DataFrame:
+        """Commit entries under a number above all earlier ones, unless that is done, and return them as stored."""
+        self.commits.folder(number).write_once(lambda folder: entries.write.parquet(folder.path))
         if self.merge and len(self._live_folders()) > self.fold_every:
             self._folds.folder(number).write_once(lambda folder: self.read(number + 1).write.parquet(folder.path))
-        return written
+        return self.entries_of(number)
 
     def entries_of(self, number: int) -> DataFrame:
         """The entries of one commit."""

@@ -24,7 +24,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 def write_table(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
     """Write Parquet to a folder that must not exist yet, and return the rows as stored."""
     rows.write.parquet(path, partitionBy=list(divided_by))
-    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

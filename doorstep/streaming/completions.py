@@ -1,21 +1,21 @@
 """Live tables fed by completed items. A late completion takes its place and corrects its neighbours.
 
 Spark's keyed state would hold a whole route or driver in one task. These jobs instead look up the
-few stored rows near the new ones, and order them with the same sliced windows as the batch jobs.
+stored rows near the new ones, and rework only those.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import exact_minutes, interval, local_hour_start, whole_minutes
+from doorstep.functions.clock import day_numbers, exact_minutes, interval, whole_minutes
 from doorstep.operators.gaps import completions
 from doorstep.operators.ordering import in_order
-from doorstep.operators.rows import expand_copies, join_null_safe, net, signed
-from doorstep.operators.spells import join_spells
+from doorstep.operators.rows import distinct_rows, expand_copies, join_null_safe, net, signed
+from doorstep.operators.spells import join_spells, short_spells
 from doorstep.settings import DEFAULT_RULES, TARGET, Rules
 from doorstep.sources.commits import Ledger
 from doorstep.sources.scratch import materialize
@@ -25,29 +25,35 @@ from doorstep.streaming.live_table import LiveTable
 class RouteGaps(LiveTable):
     """Every completion with its predecessor's time and the minutes since then.
 
-    A predecessor's time can only grow as rows arrive, so entries merge by their highest `previous_at`.
+    A batch writes an entry for each new completion and for each stored one that now follows a new
+    one. A predecessor's time can only grow as rows arrive, so the highest `previous_at` is right.
     """
 
     _KEYS = ("route_id", "completed_at", "item_id")
+    _KEY_SCHEMA = "route_id bigint, completed_at timestamp_ntz, item_id bigint"
 
     @property
     def ledger(self) -> Ledger:
-        schema = "route_id bigint, completed_at timestamp_ntz, item_id bigint, copies bigint, previous_at timestamp_ntz"
-        return Ledger(self.root / "gaps", schema, self._merge)
+        return Ledger(self.root / "gaps", f"{self._KEY_SCHEMA}, copies bigint, previous_at timestamp_ntz", self._merge)
 
     def prepare(self, items: DataFrame) -> DataFrame:
-        return completions(items).select(*self._KEYS, F.lit(1).cast("bigint").alias("copies"))
+        return completions(items).select(*self._KEYS)
 
     def entries_for(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        arrived = self.detach(batch)
-        neighbours = self._neighbours(arrived, self.ledger.entries(before=batch_no))
-        pool = materialize(self._merge(arrived.unionByName(neighbours, allowMissingColumns=True)))
-        found, stored = F.col("found"), F.col("previous_at")
+        seen = Ledger(self.root / "completions", self._KEY_SCHEMA, distinct_rows)
+        arrived = seen.append(batch_no, batch)
+        neighbours = self._neighbours(arrived, seen.entries(before=batch_no)).withColumn("is_new", F.lit(False))
+        pool = materialize(arrived.withColumn("is_new", F.lit(True)).unionByName(neighbours))
+        ordered = in_order(pool, ["route_id"], ["completed_at", "item_id", "is_new"])
+        is_copy = (F.col("previous_at") == F.col("completed_at")) & F.col("previous_item").eqNullSafe(F.col("item_id"))
         return (
-            in_order(pool, self._KEYS[:1], self._KEYS[1:])
-            .with_previous("completed_at", "found")
-            .rows.where(F.col("copies").isNotNull() | ~F.greatest(found, stored).eqNullSafe(stored))
-            .select(*self._KEYS, "copies", found.alias("previous_at"))
+            ordered.with_previous(previous_at="completed_at", previous_item="item_id", follows_new="is_new")
+            .rows.where(F.col("is_new") | F.col("follows_new"))
+            .select(
+                *self._KEYS,
+                F.col("is_new").cast("bigint").alias("copies"),
+                F.when(~is_copy, F.col("previous_at")).alias("previous_at"),
+            )
         )
 
     def read(self) -> DataFrame:
@@ -68,23 +74,25 @@ class RouteGaps(LiveTable):
 
     @staticmethod
     def _neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """A route's stored rows in the hours that get new rows, and the first and last of its other hours."""
-        hour = local_hour_start(F.col("completed_at")).alias("hour")
-        busy_hours = arrived.select("route_id", hour, F.lit(True).alias("is_busy")).distinct()
-        on_routes = join_null_safe(stored, arrived.select("route_id").distinct(), ["route_id"], "left_semi")
-        marked = join_null_safe(on_routes.select("*", hour), busy_hours, ["route_id", "hour"], "left")
-        row = F.struct("completed_at", "item_id", "previous_at")
+        """A route's stored rows of the days that get new rows, and the first and last of its other days."""
+        day, row = F.col("completed_at").cast("date"), F.struct("completed_at", "item_id")
+        routes = arrived.select("route_id", day.alias("day")).distinct().groupBy("route_id")
+        on_routes = join_null_safe(stored, routes.agg(F.collect_list("day").alias("busy_days")), ["route_id"])
+        is_busy = F.array_contains("busy_days", day)
         edges = (
-            marked.where(F.col("is_busy").isNull())
-            .groupBy("route_id", "hour")
+            on_routes.where(~is_busy)
+            .groupBy("route_id", day)
             .agg(F.array(F.min(row), F.max(row)).alias("edges"))
             .select("route_id", F.inline("edges"))
         )
-        return marked.where("is_busy").select(*edges.columns).unionByName(edges)
+        return on_routes.where(is_busy).drop("busy_days").unionByName(edges)
 
 
 class DriverSessions(LiveTable):
-    """Each driver's spells of unbroken work, ended by a gap too long to be service time."""
+    """Each driver's spells of unbroken work, ended by a gap too long to be service time.
+
+    A batch takes back the stored sessions within reach of its completions, and adds what the two make together.
+    """
 
     _SESSION = ("driver_id", "first_at", "last_at", "item_count")
 
@@ -98,23 +106,21 @@ class DriverSessions(LiveTable):
         return Ledger(self.root / "sessions", schema, net)
 
     def prepare(self, items: DataFrame) -> DataFrame:
-        completed = F.col("completed_at")
-        return completions(items.where(F.col("driver_id").isNotNull())).select(
-            "driver_id",
-            completed.alias("first_at"),
-            completed.alias("last_at"),
-            F.lit(1).cast("bigint").alias("item_count"),
-        )
+        return completions(items).select("driver_id", "completed_at").dropna()
 
     def entries_for(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        arrived, pause = self.detach(batch), interval(self._pause)
-        busy_days = arrived.select("driver_id", F.col("first_at").cast("date").alias("day")).distinct()
-        days_in_reach = F.sequence((F.col("first_at") - pause).cast("date"), (F.col("last_at") + pause).cast("date"))
-        stored = self.ledger.entries(before=batch_no).withColumn("day", F.explode(days_in_reach))
+        arrived = self.detach(short_spells(batch, "driver_id", self._pause))
+        busy_days = arrived.select("driver_id", _days_of_spell(timedelta(0))).distinct()
+        stored = self.ledger.entries(before=batch_no).select("*", _days_of_spell(self._pause))
         nearby = materialize(net(stored.join(busy_days, ["driver_id", "day"])).select(*self._SESSION).distinct())
         joined = join_spells(nearby.unionByName(arrived), "driver_id", self._pause)
-        return net(signed(added=joined.select(*self._SESSION), removed=nearby))
+        return net(signed(added=joined, removed=nearby))
 
     def read(self) -> DataFrame:
         pace = F.try_divide(exact_minutes(F.col("first_at"), F.col("last_at")), F.col("item_count") - 1)
         return self.ledger.read().select(*self._SESSION, pace.alias("minutes_per_item"))
+
+
+def _days_of_spell(margin: timedelta) -> Column:
+    first, last = F.col("first_at") - interval(margin), F.col("last_at") + interval(margin)
+    return F.explode(day_numbers(first, last)).alias("day")

@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import interval, whole_seconds
+from doorstep.functions.clock import day_number, day_numbers, interval, whole_seconds
 from doorstep.operators.gaps import completions
+from doorstep.operators.rows import distinct_rows
 from doorstep.plans.model_store import ModelStore
 from doorstep.plans.scoring import LatestModel
 from doorstep.sources.commits import Ledger
@@ -42,36 +43,51 @@ class StopScores(LiveTable):
 class PredictionMatches(LiveTable):
     """Each request with the completions of its item that follow within the `horizon`, or with none.
 
-    Spark's outer join of two streams needs a watermark, which would drop late rows. So the streams
-    are inner-joined, every request is also stored on its own, and that row shows until a match comes.
+    Spark's outer join of two streams needs a watermark, which would drop late rows. So both sides
+    are stored, and each batch joins what is new on one side with what is there on the other.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = timedelta(hours=24)) -> None:
         super().__init__(spark, path)
         self._horizon = horizon
+        self._requests = Ledger(
+            self.root / "requests", "prediction_id bigint, item_id bigint, served_at timestamp_ntz", distinct_rows
+        )
+        self._completions = Ledger(
+            self.root / "completions", "item_id bigint, completed_at timestamp_ntz", distinct_rows
+        )
 
     @property
     def ledger(self) -> Ledger:
-        schema = "prediction_id bigint, completed_at timestamp_ntz, item_id bigint, served_at timestamp_ntz"
-        return Ledger(self.root / "matches", schema, self._matched_or_waiting)
+        return Ledger(self.root / "matches", "prediction_id bigint, completed_at timestamp_ntz", distinct_rows)
 
     def prepare(self, predictions: DataFrame, items: DataFrame) -> DataFrame:
-        served, completed = F.col("served_at"), F.col("completed_at")
-        deadline = served + interval(self._horizon)
         requests = predictions.select("prediction_id", "item_id", "served_at")
-        # With the day in the join key, an item's rows are spread out and meet only those of about their time.
-        days_open = F.explode(F.sequence(served.cast("date"), deadline.cast("date")))
-        waiting = requests.dropna().dropDuplicates().withColumn("day", days_open)
-        delivered = completions(items).select("item_id", "completed_at").dropna().dropDuplicates()
-        matches = waiting.join(delivered.withColumn("day", completed.cast("date")), ["item_id", "day"])
-        in_time = matches.where(completed.between(served, deadline)).drop("day")
-        return in_time.unionByName(requests, allowMissingColumns=True)
+        delivered = completions(items).select("item_id", "completed_at").dropna()
+        return requests.unionByName(delivered, allowMissingColumns=True)
+
+    def entries_for(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        requests = batch.dropna(subset="prediction_id").drop("completed_at")
+        delivered = batch.select("item_id", "completed_at").dropna()
+        new_requests = self._requests.append(batch_no, requests.distinct())
+        new_completions = self._completions.append(batch_no, delivered.distinct())
+        return self._matches(new_requests, self._completions.entries()).unionByName(
+            self._matches(self._requests.entries(before=batch_no), new_completions)
+        )
 
     def read(self) -> DataFrame:
-        return self.ledger.read().withColumn("lead_seconds", whole_seconds(F.col("served_at"), F.col("completed_at")))
+        next_batch = max(self.ledger.commits.numbers(), default=-1) + 1
+        matched = self._requests.read(next_batch).join(self.ledger.read(next_batch), "prediction_id", "left")
+        lead_seconds = whole_seconds(F.col("served_at"), F.col("completed_at")).alias("lead_seconds")
+        return matched.select("prediction_id", "completed_at", "item_id", "served_at", lead_seconds)
 
-    @staticmethod
-    def _matched_or_waiting(entries: DataFrame) -> DataFrame:
-        matched = entries.where(F.col("completed_at").isNotNull())
-        requests = entries.where(F.col("completed_at").isNull()).distinct()
-        return matched.unionByName(requests.join(matched.select("prediction_id").distinct(), "prediction_id", "left_anti"))
+    def _matches(self, requests: DataFrame, delivered: DataFrame) -> DataFrame:
+        """With the day in the join key, an item's rows are spread out and meet only those of about their time."""
+        served, completed = F.col("served_at"), F.col("completed_at")
+        deadline = served + interval(self._horizon)
+        return (
+            requests.withColumn("day", F.explode(day_numbers(served, deadline)))
+            .join(delivered.withColumn("day", day_number(completed)), ["item_id", "day"])
+            .where(completed.between(served, deadline))
+            .select("prediction_id", "completed_at")
+        )
