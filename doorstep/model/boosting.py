@@ -86,21 +86,17 @@ def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING) -> F
         .repartition(math.ceil(math.prod(encoder.code_counts) / _CELLS_PER_TASK), *CATEGORICAL_FEATURES)
         .sortWithinPartitions(*CATEGORICAL_FEATURES)
         .select("features", TARGET, "row_count")
-        .persist()
+        .checkpoint()
     )
     valid = _encoded_split(training, "valid", encoder)
-    try:
-        rounds = min(2 * settings.patience, settings.max_rounds)
-        while True:
-            trees = regressor.setMaxIter(rounds).fit(cells)
-            curve = _rmse_by_round(trees, valid)
-            best, stop = judge_curve(curve, settings.patience)
-            log.info("After %d rounds the best is %d, with a valid RMSE of %.4f", rounds, best, curve[best - 1])
-            if stop or rounds == settings.max_rounds:
-                break
-            rounds = min(2 * rounds, settings.max_rounds)
-    finally:
-        cells.unpersist()
+
+    rounds, stop = 0, None
+    while stop is None and rounds < settings.max_rounds:
+        rounds = min(2 * max(rounds, settings.patience), settings.max_rounds)
+        trees = regressor.setMaxIter(rounds).fit(cells)
+        curve = _rmse_by_round(trees, valid)
+        best, stop = judge_curve(curve, settings.patience)
+        log.info("After %d rounds the best is %d, with a valid RMSE of %.4f", rounds, best, curve[best - 1])
 
     bundle = Bundle(training.means, encoder, _first_trees(cells.sparkSession, trees, best), HOUR_LABELS)
     return Fit(bundle, training, settings, trees, curve[:stop])

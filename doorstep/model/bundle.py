@@ -14,7 +14,7 @@ from doorstep.operators.means import MEANS_SCHEMA, MeanTables
 from doorstep.operators.rows import join_null_safe
 from doorstep.settings import CATEGORICAL_FEATURES, FEATURES
 from doorstep.sources.files import Location
-from doorstep.sources.scratch import Measured
+from doorstep.sources.scratch import Measured, as_lookup
 from doorstep.sources.tables import require_columns
 
 PREDICTION = "predicted_minutes"
@@ -51,8 +51,8 @@ class Bundle:
         """
         require_columns(rows, CATEGORICAL_FEATURES, "The input to score")
         distinct = (rows if inputs is None else inputs).select(*CATEGORICAL_FEATURES).distinct()
-        scored = Measured.store(self.predict_each(distinct))
-        return join_null_safe(rows.drop("mean_minutes", PREDICTION), scored.lookup, CATEGORICAL_FEATURES, "left")
+        scored = as_lookup(self.predict_each(distinct))
+        return join_null_safe(rows.drop("mean_minutes", PREDICTION), scored, CATEGORICAL_FEATURES, "left")
 
     def predict_each(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, walking the trees for every row. That is quicker where few inputs repeat."""

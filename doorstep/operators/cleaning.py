@@ -136,7 +136,7 @@ class CleanedExtract:
 
     def processed(self) -> DataFrame:
         """The trimmed rows with their `position` in time and their `time_block`."""
-        return self.timeline.with_position().select("position", *self.trimmed.columns, time_block().alias("time_block"))
+        return self.timeline.with_position().withColumn("time_block", time_block())
 
 
 def clean(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> CleanedExtract:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.ordering import in_order
+from doorstep.sources.scratch import as_lookup
 
 # Sums of this type are exact, so a total never dips where one slice of a long route meets the next.
 _EXACT_MINUTES = "decimal(27, 15)"
@@ -19,7 +20,7 @@ def route_arrivals(stops: DataFrame, minutes_per_item: str) -> DataFrame:
     item count as one item and a negative one as none.
     """
     routed = stops.where(F.col("route_id").isNotNull())
-    departures = routed.groupBy("route_id").agg(F.min("departs_at").alias("route_departs_at"))
+    departures = as_lookup(routed.groupBy("route_id").agg(F.min("departs_at").alias("route_departs_at")))
     legs = routed.select(
         "stop_id",
         "route_id",

@@ -43,7 +43,7 @@ EXTRACT = Table(
 def training_extract(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Label the completions that a run starting at `as_of` learns from."""
     days = Measured.store(normal_days(items, as_of, rules).select(*DRIVER_DAY))
-    return label_completions(candidates(items, as_of, rules), days, rules).select(*EXTRACT.columns)
+    return label_completions(items, days, as_of, rules).select(*EXTRACT.columns)
 
 
 def driver_days(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,19 +75,34 @@ def on_days(rows: DataFrame, days: Measured) -> DataFrame:
     return rows.join(days.lookup, DRIVER_DAY)
 
 
-def gaps_on_days(delivered: DataFrame, days: Measured, tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
-    """The completions of the given driver-days with their gaps, which reach across any others."""
-    return with_gaps(on_days(delivered, days), tie_breaks, sample=on_days(draw_sample(delivered), days))
+def gaps_on_days(
+    items: DataFrame,
+    days: Measured,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
+    tie_breaks: Sequence[str] = TIE_BREAKS,
+) -> DataFrame:
+    """The `candidates` of the given driver-days with their gaps, which reach across all other items."""
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return on_days(candidates(rows, as_of, rules), days)
+
+    recent = items.where(in_lookback("delivery_completed_at", as_of, rules))
+    return with_gaps(kept(items), tie_breaks, sample=kept(draw_sample(recent)))
 
 
 def label_completions(
-    delivered: DataFrame, days: Measured, rules: Rules = DEFAULT_RULES, tie_breaks: Sequence[str] = TIE_BREAKS
+    items: DataFrame,
+    days: Measured,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
+    tie_breaks: Sequence[str] = TIE_BREAKS,
 ) -> DataFrame:
-    """Label the completions of the given driver-days, and keep those within the operating hours.
+    """The `gaps_on_days` that have a predecessor and end within the operating hours.
 
     The hours are tested last: a completion at 15:55 is not kept, yet starts the gap of one at 16:02.
     """
-    gaps = gaps_on_days(delivered, days, tie_breaks)
+    gaps = gaps_on_days(items, days, as_of, rules, tie_breaks)
     return gaps.where(F.col("previous_at").isNotNull() & in_operating_hours(rules))
 
 

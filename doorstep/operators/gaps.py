@@ -40,7 +40,7 @@ def route_gaps(items: DataFrame) -> DataFrame:
     """Every completion in the whole history, with the gap since the one before it on its route."""
     copied = ["item_id", "driver_id", "route_id", "sector_code"]
     delivered = completions(items).select(*copied, "completed_at")
-    sample = draw_sample(delivered, at_most=items.count())
+    sample = completions(draw_sample(items))
     return with_gaps(delivered, ["item_id", "driver_id", "sector_code"], sample=sample).select(
         *copied,
         area_of().alias("area"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,22 +70,19 @@ class Timeline:
 
     def with_position(self) -> DataFrame:
         """The rows with their `position`, from 0."""
-        return self._finish(self.ordered.sliced.withColumn("position", self._position))
+        return self._finish(self.ordered.sliced.select(self._position.alias("position"), "*"))
 
     def with_split(self) -> DataFrame:
         """The rows with their `split`. Only the two slices in which a split ends are shuffled and sorted."""
-        first_split = self.split_at(self._start_of(F.col(SLICE)))
-        last_split = self.split_at(self._start_of(F.col(SLICE) + 1) - 1)
-        sliced = self.ordered.sliced
-        inside = sliced.where(first_split == last_split).withColumn("split", first_split)
-        across = sliced.where(first_split != last_split).withColumn("position", self._position)
-        across = across.withColumn("split", self.split_at(F.col("position"))).drop("position")
+        sliced, number = self.ordered.sliced, F.col(SLICE)
+        end_slices = [bisect_right(self.starts, end) - 1 for end in self._split_ends]
+        inside = sliced.where(~number.isin(end_slices)).withColumn("split", _split_before(number, end_slices))
+        across = sliced.where(number.isin(end_slices)).withColumn("split", self.split_at(self._position))
         return self._finish(inside.unionByName(across))
 
     def split_at(self, position: Column) -> Column:
         """The split that a position belongs to."""
-        ends = {split: position < end for split, end in zip(SPLITS, self._split_ends)}
-        return first_met(ends, otherwise=SPLITS[-1])
+        return _split_before(position, self._split_ends)
 
     @property
     def _split_ends(self) -> tuple[int, int]:
@@ -92,10 +91,12 @@ class Timeline:
 
     @property
     def _position(self) -> Column:
-        return self._start_of(F.col(SLICE)) + F.row_number().over(self.ordered.window) - 1
-
-    def _start_of(self, slice_number: Column) -> Column:
-        return F.get(F.lit(np.array(self.starts, dtype=np.int64)), slice_number)
+        starts = F.from_json(F.lit(json.dumps(self.starts)), "array<bigint>")
+        return F.get(starts, SLICE) + F.row_number().over(self.ordered.window) - 1
 
     def _finish(self, sliced: DataFrame) -> DataFrame:
         return replace(self.ordered, sliced=sliced).rows
+
+
+def _split_before(value: Column, ends: Sequence[int]) -> Column:
+    return first_met({split: value < end for split, end in zip(SPLITS, ends)}, otherwise=SPLITS[-1])

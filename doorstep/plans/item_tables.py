@@ -9,6 +9,7 @@ from doorstep.functions.deliveries import assign_date
 from doorstep.operators.changes import deciding_changes, is_deletion
 from doorstep.sources.commits import CommitLog
 from doorstep.sources.files import Location
+from doorstep.sources.scratch import as_lookup, scratch_scope
 from doorstep.sources.tables import DELIVERY_ITEMS, ITEM_CHANGES, small_table
 
 
@@ -59,13 +60,15 @@ class MergedItems:
         """Apply changes: an item's deciding one replaces all its rows. Those without an item are set aside."""
         stored, was_changed = self._read_part("rows"), F.col("change_id").isNotNull()
         decided = deciding_changes(stored.where(was_changed).unionByName(ITEM_CHANGES.conform(changes)))
-        untouched = stored.where(~was_changed).join(changes.select("item_id").distinct(), "item_id", "left_anti")
 
         def write(folder: Location) -> None:
+            changed_ids = as_lookup(changes.select("item_id").distinct())
+            untouched = stored.where(~was_changed).join(changed_ids, "item_id", "left_anti")
             decided.unionByName(untouched).write.parquet((folder / "rows").path)
             changes.where(F.col("item_id").isNull()).write.parquet((folder / "unapplied").path)
 
-        self._snapshots.append(write)
+        with scratch_scope():
+            self._snapshots.append(write)
 
     def read(self) -> DataFrame:
         """The current rows, each with the `change_id` that wrote it, or null if it was copied."""

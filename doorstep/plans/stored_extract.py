@@ -16,7 +16,7 @@ from doorstep.operators.rows import expand_copies, join_null_safe, net, signed
 from doorstep.settings import DEFAULT_RULES, Rules
 from doorstep.sources.commits import Ledger
 from doorstep.sources.files import Location
-from doorstep.sources.scratch import Measured, materialize, scratch_scope
+from doorstep.sources.scratch import Measured, as_lookup, materialize, scratch_scope
 
 # A commit is numbered by the UTC start of its run.
 _COMMIT_FORMAT = "%Y%m%d%H%M%S"
@@ -42,7 +42,7 @@ class StoredExtract:
             raise FileExistsError(f"{self._rows.root.path} already holds the extract of another run.")
         with scratch_scope():
             self._volumes.append(commit, self._volume_of(items, as_of))
-            labelled = self._label(candidates(items, as_of, self._rules))
+            labelled = self._label(items, as_of)
             self._rows.append(commit, labelled.withColumn("delta", F.lit(1).cast("bigint")))
 
     def advance(self, items: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:
@@ -82,12 +82,11 @@ class StoredExtract:
             old_candidates.where(~in_lookback("completed_at", as_of, rules)),
             on_days(old_candidates, Measured.store(band_changes.drop("delta"))),
         ]
-        routes = Measured.store(reduce(DataFrame.union, (rows.select("route_id") for rows in causes)).distinct())
+        routes = as_lookup(reduce(DataFrame.union, (rows.select("route_id") for rows in causes)).distinct())
 
         merged = items.join(changed_ids, "item_id", "left_anti").unionByName(added)
-        affected = join_null_safe(candidates(merged, as_of, rules), routes.lookup, ["route_id"], "left_semi")
-        fresh = self._label(materialize(affected.select(*DRIVER_DAY, "item_id", "area", "route_id", "completed_at")))
-        stale = join_null_safe(self._rows.entries(), routes.lookup, ["route_id"], "left_semi")
+        fresh = self._label(materialize(join_null_safe(merged, routes, ["route_id"], "left_semi")), as_of)
+        stale = join_null_safe(self._rows.entries(), routes, ["route_id"], "left_semi")
         self._rows.append(commit, net(fresh.withColumn("delta", F.lit(1)).unionByName(_negated(stale))))
 
     def _volume_of(self, items: DataFrame, as_of: datetime) -> DataFrame:
@@ -97,9 +96,9 @@ class StoredExtract:
     def _normal_days(self, before: int | None = None) -> DataFrame:
         return self._volumes.read(before).where(in_volume_band(F.col("delta"), self._rules)).select(*DRIVER_DAY)
 
-    def _label(self, delivered: DataFrame) -> DataFrame:
+    def _label(self, items: DataFrame, as_of: datetime) -> DataFrame:
         days = Measured.store(self._normal_days())
-        return label_completions(delivered, days, self._rules).select(*EXTRACT.columns)
+        return label_completions(items, days, as_of, self._rules).select(*EXTRACT.columns)
 
 
 def _commit_number(as_of: datetime) -> int:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,13 +106,6 @@ def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_logged_curves(BOOSTING_ROUNDS.load(spark, data_dir))
 
 
-def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The round that each logged fit would keep with a patience of 10, 30 and 100, to see what waiting buys."""
-    rounds = BOOSTING_ROUNDS.load(spark, data_dir)
-    verdicts = (judge_logged_curves(rounds, wait).withColumn("patience", F.lit(wait)) for wait in (10, 30, 100))
-    return reduce(DataFrame.unionByName, verdicts)
-
-
 def _stored_baseline_record(spark: SparkSession, data_dir: str) -> DataFrame:
     training, store = training_set_of(spark, data_dir), ModelStore.at(spark, output_path(spark))
     store.write_metadata(describe_run(AS_OF, training, training.baseline_metrics()))

@@ -222,7 +222,7 @@ def _beside_completion(spark: SparkSession, data_dir: str, value: Column) -> Dat
 
 def _eligible_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     items = DELIVERY_ITEMS.load(spark, data_dir)
-    return extract.gaps_on_days(extract.candidates(items, AS_OF), Measured.store(extract.normal_days(items, AS_OF)))
+    return extract.gaps_on_days(items, Measured.store(extract.normal_days(items, AS_OF)), AS_OF)
 
 
 def _parsed_beside_text(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -29,7 +29,7 @@ from doorstep.operators.quantiles import quartile_of
 from doorstep.operators.rows import tally
 from doorstep.operators.training_set import TrainingSet
 from doorstep.settings import DEFAULT_RULES, TARGET, Rules
-from doorstep.sources.scratch import Measured, materialize
+from doorstep.sources.scratch import Measured, as_lookup, materialize
 from doorstep.sources.tables import small_table
 
 _LABEL_CELL = ("area", "hour", TARGET)
@@ -110,9 +110,9 @@ def replay_daily_means(
         .agg(tally_count().alias("row_count"))
     )
     quartiles = F.percentile(TARGET, [0.25, 0.5, 0.75], F.col("row_count"))
-    cuts = Measured.store(histories.groupBy(*run).agg(*(quartiles[index].alias(f"q{index + 1}") for index in range(3))))
+    cuts = as_lookup(histories.groupBy(*run).agg(*(quartiles[index].alias(f"q{index + 1}") for index in range(3))))
     quartile = quartile_of(F.col(TARGET), F.col("q1"), F.col("q2"), F.col("q3"))
-    means = MeanTables.learn(histories.join(cuts.lookup, run).where(quartile.isin(*rules.quartiles_kept)), by=run)
+    means = MeanTables.learn(histories.join(cuts, run).where(quartile.isin(*rules.quartiles_kept)), by=run)
 
     errors = (
         means.attach(counts.where(day >= first_day).withColumnRenamed("day", "run_date"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.choices import first_failed
@@ -130,10 +130,7 @@ def late_completions(items: DataFrame, changes: DataFrame) -> DataFrame:
 
 def area_coverage(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimates of the distinct items, routes and drivers behind each area in the lookback."""
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(f"{kind}_id", _SKETCH_BITS)).alias(f"{kind}_estimate")
-        for kind in ("item", "route", "driver")
-    ]
+    estimates = [_distinct_estimate(f"{kind}_id").alias(f"{kind}_estimate") for kind in ("item", "route", "driver")]
     return (
         items.where(F.col("sector_code").isNotNull() & in_lookback("delivery_completed_at", as_of, rules))
         .groupBy(area_of().alias("area"))
@@ -163,3 +160,9 @@ def catch_all_keys(items: DataFrame, min_share: float = 0.01) -> DataFrame:
         .withColumnRenamed("row_count", "estimated_rows")
         .withColumn("total_rows", F.lit(total_rows).cast("bigint"))
     )
+
+
+def _distinct_estimate(column: str) -> Column:
+    """A HyperLogLog estimate. Only a merged sketch estimates the same for every order of the rows."""
+    sketch = F.hll_sketch_agg(column, _SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from doorstep.functions.clock import instant, local_date
 from doorstep.functions.deliveries import has_usable_minutes
 from doorstep.functions.metrics import tally_count, tally_mean
-from doorstep.operators.extract import TIE_BREAKS, candidates, label_completions, normal_days
+from doorstep.operators.extract import TIE_BREAKS, label_completions, normal_days
 from doorstep.operators.gaps import usable
 from doorstep.operators.rows import tally
 from doorstep.settings import DEFAULT_RULES, TARGET, Rules
-from doorstep.sources.scratch import Measured, materialize
+from doorstep.sources.scratch import Measured, as_lookup, materialize
 
 
 def service_profile(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -89,7 +89,7 @@ def pace_by_volume(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RUL
     days = Measured.store(normal_days(items, as_of, any_load))
     tie_breaks = (*TIE_BREAKS, "driver_id", "box_assigned_at")
     pace = (
-        label_completions(candidates(items, as_of, any_load), days, any_load, tie_breaks)
+        label_completions(items, days, as_of, any_load, tie_breaks)
         .where(has_usable_minutes(rules))
         .groupBy("daily_volume")
         .agg(F.count("*").alias("row_count"), F.avg(TARGET).alias("mean_minutes"))
@@ -117,10 +117,10 @@ def driver_pace(gaps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each driver's minutes divided by those usual for the areas and hours worked. Above 1 is slower."""
     day = local_date(F.col("completed_at")).alias("local_date")
     worked = materialize(_minute_totals(gaps, rules, "driver_id", day, "area", "hour"))
-    usual = Measured.store(worked.groupBy("area", "hour").agg((F.sum("minutes") / F.sum("row_count")).alias("usual")))
+    usual = as_lookup(worked.groupBy("area", "hour").agg((F.sum("minutes") / F.sum("row_count")).alias("usual")))
     return (
         worked.where(F.col("driver_id").isNotNull())
-        .join(usual.lookup, ["area", "hour"])
+        .join(usual, ["area", "hour"])
         .groupBy("driver_id")
         .agg(
             tally_count().alias("row_count"),

@@ -13,7 +13,7 @@ from doorstep.functions.choices import first_failed
 from doorstep.functions.clock import local_date
 from doorstep.operators.rows import evaluate_once
 from doorstep.sources.run_files import ARTIFACTS, BUNDLE_NAME, METADATA_NAME, RUN_RECORD
-from doorstep.sources.scratch import Measured
+from doorstep.sources.scratch import as_lookup
 
 _RUN_FILE = rf"(?s)\A([^/]+)/{ARTIFACTS}/([0-9]{{8}}T[0-9]{{6}})/(.*)\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -59,7 +59,7 @@ def version_freshness(predictions: DataFrame, files: DataFrame) -> DataFrame:
     worked out per run, judging a request takes one lookup by its version.
     """
     newer = Window.partitionBy("deployment").orderBy(F.desc("model_version")).rowsBetween(Window.unboundedPreceding, -1)
-    spans = Measured.store(
+    spans = as_lookup(
         _complete_runs(files).select(*_RUN, "published_at", F.min("published_at").over(newer).alias("superseded_at"))
     )
     available = (F.col("served_at") >= F.col("published_at")).eqNullSafe(True)
@@ -67,7 +67,7 @@ def version_freshness(predictions: DataFrame, files: DataFrame) -> DataFrame:
     return (
         predictions.select("prediction_id", *_RUN, "served_at")
         .distinct()
-        .join(spans.lookup, _RUN, "left")
+        .join(spans, _RUN, "left")
         .groupBy("deployment", local_date(F.col("served_at")).alias("served_date"))
         .agg(
             F.count("*").alias("prediction_count"),

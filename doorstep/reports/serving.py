@@ -37,19 +37,19 @@ def accuracy_by_version(outcomes: DataFrame) -> DataFrame:
 
 def error_hotspots(outcomes: DataFrame, deployment: str = "prod", count: int = 20) -> DataFrame:
     """The areas and hours in which one deployment's quotes miss by the most minutes in total."""
-    worst_first = [F.desc("total_error"), F.asc("area"), F.asc("hour")]
+    worst_first = Window.partitionBy("deployment").orderBy(F.desc("total_error"), "area", "hour")
     return (
         outcomes.where((F.col("deployment") == deployment) & F.col("area").isNotNull())
-        .groupBy("area", "hour")
+        .groupBy("deployment", "area", "hour")
         .agg(
             F.count("*").alias("row_count"),
             F.avg(TARGET).alias("mean_actual"),
             F.avg(QUOTE).alias("mean_quoted"),
             F.round(F.sum(absolute_error(QUOTE)), 2).alias("total_error"),
         )
-        .orderBy(*worst_first)
-        .limit(count)
-        .select(F.row_number().over(Window.orderBy(*worst_first)).alias("error_rank"), "*")
+        .select(F.row_number().over(worst_first).alias("error_rank"), "*")
+        .where(F.col("error_rank") <= count)
+        .drop("deployment")
     )
 
 

@@ -98,6 +98,10 @@ class Boosting:
     max_categories: int = 10_000
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.max_rounds, self.patience, self.max_leaves, self.min_leaf_rows) < 1:
+            raise ValueError("max_rounds, patience, max_leaves and min_leaf_rows must be at least 1.")
+
 
 DEFAULT_RULES = Rules()
 DEFAULT_BOOSTING = Boosting()

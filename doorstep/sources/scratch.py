@@ -94,11 +94,20 @@ class Measured:
 
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the small side of a join: broadcast if they fit, else left to a shuffle join."""
+        """The rows as the small side of a join: broadcast if they fit, else left to a shuffle join.
+
+        Adaptive execution splits the other side's hot keys in such a join. It would not do so
+        against an aggregate that is still part of the same plan, hence the stored table.
+        """
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         return F.broadcast(self.rows) if self.size_bytes <= limit else self.rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store and measure the small side of a join, and return its `Measured.lookup`."""
+    return Measured.store(rows).lookup
+
+
 def _measures(rows: DataFrame) -> list[Column]:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))

@@ -11,14 +11,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import day_numbers, exact_minutes, interval, whole_minutes
+from doorstep.functions.clock import day_number, day_numbers, exact_minutes, interval, whole_minutes
 from doorstep.operators.gaps import completions
 from doorstep.operators.ordering import in_order
-from doorstep.operators.rows import distinct_rows, expand_copies, join_null_safe, net, signed
+from doorstep.operators.rows import expand_copies, join_null_safe, net, signed
 from doorstep.operators.spells import join_spells, short_spells
 from doorstep.settings import DEFAULT_RULES, TARGET, Rules
 from doorstep.sources.commits import Ledger
-from doorstep.sources.scratch import materialize
+from doorstep.sources.scratch import Measured, as_lookup, materialize
+from doorstep.streaming.archive import DAY, DayArchive
 from doorstep.streaming.live_table import LiveTable
 
 
@@ -32,6 +33,11 @@ class RouteGaps(LiveTable):
     _KEYS = ("route_id", "completed_at", "item_id")
     _KEY_SCHEMA = "route_id bigint, completed_at timestamp_ntz, item_id bigint"
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._completions = DayArchive(self.root / "completions", self._KEY_SCHEMA, "completed_at")
+        self._day_edges = Ledger(self.root / "day_edges", self._KEY_SCHEMA, _first_and_last_of_day)
+
     @property
     def ledger(self) -> Ledger:
         return Ledger(self.root / "gaps", f"{self._KEY_SCHEMA}, copies bigint, previous_at timestamp_ntz", self._merge)
@@ -40,9 +46,9 @@ class RouteGaps(LiveTable):
         return completions(items).select(*self._KEYS)
 
     def entries_for(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        seen = Ledger(self.root / "completions", self._KEY_SCHEMA, distinct_rows)
-        arrived = seen.append(batch_no, batch)
-        neighbours = self._neighbours(arrived, seen.entries(before=batch_no)).withColumn("is_new", F.lit(False))
+        arrived = self._completions.append(batch_no, batch).select(*self._KEYS)
+        new_edges = self._day_edges.append(batch_no, _first_and_last_of_day(arrived))
+        neighbours = self._neighbours(new_edges, batch_no).withColumn("is_new", F.lit(False))
         pool = materialize(arrived.withColumn("is_new", F.lit(True)).unionByName(neighbours))
         ordered = in_order(pool, ["route_id"], ["completed_at", "item_id", "is_new"])
         is_copy = (F.col("previous_at") == F.col("completed_at")) & F.col("previous_item").eqNullSafe(F.col("item_id"))
@@ -72,20 +78,13 @@ class RouteGaps(LiveTable):
             F.sum("copies").alias("copies"), F.max("previous_at").alias("previous_at")
         )
 
-    @staticmethod
-    def _neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """A route's stored rows of the days that get new rows, and the first and last of its other days."""
-        day, row = F.col("completed_at").cast("date"), F.struct("completed_at", "item_id")
-        routes = arrived.select("route_id", day.alias("day")).distinct().groupBy("route_id")
-        on_routes = join_null_safe(stored, routes.agg(F.collect_list("day").alias("busy_days")), ["route_id"])
-        is_busy = F.array_contains("busy_days", day)
-        edges = (
-            on_routes.where(~is_busy)
-            .groupBy("route_id", day)
-            .agg(F.array(F.min(row), F.max(row)).alias("edges"))
-            .select("route_id", F.inline("edges"))
-        )
-        return on_routes.where(is_busy).drop("busy_days").unionByName(edges)
+    def _neighbours(self, new_edges: DataFrame, batch_no: int) -> DataFrame:
+        """A route's stored rows of the days that get new rows, and the first and last of each of its days."""
+        busy = Measured.store(new_edges.select("route_id", day_number(F.col("completed_at")).alias(DAY)).distinct())
+        same_days = self._completions.on_days_of(busy.rows, before=batch_no)
+        inside = join_null_safe(same_days, busy.lookup, ["route_id", DAY], "left_semi").drop(DAY)
+        edges = join_null_safe(self._day_edges.entries(before=batch_no), busy.lookup, ["route_id"], "left_semi")
+        return inside.unionByName(edges)
 
 
 class DriverSessions(LiveTable):
@@ -110,9 +109,9 @@ class DriverSessions(LiveTable):
 
     def entries_for(self, batch: DataFrame, batch_no: int) -> DataFrame:
         arrived = self.detach(short_spells(batch, "driver_id", self._pause))
-        busy_days = arrived.select("driver_id", _days_of_spell(timedelta(0))).distinct()
+        busy_days = as_lookup(arrived.select("driver_id", _days_of_spell(timedelta(0))).distinct())
         stored = self.ledger.entries(before=batch_no).select("*", _days_of_spell(self._pause))
-        nearby = materialize(net(stored.join(busy_days, ["driver_id", "day"])).select(*self._SESSION).distinct())
+        nearby = materialize(net(stored.join(busy_days, ["driver_id", DAY])).select(*self._SESSION).distinct())
         joined = join_spells(nearby.unionByName(arrived), "driver_id", self._pause)
         return net(signed(added=joined, removed=nearby))
 
@@ -121,6 +120,13 @@ class DriverSessions(LiveTable):
         return self.ledger.read().select(*self._SESSION, pace.alias("minutes_per_item"))
 
 
+def _first_and_last_of_day(delivered: DataFrame) -> DataFrame:
+    row = F.struct("completed_at", "item_id")
+    days = delivered.groupBy("route_id", day_number(F.col("completed_at")))
+    edges = days.agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("edges"))
+    return edges.select("route_id", F.inline("edges"))
+
+
 def _days_of_spell(margin: timedelta) -> Column:
     first, last = F.col("first_at") - interval(margin), F.col("last_at") + interval(margin)
-    return F.explode(day_numbers(first, last)).alias("day")
+    return F.explode(day_numbers(first, last)).alias(DAY)

@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import day_number, day_numbers, interval, whole_seconds
+from doorstep.functions.clock import day_numbers, interval, whole_seconds
 from doorstep.operators.gaps import completions
 from doorstep.operators.rows import distinct_rows
 from doorstep.plans.model_store import ModelStore
 from doorstep.plans.scoring import LatestModel
 from doorstep.sources.commits import Ledger
 from doorstep.sources.tables import PLANNED_STOPS
+from doorstep.streaming.archive import DAY, DayArchive
 from doorstep.streaming.live_table import LiveTable
 
 
@@ -50,11 +51,11 @@ class PredictionMatches(LiveTable):
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = timedelta(hours=24)) -> None:
         super().__init__(spark, path)
         self._horizon = horizon
-        self._requests = Ledger(
-            self.root / "requests", "prediction_id bigint, item_id bigint, served_at timestamp_ntz", distinct_rows
+        self._requests = DayArchive(
+            self.root / "requests", "prediction_id bigint, item_id bigint, served_at timestamp_ntz", "served_at"
         )
-        self._completions = Ledger(
-            self.root / "completions", "item_id bigint, completed_at timestamp_ntz", distinct_rows
+        self._completions = DayArchive(
+            self.root / "completions", "item_id bigint, completed_at timestamp_ntz", "completed_at"
         )
 
     @property
@@ -71,23 +72,18 @@ class PredictionMatches(LiveTable):
         delivered = batch.select("item_id", "completed_at").dropna()
         new_requests = self._requests.append(batch_no, requests.distinct())
         new_completions = self._completions.append(batch_no, delivered.distinct())
-        return self._matches(new_requests, self._completions.entries()).unionByName(
-            self._matches(self._requests.entries(before=batch_no), new_completions)
+        served, completed, horizon = F.col("served_at"), F.col("completed_at"), interval(self._horizon)
+
+        # With the day in the join key, an item's rows are spread out and meet only those of about their time.
+        looking_ahead = new_requests.withColumn(DAY, F.explode(day_numbers(served, served + horizon)))
+        looking_back = new_completions.withColumn(DAY, F.explode(day_numbers(completed - horizon, completed)))
+        candidates = looking_ahead.join(self._completions.on_days_of(looking_ahead), ["item_id", DAY]).unionByName(
+            looking_back.join(self._requests.on_days_of(looking_back, before=batch_no), ["item_id", DAY])
         )
+        return candidates.where(completed.between(served, served + horizon)).select("prediction_id", "completed_at")
 
     def read(self) -> DataFrame:
         next_batch = max(self.ledger.commits.numbers(), default=-1) + 1
-        matched = self._requests.read(next_batch).join(self.ledger.read(next_batch), "prediction_id", "left")
+        matched = self._requests.ledger.read(next_batch).join(self.ledger.read(next_batch), "prediction_id", "left")
         lead_seconds = whole_seconds(F.col("served_at"), F.col("completed_at")).alias("lead_seconds")
         return matched.select("prediction_id", "completed_at", "item_id", "served_at", lead_seconds)
-
-    def _matches(self, requests: DataFrame, delivered: DataFrame) -> DataFrame:
-        """With the day in the join key, an item's rows are spread out and meet only those of about their time."""
-        served, completed = F.col("served_at"), F.col("completed_at")
-        deadline = served + interval(self._horizon)
-        return (
-            requests.withColumn("day", F.explode(day_numbers(served, deadline)))
-            .join(delivered.withColumn("day", day_number(completed)), ["item_id", "day"])
-            .where(completed.between(served, deadline))
-            .select("prediction_id", "completed_at")
-        )

@@ -5,10 +5,15 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from doorstep.functions.clock import instant
 from doorstep.model.effects import FACTORS, additive_effects
 from doorstep.queries import depots, items, pace, plain_sql, training
+from doorstep.queries.snapshot import AS_OF
+from doorstep.reports.items import area_coverage
 from doorstep.sources.tables import small_table
+from tests.building import values
 from tests.comparing import run_sql
 
 LABELLED = "area string, weekday int, hour int, driver_id bigint, service_minutes bigint"
@@ -66,6 +71,21 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert coverage[f"{kind}_estimate"].to_dict() == pytest.approx(exact, rel=0.05)
 
 
+def test_large_distinct_counts_ignore_repeats_and_row_order(spark):
+    rows = spark.range(300_000, numPartitions=1).select(
+        F.repeat(F.lit("A"), F.log2(F.col("id") + 1).cast("int")).alias("sector_code"),
+        instant(AS_OF).alias("delivery_completed_at"),
+        F.col("id").alias("item_id"),
+        (F.col("id") / 3).cast("bigint").alias("route_id"),
+        F.lit(None).cast("bigint").alias("driver_id"),
+    )
+    once = values(area_coverage(rows, AS_OF))
+    twice = values(area_coverage(rows.union(rows).repartition(5), AS_OF))
+    assert [row[2:] for row in once] == [row[2:] for row in twice]
+    assert [row[2] for row in once] == pytest.approx([row[1] for row in once], rel=0.05)
+    assert {row[4] for row in once} == {0}
+
+
 def test_bootstrap_bounds_agree_with_the_normal_approximation(spark, data_dir):
     test = stated("training_set", data_dir).query("split == 'test'")
     miss = (test.service_minutes - test.mean_minutes).abs()
