@@ -15,16 +15,34 @@ from doorstep.plans.backfill import backfill
 from doorstep.plans.daily_run import run_training
 from doorstep.plans.intake import screen_extract
 from doorstep.plans.item_tables import ItemsByDate, MergedItems
+from doorstep.plans.model_store import ModelStore
 from doorstep.plans.scoring import score_stops
 from doorstep.queries.catalog import all_queries
 from doorstep.session import build_session
 from doorstep.settings import DEFAULT_BOOSTING, DEFAULT_RULES, Boosting, Rules
 from doorstep.sources.database import Database
 from doorstep.sources.files import Location
-from doorstep.sources.tables import DELIVERY_ITEMS, ITEM_CHANGES
+from doorstep.sources.tables import DELIVERY_ITEMS, EXTRACT_ROWS, ITEM_CHANGES, PLANNED_STOPS, SERVED_PREDICTIONS
+from doorstep.streaming.completions import DriverSessions, RouteGaps
+from doorstep.streaming.items import CurrentItems, DriverVolume, HourlyCompletions, RouteRemainingTime
+from doorstep.streaming.labels import AreaHourMeans
+from doorstep.streaming.predictions import PredictionMatches, StopScores
 
 Command = Callable[[argparse.Namespace], None]
 
+# Each live table's job, and the input tables that it reads as streams.
+_LIVE_TABLES = {
+    "items": (CurrentItems, [ITEM_CHANGES]),
+    "driver-volume": (DriverVolume, [ITEM_CHANGES]),
+    "hourly-completions": (HourlyCompletions, [ITEM_CHANGES]),
+    "remaining-time": (RouteRemainingTime, [ITEM_CHANGES]),
+    "route-gaps": (RouteGaps, [DELIVERY_ITEMS]),
+    "driver-sessions": (DriverSessions, [DELIVERY_ITEMS]),
+    "area-hour-means": (AreaHourMeans, [EXTRACT_ROWS]),
+    "prediction-matches": (PredictionMatches, [SERVED_PREDICTIONS, DELIVERY_ITEMS]),
+    "stop-scores": (StopScores, [PLANNED_STOPS]),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run their command."""
@@ -73,6 +91,22 @@ def _screen(arguments: argparse.Namespace) -> None:
     _print_rows(screened.rejected.groupBy("reason").count().sort("reason"))
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    """Keep a live table current from the Parquet files that arrive in <inbox>/<input table name>."""
+    spark, (job, inputs) = build_session(), _LIVE_TABLES[arguments.name]
+    if job in (StopScores, RouteRemainingTime) and not arguments.output_root:
+        raise SystemExit(f"{arguments.name} needs --output-root, the folder of the published runs")
+    if job is StopScores:
+        live = StopScores(spark, arguments.table, arguments.output_root)
+    elif job is RouteRemainingTime:
+        store = ModelStore.at(spark, arguments.output_root)
+        live = RouteRemainingTime(spark, arguments.table, store.load_bundle(store.latest_version()).means)
+    else:
+        live = job(spark, arguments.table)
+    streams = (table.read_stream(spark, f"{arguments.inbox}/{table.name}") for table in inputs)
+    live.start(*streams, every=arguments.every).awaitTermination()
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query on a folder of tables, and show or store its result."""
     result = all_queries()[arguments.name](build_session(), arguments.data_dir)
@@ -136,6 +170,13 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, "changes", "table").add_argument("--start-from", help="items to fill the table with first")
     add("screen", _screen, "extract", "output")
 
+    follow = add("follow", _follow)
+    follow.add_argument("name", choices=_LIVE_TABLES)
+    follow.add_argument("inbox")
+    follow.add_argument("table")
+    follow.add_argument("--every", help='keep running, with a batch every "1 minute", say; else stop when caught up')
+    follow.add_argument("--output-root", help="the published runs, for the tables that need a model")
+
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")

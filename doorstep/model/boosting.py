@@ -76,8 +76,9 @@ def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING) -> F
     """Fit on the train split, and keep the round that does best on the valid split.
 
     Spark ML can neither pause a fit nor wait out a number of bad rounds. So a short fit comes first,
-    and is repeated at twice the length while the curve shows no stop. Equal seeds make each fit
-    begin with the trees of the one before, so the result is that of a single fit stopped early.
+    and while the curve shows no stop, another follows that reaches well past the best round so far.
+    Equal seeds make each begin with the trees of the one before, so the result is that of a single
+    fit stopped early.
     """
     encoder = Encoder.learn(training.tally, settings.max_categories)
     regressor = _regressor(settings, training.split_sizes["train"], max(encoder.code_counts))
@@ -90,9 +91,9 @@ def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING) -> F
     )
     valid = _encoded_split(training, "valid", encoder)
 
-    rounds, stop = 0, None
+    rounds, best, stop = 0, 0, None
     while stop is None and rounds < settings.max_rounds:
-        rounds = min(2 * max(rounds, settings.patience), settings.max_rounds)
+        rounds = min(max(best + best // 2, settings.patience) + settings.patience, settings.max_rounds)
         trees = regressor.setMaxIter(rounds).fit(cells)
         curve = _rmse_by_round(trees, valid)
         best, stop = judge_curve(curve, settings.patience)

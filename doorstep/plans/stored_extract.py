@@ -17,6 +17,7 @@ from doorstep.settings import DEFAULT_RULES, Rules
 from doorstep.sources.commits import Ledger
 from doorstep.sources.files import Location
 from doorstep.sources.scratch import Measured, as_lookup, materialize, scratch_scope
+from doorstep.sources.tables import DELIVERY_ITEMS
 
 # A commit is numbered by the UTC start of its run.
 _COMMIT_FORMAT = "%Y%m%d%H%M%S"
@@ -59,7 +60,8 @@ class StoredExtract:
                 raise ValueError("An update to another time stopped halfway. Repeat that one first.")
             with scratch_scope():
                 decided = deciding_changes(changes.where(F.col("changed_at") <= instant(as_of)))
-                self._update(items, materialize(decided), datetime.strptime(str(done[-1]), _COMMIT_FORMAT), as_of)
+                before = datetime.strptime(str(done[-1]), _COMMIT_FORMAT)
+                self._update(DELIVERY_ITEMS.conform(items), materialize(decided), before, as_of)
         return self._rows.entries_of(commit)
 
     def read(self) -> DataFrame:
@@ -67,28 +69,31 @@ class StoredExtract:
         return expand_copies(self._rows.read(), "delta").drop("copy_no")
 
     def _update(self, items: DataFrame, decided: DataFrame, before: datetime, as_of: datetime) -> None:
-        commit, rules = _commit_number(as_of), self._rules
+        commit = _commit_number(as_of)
         changed_ids = Measured.of(decided.select("item_id")).lookup
         removed, added = materialize(items.join(changed_ids, "item_id", "left_semi")), written_rows(decided)
 
-        unassigned = items.where(~in_lookback("box_assigned_at", as_of, rules))
-        lost_volume = self._volume_of(removed, as_of).unionByName(self._volume_of(unassigned, before))
+        expired = items.where(~in_lookback("box_assigned_at", as_of, self._rules))
+        lost_volume = self._volume_of(removed, as_of).unionByName(self._volume_of(expired, before))
         self._volumes.append(commit, net(self._volume_of(added, as_of).unionByName(_negated(lost_volume))))
 
-        band_changes = net(signed(self._normal_days(), self._normal_days(before=commit)))
-        old_candidates = candidates(items, before, rules)
-        causes = [
-            candidates(removed.unionByName(added), before, rules),
-            old_candidates.where(~in_lookback("completed_at", as_of, rules)),
-            on_days(old_candidates, Measured.store(band_changes.drop("delta"))),
-        ]
-        routes = as_lookup(reduce(DataFrame.union, (rows.select("route_id") for rows in causes)).distinct())
-
+        routes = as_lookup(self._affected_routes(items, removed.unionByName(added), before, as_of))
         merged = items.join(changed_ids, "item_id", "left_anti").unionByName(added)
         fresh = self._label(materialize(join_null_safe(merged, routes, ["route_id"], "left_semi")), as_of)
         stale = join_null_safe(self._rows.entries(), routes, ["route_id"], "left_semi")
         self._rows.append(commit, net(fresh.withColumn("delta", F.lit(1)).unionByName(_negated(stale))))
 
+    def _affected_routes(self, items: DataFrame, changed: DataFrame, before: datetime, as_of: datetime) -> DataFrame:
+        """The routes with a completion that changed, expired, or whose driver-day entered or left the band."""
+        band_changes = net(signed(self._normal_days(), self._normal_days(before=_commit_number(as_of))))
+        old_candidates = candidates(items, before, self._rules)
+        causes = [
+            candidates(changed, before, self._rules),
+            old_candidates.where(~in_lookback("completed_at", as_of, self._rules)),
+            on_days(old_candidates, Measured.store(band_changes.drop("delta"))),
+        ]
+        return reduce(DataFrame.union, (rows.select("route_id") for rows in causes)).distinct()
+
     def _volume_of(self, items: DataFrame, as_of: datetime) -> DataFrame:
         days = driver_days(items.where(F.col("driver_id").isNotNull()), as_of, self._rules)
         return days.select(*DRIVER_DAY, F.col("daily_volume").alias("delta"))

@@ -10,6 +10,7 @@ from doorstep.functions.deliveries import has_usable_minutes
 from doorstep.functions.metrics import absolute_error, accuracy
 from doorstep.operators.asof import join_latest
 from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_RULES, TARGET, Rules
+from doorstep.sources.scratch import as_lookup
 
 QUOTE = "quoted_minutes"
 DELIVERY_COLUMNS = ("item_id", "completed_at", *CATEGORICAL_FEATURES, TARGET)
@@ -25,7 +26,7 @@ def match_outcomes(gaps: DataFrame, predictions: DataFrame, rules: Rules = DEFAU
     quotes = predictions.where(has_item & (F.abs(QUOTE) < float("inf"))).withColumnsRenamed(EXPECTED)
     keys = ["item_id", "deployment"]
     deliveries = gaps.where(has_item & has_usable_minutes(rules)).select(*DELIVERY_COLUMNS)
-    quoted_deliveries = deliveries.join(quotes.select(*keys).distinct(), "item_id")
+    quoted_deliveries = deliveries.join(as_lookup(quotes.select(*keys).distinct()), "item_id")
     matched = join_latest(quoted_deliveries, quotes, keys, "completed_at", ["served_at", "prediction_id"])
     return matched.select(*DELIVERY_COLUMNS, *QUOTE_COLUMNS, *EXPECTED.values())
 

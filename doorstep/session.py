@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and backfilled days repeat the same plans; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows the building of large plans.

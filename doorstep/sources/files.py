@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 # The empty file that is added to a folder after everything else in it has been written.
 FINISHED = "_FINISHED"
 
+_CHECKSUM_FILE_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -34,7 +36,8 @@ class Location:
     def file_system(self) -> JavaObject:
         """The path's file system. Local files go without checksum files, which cannot move in step."""
         system = self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+        has_checksums = is_instance_of(self.spark.sparkContext._gateway, system, _CHECKSUM_FILE_SYSTEM)
+        return system.getRawFileSystem() if has_checksums else system
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -65,7 +68,7 @@ class Location:
         draft = self._hidden_sibling("draft")
         draft._write_bytes(json.dumps(record, ensure_ascii=False, allow_nan=False, indent=2).encode("utf-8"))
         system = self.file_system
-        if system.getUri().getScheme() != "file":
+        if self.exists() and system.getUri().getScheme() != "file":
             self._replace_with(draft)
         elif not system.rename(draft.hadoop_path, self.hadoop_path):
             raise OSError(f"Could not write {self.path}")

@@ -75,7 +75,7 @@ def test_the_stored_extract_follows_the_log_day_after_day(spark, items, changes,
     stored.create(items, AS_OF)
     pending = changes
     for as_of in (AS_OF + timedelta(days=1), AS_OF + timedelta(days=3)):
-        yesterday, is_due = table.read().drop("change_id"), F.col("changed_at") <= instant(as_of)
+        yesterday, is_due = table.read(), F.col("changed_at") <= instant(as_of)
         deltas = values(stored.advance(yesterday, pending, as_of))
         assert deltas and values(stored.advance(yesterday, pending, as_of)) == deltas
         table.merge(pending.where(is_due))
