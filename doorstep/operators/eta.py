@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.ordering import in_order
-from doorstep.sources.scratch import as_lookup
+from doorstep.sources.scratch import as_lookup, materialize
 
 # Sums of this type are exact, so a total never dips where one slice of a long route meets the next.
 _EXACT_MINUTES = "decimal(27, 15)"
+_LAST_PLACE = 2**63 - 1
 
 
 def route_arrivals(stops: DataFrame, minutes_per_item: str) -> DataFrame:
@@ -19,16 +20,19 @@ def route_arrivals(stops: DataFrame, minutes_per_item: str) -> DataFrame:
     Stops without a sequence number come last. Missing or negative travel counts as none, a missing
     item count as one item and a negative one as none.
     """
-    routed = stops.where(F.col("route_id").isNotNull())
-    departures = as_lookup(routed.groupBy("route_id").agg(F.min("departs_at").alias("route_departs_at")))
-    legs = routed.select(
-        "stop_id",
-        "route_id",
-        F.coalesce(F.col("stop_seq").cast("bigint"), F.lit(2**63 - 1)).alias("_place"),
-        F.greatest("travel_seconds", F.lit(0)).alias("travel_seconds"),
-        (F.col(minutes_per_item) * F.greatest(F.coalesce("item_count", F.lit(1)), F.lit(0))).alias("stop_minutes"),
+    items = F.greatest(F.coalesce("item_count", F.lit(1)), F.lit(0))
+    legs = materialize(
+        stops.where(F.col("route_id").isNotNull()).select(
+            "stop_id",
+            "route_id",
+            "departs_at",
+            F.coalesce(F.col("stop_seq").cast("bigint"), F.lit(_LAST_PLACE)).alias("place"),
+            F.greatest("travel_seconds", F.lit(0)).alias("travel_seconds"),
+            (F.col(minutes_per_item) * items).alias("stop_minutes"),
+        )
     )
-    ordered = in_order(legs, ["route_id"], ["_place"], ["stop_id"])
+    departures = as_lookup(legs.groupBy("route_id").agg(F.min("departs_at").alias("route_departs_at")))
+    ordered = in_order(legs, ["route_id"], ["place"], ["stop_id"])
     own_service = F.col("stop_minutes").cast(_EXACT_MINUTES)
     totals = ordered.with_running_sums(stop_no=F.lit(1), travelled=F.col("travel_seconds"), served=own_service).rows
     travel_minutes, served = F.col("travelled") / 60, F.col("served").cast("decimal(37, 15)")

@@ -55,14 +55,16 @@ class MeanTables:
         means = self.table.lookup.where(F.col("level") == name).select(*keys, F.col("mean_minutes").alias(column))
         return rows.join(means, keys, "left")
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add `mean_minutes`: the average of the finest level that has one."""
+        return self._with_every_level(rows).select(*rows.columns, "mean_minutes")
+
     def attach_all(self, rows: DataFrame) -> DataFrame:
-        """Add every level's average, the finest one found as `mean_minutes`, and its name as `level`."""
+        """Add `mean_minutes`, the name of its `level`, and every level's own average."""
+        level = first_met({name: F.col(f"{name}_mean").isNotNull() for name in LEVELS})
+        return self._with_every_level(rows).withColumn("level", level)
+
+    def _with_every_level(self, rows: DataFrame) -> DataFrame:
         for name in LEVELS:
             rows = self.attach_level(rows, name)
-        means = {name: F.col(f"{name}_mean") for name in LEVELS}
-        level = first_met({name: mean.isNotNull() for name, mean in means.items()})
-        return rows.withColumns({"mean_minutes": F.coalesce(*means.values()), "level": level})
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add `mean_minutes` alone."""
-        return self.attach_all(rows).select(*rows.columns, "mean_minutes")
+        return rows.withColumn("mean_minutes", F.coalesce(*(f"{name}_mean" for name in LEVELS)))

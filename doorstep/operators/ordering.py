@@ -24,7 +24,7 @@ from doorstep.sources.scratch import materialize
 
 SLICE = "_slice"
 MIN_SLICE_SETTING = "spark.doorstep.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 5_000
 
 # These bound the sample, the cut rows and every per-slice table, whatever the size of the input.
 MAX_SLICES = 32_768

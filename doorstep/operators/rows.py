@@ -72,5 +72,7 @@ def expand_copies(counted: DataFrame, count: str) -> DataFrame:
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks the session spreads a shuffle over, before any are merged for being small."""
+    conf = rows.sparkSession.conf
+    adaptive_width = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive_width or conf.get("spark.sql.shuffle.partitions"))
