@@ -8,7 +8,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.metrics import tally_count
@@ -54,18 +54,24 @@ class Encoder:
         """Add the three codes, whether all are of known values, and `features`: the codes and `mean_minutes`."""
         # One indexer per column: given several, Spark 4.1 codes every unseen value like those of the first.
         for feature, code in zip(CATEGORICAL_FEATURES, CODE_COLUMNS):
-            rows = StringIndexerModel.from_labels(self.categories[feature], feature, code, "keep").transform(rows)
+            indexer = StringIndexerModel.from_labels(self.categories[feature], "_category", code, "keep")
+            rows = indexer.transform(rows.withColumn("_category", _as_category(feature))).drop("_category")
         is_known = reduce(and_, (F.col(code) < count - 1 for code, count in zip(CODE_COLUMNS, self.code_counts)))
         assembler = VectorAssembler(inputCols=[*CODE_COLUMNS, "mean_minutes"], outputCol="features")
         return assembler.transform(rows).withColumn(IS_KNOWN, is_known)
 
 
+def _as_category(feature: str) -> Column:
+    """A feature's value as text. An hour of 16.0 is the category 16."""
+    return F.col(feature) if feature == "area" else F.col(feature).try_cast("int").cast("string")
+
+
 def _category_counts(tally: DataFrame) -> DataFrame:
     values = [
         F.struct(
             F.lit(feature).alias("feature"),
             (F.lit(0) if feature == "area" else F.col(feature)).alias("number"),
-            F.col(feature).cast("string").alias("category"),
+            _as_category(feature).alias("category"),
         )
         for feature in CATEGORICAL_FEATURES
     ]

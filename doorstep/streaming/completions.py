@@ -108,7 +108,7 @@ class DriverSessions(LiveTable):
         return completions(items).select("driver_id", "completed_at").dropna()
 
     def entries_for(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        arrived = self.detach(short_spells(batch, "driver_id", self._pause))
+        arrived = materialize(short_spells(batch, "driver_id", self._pause))
         busy_days = as_lookup(arrived.select("driver_id", _days_of_spell(timedelta(0))).distinct())
         stored = self.ledger.entries(before=batch_no).select("*", _days_of_spell(self._pause))
         nearby = materialize(net(stored.join(busy_days, ["driver_id", DAY])).select(*self._SESSION).distinct())

@@ -77,6 +77,12 @@ def test_unseen_and_missing_inputs_get_middling_predictions(spark, fit):
     assert predicted[:3] == pytest.approx([8.9, 8, 7.9], abs=1.5)
 
 
+def test_whole_numbers_stored_as_doubles_are_recognised(spark, fit):
+    as_ints = small_table(spark, [("a", 6, 16)], INPUTS)
+    as_doubles = as_ints.withColumns({name: F.col(name).cast("double") for name in ("weekday", "hour")})
+    assert values(fit.bundle.predict(as_doubles)) == values(fit.bundle.predict(as_ints))
+
+
 def test_every_feature_has_its_own_code_for_unseen_values(spark, fit):
     unseen = small_table(spark, [("new", 9, 9, 1.0)], f"{INPUTS}, mean_minutes double")
     assert list(fit.bundle.encoder.transform(unseen).first().features) == [5, 7, 3, 1]

@@ -111,3 +111,10 @@ def test_a_late_completion_joins_two_sessions_across_midnight(spark, tmp_path):
     late, night = (ASSIGNED_AT.replace(day=2, hour=0, minute=minute) for minute in (10, 30))
     assert feed(spark, live, tmp_path / "inbox", [evening, night]).count() == 2
     assert values(feed(spark, live, tmp_path / "inbox", [late])) == [(1, evening, night, 3, 20.0)]
+
+
+def test_a_table_without_its_checkpoint_refuses_to_go_on(spark, tmp_path):
+    live = CurrentItems(spark, str(tmp_path / "table"))
+    live.ledger.append(0, build(spark, ITEM_CHANGES, []))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        live.start(ITEM_CHANGES.read_stream(spark, str(tmp_path)))
