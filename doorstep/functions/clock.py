@@ -20,6 +20,13 @@ def as_local(moment: datetime) -> datetime:
     return as_utc(moment).replace(tzinfo=timezone.utc).astimezone(LOCAL_ZONE)
 
 
+def days_from(first_day: date, last_day: date) -> list[date]:
+    """Every date from one to another, both included."""
+    if last_day < first_day:
+        raise ValueError(f"The range of days ends before it begins: {first_day} to {last_day}")
+    return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+
+
 def run_start(day: date) -> datetime:
     """When the daily run of a UTC date starts."""
     return datetime.combine(day, RUN_TIME)

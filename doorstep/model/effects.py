@@ -10,6 +10,7 @@ too many to solve directly, the factors are updated in turn by joins until they
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -26,6 +27,7 @@ from doorstep.sources.tables import small_table
 
 FACTORS = (*CATEGORICAL_FEATURES, "driver")
 
+_RESULT_SCHEMA = "factor string, category string, row_count bigint, base_minutes double, effect_minutes double"
 _TOLERANCE_MINUTES = 1e-4
 _MAX_SWEEPS = 1000
 
@@ -39,10 +41,11 @@ def additive_effects(labelled: DataFrame, penalty: float = 10.0, max_direct_leve
         .withColumns({factor: F.col(factor).cast("string") for factor in FACTORS})
     )
     base, level_count = _by_level(cells, ["minutes"]).agg(F.sum("minutes") / F.sum("row_count"), F.count("*")).first()
-    base_minutes = F.lit(base).cast("double")
-    cells = cells.withColumn("excess", F.col("minutes") - base_minutes * F.col("row_count"))
-    solve = _solve_directly if 0 < level_count <= max_direct_levels else _solve_by_sweeps
-    effects = solve(cells, penalty).withColumn("base_minutes", base_minutes)
+    if not level_count:
+        return small_table(cells.sparkSession, [], _RESULT_SCHEMA)
+    cells = cells.withColumn("excess", F.col("minutes") - base * F.col("row_count"))
+    solve = _solve_directly if level_count <= max_direct_levels else _solve_by_sweeps
+    effects = solve(cells, penalty).withColumn("base_minutes", F.lit(base))
     return effects.select("factor", "category", "row_count", "base_minutes", "effect_minutes")
 
 
@@ -106,9 +109,24 @@ def _solve_by_sweeps(cells: DataFrame, penalty: float) -> DataFrame:
             effects[factor] = Measured.store(_best_effects(cells, factor, others, penalty))
         if before and _largest_change(_stacked(before), _stacked(effects)) < _TOLERANCE_MINUTES:
             return _stacked(effects)
+        effects = _rebalanced(effects)
     raise RuntimeError(f"The effects did not settle within {_MAX_SWEEPS} sweeps.")
 
 
+def _rebalanced(effects: dict[str, Measured]) -> dict[str, Measured]:
+    """Move constants between the factors until their effects have equal sums.
+
+    That changes no prediction and minimises the penalty. Sweeps alone would take hundreds of turns for it.
+    """
+    totals = _stacked(effects).groupBy("factor").agg(F.count("*"), F.avg("effect_minutes")).collect()
+    common_sum = sum(mean for _, _, mean in totals) / sum(1 / count for _, count, _ in totals)
+    shifted = {factor: F.col("effect_minutes") + (common_sum / count - mean) for factor, count, mean in totals}
+    return {
+        factor: replace(table, rows=table.rows.withColumn("effect_minutes", shifted[factor]))
+        for factor, table in effects.items()
+    }
+
+
 def _best_effects(cells: DataFrame, factor: str, others: dict[str, DataFrame], penalty: float) -> DataFrame:
     """The effects of one factor that fit best while the others are held fixed."""
     for name, table in others.items():
@@ -127,4 +145,4 @@ def _stacked(effects: dict[str, Measured]) -> DataFrame:
 def _largest_change(before: DataFrame, after: DataFrame) -> float:
     both = before.unionByName(after).groupBy("factor", "category")
     changes = both.agg((F.max("effect_minutes") - F.min("effect_minutes")).alias("change"))
-    return changes.agg(F.max("change")).first()[0] or 0.0
+    return changes.agg(F.max("change")).first()[0]

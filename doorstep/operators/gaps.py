@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import local_hour, local_weekday, whole_minutes, whole_seconds
+from doorstep.functions.clock import instant, interval, local_hour, local_weekday, whole_minutes, whole_seconds
 from doorstep.functions.deliveries import area_of, has_usable_minutes, is_delivered
 from doorstep.operators.ordering import draw_sample, in_order
 from doorstep.settings import DEFAULT_RULES, Rules
@@ -53,6 +54,15 @@ def route_gaps(items: DataFrame) -> DataFrame:
     )
 
 
+def service_gaps(items: DataFrame, start: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `route_gaps` from `start` on that are plausible for one item.
+
+    Their predecessors lie less than a break earlier, so the older history is neither read nor sorted.
+    """
+    recent = items.where(F.col("delivery_completed_at") >= instant(start) - interval(rules.shortest_break))
+    return route_gaps(recent).where((F.col("completed_at") >= instant(start)) & has_usable_minutes(rules))
+
+
 def usable(labelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The labelled completions that have an area and a gap plausible for one item."""
     return labelled.where(F.col("area").isNotNull() & has_usable_minutes(rules))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from doorstep.concurrency import map_concurrently
-from doorstep.functions.clock import run_start, version_of
+from doorstep.functions.clock import days_from, run_start, version_of
 from doorstep.operators.cleaning import clean
 from doorstep.operators.extract import past_extracts
 from doorstep.operators.training_set import TrainingSet
@@ -32,11 +32,9 @@ def backfill(
     Every run is blind to what came after its start. Finished versions are skipped, so a stopped
     backfill can simply be started again. A day with too few rows is reported like any other.
     """
-    if last_day < first_day:
-        raise ValueError(f"The range of days ends before it begins: {first_day} to {last_day}")
     spark = items.sparkSession
     root = Location(spark, output_root)
-    starts = [run_start(first_day + timedelta(days=offset)) for offset in range((last_day - first_day).days + 1)]
+    starts = [run_start(day) for day in days_from(first_day, last_day)]
     pending = [start for start in starts if not (root / version_of(start)).is_finished()]
     for offset in range(0, len(pending), RUNS_PER_PASS):
         batch = pending[offset : offset + RUNS_PER_PASS]

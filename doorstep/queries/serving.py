@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.queries.snapshot import gaps_of
 from doorstep.reports import registry, serving
-from doorstep.sources.tables import ARTIFACT_FILES, SERVED_PREDICTIONS
+from doorstep.sources.tables import ARTIFACT_FILES, DELIVERY_ITEMS, SERVED_PREDICTIONS
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +49,4 @@ def version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.match_outcomes(gaps_of(spark, data_dir), SERVED_PREDICTIONS.load(spark, data_dir))
+    return serving.match_outcomes(DELIVERY_ITEMS.load(spark, data_dir), SERVED_PREDICTIONS.load(spark, data_dir))

@@ -100,4 +100,5 @@ def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-day error of the averages over two weeks of daily runs, with 7, 30 and 90 days of history."""
     first_day, last_day = AS_OF.date() - timedelta(days=14), AS_OF.date() - timedelta(days=1)
-    return baselines.replay_daily_means(gaps_of(spark, data_dir), first_day, last_day, lookbacks=(7, 30, 90))
+    items = DELIVERY_ITEMS.load(spark, data_dir)
+    return baselines.replay_daily_means(items, first_day, last_day, lookbacks=(7, 30, 90))

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import instant, last_run_date, run_start
+from doorstep.functions.clock import days_from, last_run_date, run_start
 from doorstep.functions.deliveries import in_operating_hours
 from doorstep.functions.metrics import (
     absolute_error,
@@ -23,9 +23,9 @@ from doorstep.functions.metrics import (
     tally_count,
     tally_mean,
 )
-from doorstep.operators.gaps import usable
+from doorstep.operators.gaps import service_gaps, usable
 from doorstep.operators.means import MeanTables
-from doorstep.operators.quantiles import quartile_of
+from doorstep.operators.quantiles import Quartiles, quartile_of
 from doorstep.operators.rows import tally
 from doorstep.operators.training_set import TrainingSet
 from doorstep.settings import DEFAULT_RULES, TARGET, Rules
@@ -33,6 +33,7 @@ from doorstep.sources.scratch import Measured, as_lookup, materialize
 from doorstep.sources.tables import small_table
 
 _LABEL_CELL = ("area", "hour", TARGET)
+_RUN = ["run_date", "lookback_days"]
 _BOOTSTRAP_ROWS_PER_GROUP = 1000
 
 
@@ -89,45 +90,46 @@ def transfer_errors(means: MeanTables, labelled: DataFrame) -> DataFrame:
 
 
 def replay_daily_means(
-    gaps: DataFrame, first_day: date, last_day: date, lookbacks: Sequence[int], rules: Rules = DEFAULT_RULES
+    items: DataFrame, first_day: date, last_day: date, lookbacks: Sequence[int], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Learn trimmed averages at each day's run from histories of several lengths, and score the next 24 hours.
 
     The deliveries are read once, into counts per day, area, hour and label. Every run works on those.
     """
-    completed, day, run = F.col("completed_at"), F.col("day"), ["run_date", "lookback_days"]
-    oldest, end = run_start(first_day - timedelta(days=max(lookbacks))), run_start(last_day + timedelta(days=1))
-    in_period = (completed >= instant(oldest)) & (completed < instant(end))
-    rows = usable(gaps, rules).where(in_period & in_operating_hours(rules))
-    counts = materialize(tally(rows, last_run_date(completed).alias("day"), *_LABEL_CELL))
-    counts = counts.withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
-
-    first_run = F.greatest(F.date_add(day, 1), F.lit(first_day))
-    last_run = F.least(F.date_add(day, "lookback_days"), F.lit(last_day))
-    histories = materialize(
-        counts.withColumn("run_date", F.explode(F.when(first_run <= last_run, F.sequence(first_run, last_run))))
-        .groupBy(*run, *_LABEL_CELL)
-        .agg(tally_count().alias("row_count"))
-    )
-    quartiles = F.percentile(TARGET, [0.25, 0.5, 0.75], F.col("row_count"))
-    cuts = as_lookup(histories.groupBy(*run).agg(*(quartiles[index].alias(f"q{index + 1}") for index in range(3))))
-    quartile = quartile_of(F.col(TARGET), F.col("q1"), F.col("q2"), F.col("q3"))
-    means = MeanTables.learn(histories.join(cuts, run).where(quartile.isin(*rules.quartiles_kept)), by=run)
+    gaps = service_gaps(items, run_start(first_day - timedelta(days=max(lookbacks))), rules)
+    dated = usable(gaps, rules).withColumn("day", last_run_date(F.col("completed_at")))
+    daily = materialize(tally(dated.where(in_operating_hours(rules) & (F.col("day") <= last_day)), "day", *_LABEL_CELL))
+    counts = daily.withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
 
+    means = MeanTables.learn(_trimmed_histories(counts, first_day, last_day, rules), by=_RUN)
     errors = (
-        means.attach(counts.where(day >= first_day).withColumnRenamed("day", "run_date"))
-        .groupBy(*run)
+        means.attach(counts.where(F.col("day") >= first_day).withColumnRenamed("day", "run_date"))
+        .groupBy(*_RUN)
         .agg(tally_count().alias("scored_rows"), rmse("mean_minutes"), mae("mean_minutes"))
     )
-    run_dates = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+    runs = list(product(days_from(first_day, last_day), lookbacks))
     return (
-        small_table(gaps.sparkSession, list(product(run_dates, lookbacks)), "run_date date, lookback_days int")
-        .join(means.level("global").select(*run, F.col("row_count").alias("history_rows")), run, "left")
-        .join(errors, run, "left")
+        small_table(items.sparkSession, runs, "run_date date, lookback_days int")
+        .join(means.level("global").select(*_RUN, F.col("row_count").alias("history_rows")), _RUN, "left")
+        .join(errors, _RUN, "left")
         .fillna(0, ["history_rows", "scored_rows"])
     )
 
 
+def _trimmed_histories(counts: DataFrame, first_day: date, last_day: date, rules: Rules) -> DataFrame:
+    """Add each day's counts to every run that looks back on it, and trim each run by its own quartiles."""
+    first_run = F.greatest(F.date_add("day", 1), F.lit(first_day))
+    last_run = F.least(F.date_add("day", "lookback_days"), F.lit(last_day))
+    histories = materialize(
+        counts.withColumn("run_date", F.explode(F.when(first_run <= last_run, F.sequence(first_run, last_run))))
+        .groupBy(*_RUN, *_LABEL_CELL)
+        .agg(tally_count().alias("row_count"))
+    )
+    quartiles, names = F.percentile(TARGET, [0.25, 0.5, 0.75], F.col("row_count")), Quartiles._fields
+    cuts = as_lookup(histories.groupBy(*_RUN).agg(*(quartiles[index].alias(name) for index, name in enumerate(names))))
+    return histories.join(cuts, _RUN).where(quartile_of(F.col(TARGET), *map(F.col, names)).isin(*rules.quartiles_kept))
+
+
 def bootstrap_metrics(
     scored_tally: DataFrame, prediction: str, resamples: int = 2000, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:

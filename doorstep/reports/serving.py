@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import local_date
-from doorstep.functions.deliveries import has_usable_minutes
 from doorstep.functions.metrics import absolute_error, accuracy
 from doorstep.operators.asof import join_latest
+from doorstep.operators.gaps import service_gaps
 from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_RULES, TARGET, Rules
 from doorstep.sources.scratch import as_lookup
 
@@ -20,12 +22,13 @@ QUOTE_COLUMNS = ("deployment", "prediction_id", "model_version", "served_at", QU
 EXPECTED = {feature: f"expected_{feature}" for feature in CATEGORICAL_FEATURES}
 
 
-def match_outcomes(gaps: DataFrame, predictions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def match_outcomes(items: DataFrame, predictions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pair each delivery with every deployment's last finite quote for its item before the completion."""
     has_item = F.col("item_id").isNotNull()
     quotes = predictions.where(has_item & (F.abs(QUOTE) < float("inf"))).withColumnsRenamed(EXPECTED)
     keys = ["item_id", "deployment"]
-    deliveries = gaps.where(has_item & has_usable_minutes(rules)).select(*DELIVERY_COLUMNS)
+    first_served = predictions.agg(F.min("served_at")).first()[0] or datetime.max
+    deliveries = service_gaps(items, first_served, rules).where(has_item).select(*DELIVERY_COLUMNS)
     quoted_deliveries = deliveries.join(as_lookup(quotes.select(*keys).distinct()), "item_id")
     matched = join_latest(quoted_deliveries, quotes, keys, "completed_at", ["served_at", "prediction_id"])
     return matched.select(*DELIVERY_COLUMNS, *QUOTE_COLUMNS, *EXPECTED.values())

@@ -66,6 +66,11 @@ class Rules:
         if not 0 <= self.min_minutes < self.max_minutes:
             raise ValueError("The label bounds must satisfy 0 <= min_minutes < max_minutes.")
 
+    @property
+    def shortest_break(self) -> timedelta:
+        """The shortest gap whose whole minutes are too many for a usable label."""
+        return timedelta(minutes=self.max_minutes + 1)
+
     def cutoff(self, as_of: datetime) -> datetime:
         """The earliest time that a run starting at `as_of` looks at."""
         return as_of - timedelta(days=self.lookback_days)

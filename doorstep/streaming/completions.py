@@ -97,7 +97,7 @@ class DriverSessions(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, path)
-        self._pause = timedelta(minutes=rules.max_minutes + 1)
+        self._pause = rules.shortest_break
 
     @property
     def ledger(self) -> Ledger:
