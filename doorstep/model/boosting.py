@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.metrics import squared_error, tally_count, tally_mean
 from doorstep.model.bundle import PREDICTION, Bundle
 from doorstep.model.categories import IS_KNOWN, Encoder
-from doorstep.model.stopping import judge_curve
+from doorstep.model.stopping import stopping_point
 from doorstep.operators.training_set import TrainingSet, split_metrics
 from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_BOOSTING, FEATURES, HOUR_LABELS, TARGET, Boosting
 from doorstep.sources.tables import small_table
@@ -96,7 +96,7 @@ def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING) -> F
         rounds = min(max(best + best // 2, settings.patience) + settings.patience, settings.max_rounds)
         trees = regressor.setMaxIter(rounds).fit(cells)
         curve = _rmse_by_round(trees, valid)
-        best, stop = judge_curve(curve, settings.patience)
+        best, stop = stopping_point(curve, settings.patience)
         log.info("After %d rounds the best is %d, with a valid RMSE of %.4f", rounds, best, curve[best - 1])
 
     bundle = Bundle(training.means, encoder, _first_trees(cells.sparkSession, trees, best), HOUR_LABELS)

@@ -11,25 +11,25 @@ from pyspark.sql import functions as F
 from doorstep.settings import DEFAULT_BOOSTING
 
 
-class Verdict(NamedTuple):
+class StoppingPoint(NamedTuple):
     """The round to keep, from 1, and the round at which patience ran out, if it did."""
 
     best_round: int
     stop_round: int | None
 
 
-def judge_curve(losses: Sequence[float], patience: int) -> Verdict:
+def stopping_point(losses: Sequence[float], patience: int) -> StoppingPoint:
     """Apply the rule to the validation losses of the fit in progress."""
     best = 1
     for round_no, loss in enumerate(losses, start=1):
         if loss < losses[best - 1]:
             best = round_no
         elif round_no - best >= patience:
-            return Verdict(best, round_no)
-    return Verdict(best, None)
+            return StoppingPoint(best, round_no)
+    return StoppingPoint(best, None)
 
 
-def judge_logged_curves(rounds: DataFrame, patience: int = DEFAULT_BOOSTING.patience) -> DataFrame:
+def stopping_points(rounds: DataFrame, patience: int = DEFAULT_BOOSTING.patience) -> DataFrame:
     """Apply the rule to a log of many fits, which may skip or repeat rounds and lack losses.
 
     A fit without any finite validation loss keeps all its rounds. Repeats are merged first, so no

@@ -79,7 +79,7 @@ class MergedItems:
         return self._read_part("unapplied")
 
     def _read_part(self, name: str) -> DataFrame:
-        numbers = self._snapshots.numbers()
-        if not numbers:
+        last = self._snapshots.last()
+        if last is None:
             raise FileNotFoundError(f"No item table is stored under {self._snapshots.root.path}")
-        return self._spark.read.schema(ITEM_CHANGES.schema).parquet((self._snapshots.folder(numbers[-1]) / name).path)
+        return self._spark.read.schema(ITEM_CHANGES.schema).parquet((self._snapshots.folder(last) / name).path)

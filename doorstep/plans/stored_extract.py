@@ -39,7 +39,7 @@ class StoredExtract:
     def create(self, items: DataFrame, as_of: datetime) -> None:
         """Store the extract of the run that starts at `as_of`."""
         commit = _commit_number(as_of)
-        if set(self._volumes.commits.numbers()) - {commit}:
+        if self._volumes.commits.numbers() not in ([], [commit]):
             raise FileExistsError(f"{self._rows.root.path} already holds the extract of another run.")
         with scratch_scope():
             self._volumes.append(commit, self._volume_of(items, as_of))
@@ -52,15 +52,15 @@ class StoredExtract:
         `items` is the table that the stored extract reflects, and `changes` its log since then.
         Changes after `as_of` are left for later. Repeating an update changes nothing.
         """
-        commit, done = _commit_number(as_of), self._rows.commits.numbers()
-        if commit not in done:
-            if not done or commit < done[-1]:
+        commit, last = _commit_number(as_of), self._rows.commits.last()
+        if not self._rows.commits.folder(commit).is_finished():
+            if last is None or commit < last:
                 raise ValueError(f"{self._rows.root.path} holds no extract that {as_of} could follow.")
-            if self._volumes.commits.numbers()[-1] not in (done[-1], commit):
+            if self._volumes.commits.last() not in (last, commit):
                 raise ValueError("An update to another time stopped halfway. Repeat that one first.")
             with scratch_scope():
                 decided = deciding_changes(changes.where(F.col("changed_at") <= instant(as_of)))
-                before = datetime.strptime(str(done[-1]), _COMMIT_FORMAT)
+                before = datetime.strptime(str(last), _COMMIT_FORMAT)
                 self._update(DELIVERY_ITEMS.conform(items), materialize(decided), before, as_of)
         return self._rows.entries_of(commit)
 

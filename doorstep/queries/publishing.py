@@ -9,7 +9,7 @@ from doorstep.functions.clock import version_of
 from doorstep.functions.deliveries import time_block
 from doorstep.functions.metrics import ERROR_METRICS, TOLERANCES
 from doorstep.model.bundle import PREDICTION
-from doorstep.model.stopping import judge_logged_curves
+from doorstep.model.stopping import stopping_points
 from doorstep.operators.eta import route_arrivals
 from doorstep.plans.daily_run import rehearse_restart, run_training, stage_bundle
 from doorstep.plans.model_store import ModelStore
@@ -103,7 +103,7 @@ def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round that each logged experimental fit should keep, and where it could have stopped."""
-    return judge_logged_curves(BOOSTING_ROUNDS.load(spark, data_dir))
+    return stopping_points(BOOSTING_ROUNDS.load(spark, data_dir))
 
 
 def _stored_baseline_record(spark: SparkSession, data_dir: str) -> DataFrame:

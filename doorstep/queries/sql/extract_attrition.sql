@@ -10,18 +10,18 @@ WITH screened AS (
                 WHEN coalesce(daily_volume, 0) < 5 THEN 'low_volume'
                 WHEN daily_volume > 70 THEN 'high_volume' END AS removed_by
     FROM item_rows LEFT JOIN daily_driver_volume USING (driver_id, assign_date)
-), judged AS (
+), classified AS (
     SELECT CASE WHEN removed_by IS NOT NULL THEN removed_by
                 WHEN row_number() OVER (PARTITION BY removed_by, route_id ORDER BY completed_at) = 1
                     THEN 'first_on_route'
                 WHEN hour BETWEEN 4 AND 15 THEN 'outside_hours'
-                ELSE 'extracted' END AS verdict
+                ELSE 'extracted' END AS fate
     FROM screened
 )
-SELECT outcome, count(verdict) AS row_count
+SELECT outcome, count(fate) AS row_count
 FROM unnest([
     'not_complete', 'no_completion_time', 'failed', 'route_type', 'too_old', 'no_driver_day',
     'low_volume', 'high_volume', 'first_on_route', 'outside_hours', 'extracted'
 ]) AS outcomes (outcome)
-LEFT JOIN judged ON verdict = outcome
+LEFT JOIN classified ON fate = outcome
 GROUP BY outcome

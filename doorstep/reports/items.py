@@ -76,14 +76,14 @@ def attrition(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -
     }
     day_rules = {"low_volume": volume >= rules.min_daily_volume, "high_volume": in_volume_band(volume, rules)}
     days = Measured.store(driver_days(items, as_of, rules).drop("in_band"))
-    judged = (
+    classified = (
         items.withColumns({"outcome": first_failed(row_rules), "assign_date": assign_date()})
         .join(days.lookup, DRIVER_DAY, "left")
         .withColumn("outcome", F.coalesce("outcome", first_failed(day_rules)))
     )
 
     remains, in_hours = F.col("outcome").isNull(), local_hour(completed).isin(*rules.operating_hours)
-    groups = judged.groupBy("outcome", F.when(remains, F.col("route_id"))).agg(
+    groups = classified.groupBy("outcome", F.when(remains, F.col("route_id"))).agg(
         F.count("*").alias("row_count"),
         (F.count_if(in_hours) - F.min_by(in_hours, completed).cast("int")).alias("extracted"),
     )

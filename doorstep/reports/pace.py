@@ -84,7 +84,7 @@ def drift(extract: DataFrame, recent_from: datetime, rules: Rules = DEFAULT_RULE
 
 
 def pace_by_volume(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Minutes per item by the driver's load that day, with the volume band lifted so that it can be judged."""
+    """Minutes per item by the driver's load that day, with the volume band lifted so that it can be checked."""
     any_load = replace(rules, min_daily_volume=1, max_daily_volume=None)
     days = Measured.store(normal_days(items, as_of, any_load))
     tie_breaks = (*TIE_BREAKS, "driver_id", "box_assigned_at")

@@ -56,7 +56,7 @@ def version_freshness(predictions: DataFrame, files: DataFrame) -> DataFrame:
     """Per deployment and local day, the requests served by the newest, an outdated or an unknown version.
 
     A version is current from its publication until a higher one is published. With that span
-    worked out per run, judging a request takes one lookup by its version.
+    worked out per run, classifying a request takes one lookup by its version.
     """
     newer = Window.partitionBy("deployment").orderBy(F.desc("model_version")).rowsBetween(Window.unboundedPreceding, -1)
     spans = as_lookup(

@@ -6,6 +6,7 @@ leaves the table as it was, and writing the same number again does nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,14 +27,29 @@ class CommitLog:
         """One commit's folder."""
         return self.root / f"{self.kind}={number}"
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished commits, oldest first; with `before`, only those with a lower number."""
-        found = (int(name.partition("=")[2]) for name in self.root.finished_children(f"{self.kind}="))
-        return sorted(number for number in found if before is None or number < before)
+    def numbers(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The finished commits, oldest first, or only those strictly between two numbers."""
+        return [number for number in self._begun(after, before) if self.folder(number).is_finished()]
+
+    def last(self, before: int | None = None) -> int | None:
+        """The newest finished commit, or the newest below a number; None without one."""
+        newest_first = reversed(self._begun(None, before))
+        return next((number for number in newest_first if self.folder(number).is_finished()), None)
+
+    def next_number(self) -> int:
+        """The number that follows the newest finished commit."""
+        last = self.last()
+        return 0 if last is None else last + 1
 
     def append(self, write: Callable[[Location], None]) -> None:
         """Write the next commit."""
-        self.folder(max(self.numbers(), default=-1) + 1).write_once(write)
+        self.folder(self.next_number()).write_once(write)
+
+    def _begun(self, after: int | None, before: int | None) -> list[int]:
+        prefix = f"{self.kind}="
+        found = (int(name.removeprefix(prefix)) for name in self.root.names() if name.startswith(prefix))
+        low, high = -math.inf if after is None else after, math.inf if before is None else before
+        return sorted(number for number in found if low < number < high)
 
 
 @dataclass(frozen=True)
@@ -79,19 +95,20 @@ class Ledger:
 
     def superseded(self) -> list[Location]:
         """The folders that neither a read nor a retry of the last commit needs, for a retention job."""
-        numbers = self.commits.numbers()
-        folds = self._folds.numbers(before=max(numbers, default=0))
-        old_commits = [self.commits.folder(number) for number in numbers if folds and number <= folds[-1]]
-        return old_commits + [self._folds.folder(number) for number in folds[:-1]]
+        needed_fold = self._folds.last(before=self.commits.last())
+        if needed_fold is None:
+            return []
+        old_commits, old_folds = self.commits.numbers(before=needed_fold + 1), self._folds.numbers(before=needed_fold)
+        return [*map(self.commits.folder, old_commits), *map(self._folds.folder, old_folds)]
 
     @property
     def _folds(self) -> CommitLog:
         return CommitLog(self.root, "fold")
 
     def _live_folders(self, before: int | None = None) -> list[Location]:
-        last_fold = self._folds.numbers(before)[-1:]
-        since = [number for number in self.commits.numbers(before) if number > max(last_fold, default=-1)]
-        return [*map(self._folds.folder, last_fold), *map(self.commits.folder, since)]
+        fold = self._folds.last(before)
+        since = [self.commits.folder(number) for number in self.commits.numbers(after=fold, before=before)]
+        return since if fold is None else [self._folds.folder(fold), *since]
 
     def _load(self, folders: list[Location]) -> DataFrame:
         if not folders:

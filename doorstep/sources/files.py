@@ -47,7 +47,11 @@ class Location:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        # Joined in the JVM, a long listing crosses over in one call instead of several per entry.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is not yet taken."""
@@ -77,11 +81,6 @@ class Location:
         """Whether `write_once` has completed this folder."""
         return (self / FINISHED).exists()
 
-    def finished_children(self, prefix: str = "") -> list[str]:
-        """The sorted names of the completed folders inside this one that begin with `prefix`."""
-        marks = self.file_system.globStatus((self / f"{prefix}*" / FINISHED).hadoop_path) or []
-        return sorted(mark.getPath().getParent().getName() for mark in marks)
-
     def write_once(self, write: Callable[[Location], None]) -> bool:
         """Fill this folder with `write` and mark it finished. Return False if it already was.
 

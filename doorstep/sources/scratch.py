@@ -25,6 +25,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.doorstep.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a row takes in a join's hash table, apart from its text.
+_BYTES_PER_ROW = 40
+_BYTES_PER_FIELD = 8
+
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -110,5 +114,5 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 def _measures(rows: DataFrame) -> list[Column]:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+    row_bytes = sum(texts, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)))
     return [F.count("*").alias("row_count"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("size_bytes")]

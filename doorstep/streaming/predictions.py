@@ -83,7 +83,7 @@ class PredictionMatches(LiveTable):
         return candidates.where(completed.between(served, served + horizon)).select("prediction_id", "completed_at")
 
     def read(self) -> DataFrame:
-        next_batch = max(self.ledger.commits.numbers(), default=-1) + 1
+        next_batch = self.ledger.commits.next_number()
         matched = self._requests.ledger.read(next_batch).join(self.ledger.read(next_batch), "prediction_id", "left")
         lead_seconds = whole_seconds(F.col("served_at"), F.col("completed_at")).alias("lead_seconds")
         return matched.select("prediction_id", "completed_at", "item_id", "served_at", lead_seconds)

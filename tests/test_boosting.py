@@ -14,7 +14,7 @@ from doorstep.model.boosting import fit_model
 from doorstep.model.bundle import Bundle
 from doorstep.model.categories import Encoder, category_codes
 from doorstep.model.importance import permutation_importance
-from doorstep.model.stopping import judge_curve, judge_logged_curves
+from doorstep.model.stopping import stopping_point, stopping_points
 from doorstep.operators.training_set import TrainingSet
 from doorstep.settings import Boosting, Rules
 from doorstep.sources.files import Location
@@ -102,7 +102,7 @@ def test_too_many_categories_cost_only_areas_their_codes(training):
 def test_a_fit_that_grows_in_steps_stops_where_one_long_fit_would(spark, training, tmp_path):
     settings = replace(QUICK, max_rounds=24, learning_rate=1.0, max_depth=2)
     whole_curve = fit_model(training, settings).valid_rmse
-    best, stop = judge_curve(whole_curve, patience=2)
+    best, stop = stopping_point(whole_curve, patience=2)
     stopped = fit_model(training, replace(settings, patience=2))
     assert 4 < stop < 24
     assert stopped.valid_rmse == pytest.approx(whole_curve[:stop])
@@ -138,10 +138,10 @@ def test_importance_is_the_mean_over_every_exchange_of_values(spark, fit, traini
     ]
 
 
-@pytest.mark.parametrize(("patience", "verdict"), [(2, (2, 4)), (3, (5, None))])
-def test_an_equal_loss_is_no_improvement(spark, patience, verdict):
+@pytest.mark.parametrize(("patience", "expected"), [(2, (2, 4)), (3, (5, None))])
+def test_an_equal_loss_is_no_improvement(spark, patience, expected):
     losses = [5, 4, 4, 4.5, 3]
     log = [(1, round_no, loss) for round_no, loss in enumerate(losses, start=1)]
-    logged = judge_logged_curves(small_table(spark, log, "fit_id int, round_no int, valid_loss double"), patience)
-    assert judge_curve(losses, patience) == verdict
-    assert values(logged, "best_round", "stop_round") == [verdict]
+    logged = stopping_points(small_table(spark, log, "fit_id int, round_no int, valid_loss double"), patience)
+    assert stopping_point(losses, patience) == expected
+    assert values(logged, "best_round", "stop_round") == [expected]

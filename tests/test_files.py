@@ -4,6 +4,7 @@ from uuid import uuid4
 
 import pytest
 
+from doorstep.sources.commits import CommitLog
 from doorstep.sources.files import Location
 
 
@@ -31,9 +32,11 @@ def test_a_folder_counts_only_once_it_is_finished_and_is_then_left_alone(root):
         write(folder)
         raise RuntimeError("stopped")
 
+    log = CommitLog(root)
+    assert root.names() == []
     with pytest.raises(RuntimeError):
-        (root / "commit=0").write_once(write_and_fail)
-    assert root.finished_children() == []
-    assert (root / "commit=0").write_once(write)
-    assert not (root / "commit=0").write_once(write_and_fail)
-    assert root.finished_children() == ["commit=0"]
+        log.append(write_and_fail)
+    assert (log.numbers(), log.last()) == ([], None)
+    log.append(write)
+    assert not log.folder(0).write_once(write_and_fail)
+    assert (log.numbers(), log.last()) == ([0], 0)
