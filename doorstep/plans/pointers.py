@@ -13,7 +13,10 @@ from doorstep.sources.scratch import materialize
 
 
 def rebuild_pointers(files: DataFrame, output_root: str) -> DataFrame:
-    """Point `<deployment>/latest.json` at each deployment's newest complete run, and return those runs."""
+    """Point `<deployment>/latest.json` at each deployment's newest complete run, and return those runs.
+
+    The runs are chosen on the cluster. What comes back is one row per deployment, each for one small file.
+    """
     latest = materialize(latest_runs(files))
     root = Location(files.sparkSession, output_root)
     for run in latest.toLocalIterator():

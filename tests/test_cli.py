@@ -1,4 +1,4 @@
-"""The commands that load, check and follow tables. Training and scoring are tested with publishing."""
+"""The command line. What a run publishes, and scoring with it, are tested with publishing."""
 
 import json
 import shutil
@@ -6,9 +6,13 @@ import shutil
 import pytest
 
 from doorstep.cli import main
-from doorstep.plans.item_tables import ItemsByDate, MergedItems
+from doorstep.concurrency import map_concurrently
+from doorstep.plans.item_tables import MergedItems
+from doorstep.plans.model_store import ModelStore
 from doorstep.queries import plain_sql
 from doorstep.queries.catalog import all_queries
+from doorstep.sources.database import stand_in_database
+from doorstep.sources.tables import DELIVERY_ITEMS
 from doorstep.streaming.items import DriverVolume
 from tests.comparing import assert_same_rows, run_sql
 
@@ -30,12 +34,40 @@ def test_a_query_result_can_be_stored(spark, small_dir, stated, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")).toArrow(), stated("daily_driver_volume"))
 
 
-def test_items_are_ingested_and_merged(spark, small_dir, stated, tmp_path):
+def test_training_reads_the_same_items_from_every_source(spark, small_dir, stated, tmp_path):
     items, by_date, merged = f"{small_dir}/delivery_items.parquet", str(tmp_path / "by_date"), str(tmp_path / "merged")
+    rows, settings = DELIVERY_ITEMS.read(spark, items), tmp_path / "jdbc.json"
     main(["ingest", items, by_date])
-    main(["merge", f"{small_dir}/delivery_item_changes.parquet", merged, "--start-from", items])
-    assert_same_rows(ItemsByDate(spark, by_date).read().drop("assign_date").toArrow(), stated("scan_delivery_items"))
-    assert_same_rows(MergedItems(spark, merged).read().toArrow(), stated("merge_item_changes"))
+    MergedItems(spark, merged).load(rows)
+    rows.createOrReplaceTempView("listed_items")
+    sources = {
+        "ingested": [by_date, "--source=ingested"],
+        "merged": [merged, "--source=merged"],
+        "catalog": ["listed_items", "--source=catalog"],
+        "database": ["items", f"--database={settings}"],
+    }
+
+    def train_from(source):
+        place, option = sources[source]
+        store = ModelStore.at(spark, str(tmp_path / "models" / source))
+        main(["train", place, store.root.path, option, "--as-of=2024-04-10T03:00", "--max-rounds=1"])
+        return store.read_metadata(store.latest_version()).select("dataset.*").toArrow()
+
+    with stand_in_database(rows, "items") as database:
+        settings.write_text(json.dumps(database.settings))
+        for counts in map_concurrently(spark, train_from, sources):
+            assert_same_rows(counts, stated("dataset_summary"))
+
+
+def test_changes_are_merged(spark, small_dir, stated, tmp_path):
+    items, changes = f"{small_dir}/delivery_items.parquet", f"{small_dir}/delivery_item_changes.parquet"
+    main(["merge", changes, str(tmp_path), "--start-from", items])
+    assert_same_rows(MergedItems(spark, str(tmp_path)).read().toArrow(), stated("merge_item_changes"))
+
+
+def test_a_day_backfilled_alone_equals_that_day_of_a_week(spark, small_dir, stated, tmp_path, capsys):
+    main(["backfill", f"{small_dir}/delivery_items.parquet", str(tmp_path), "2024-04-06", "2024-04-06"])
+    assert json.loads(capsys.readouterr().out) in stated("backfill_daily_runs").to_pylist()
 
 
 def test_screening_counts_the_reasons(spark, small_dir, stated, tmp_path, capsys):
