@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 def first_met(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first condition that is true."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()), F.lit(otherwise))
+    (first_name, first_condition), *others = conditions.items()
+    choice = F.when(first_condition, first_name)
+    for name, condition in others:
+        choice = choice.when(condition, name)
+    return choice.otherwise(otherwise)
 
 
 def first_failed(requirements: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -44,20 +44,21 @@ def quality_checks(items: DataFrame, as_of: datetime) -> DataFrame:
         "completed_before_assigned": completed < F.col("box_assigned_at"),
         "completed_in_future": completed > instant(as_of),
     }
-    variants = F.count("*")
-    failing = {
-        **{name: tally_count(defect) for name, defect in row_checks.items()},
-        "repeated_row": tally_count() - variants,
-        "conflicting_item": F.when(F.col("item_id").isNotNull() & (variants > 1), tally_count()),
-    }
-    per_item = (
+    defects = items.agg(
+        F.count("*").alias("total_rows"), *(F.count_if(defect).alias(name) for name, defect in row_checks.items())
+    )
+    repeats = (
         tally(items, *DELIVERY_ITEMS.columns)
         .groupBy("item_id")
-        .agg(tally_count().alias("total_rows"), *(count.alias(name) for name, count in failing.items()))
+        .agg(tally_count().alias("row_count"), F.count("*").alias("variants"))
+        .agg(
+            tally_count().alias("total_rows"),
+            (tally_count() - F.coalesce(F.sum("variants"), F.lit(0))).alias("repeated_row"),
+            tally_count(F.col("item_id").isNotNull() & (F.col("variants") > 1)).alias("conflicting_item"),
+        )
     )
-    totals = per_item.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("total_rows", *failing)))
-    checks = totals.unpivot("total_rows", list(failing), "check_name", "failing_rows")
-    return checks.select("check_name", "failing_rows", "total_rows")
+    by_row, by_item = (part.unpivot("total_rows", None, "check_name", "failing_rows") for part in (defects, repeats))
+    return by_row.union(by_item).select("check_name", "failing_rows", "total_rows")
 
 
 def attrition(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
