@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import bpe
 from doorstep.llm.columns import or_empty, word_count
+from doorstep.llm.credentials import exposed_values, find_secrets
+from doorstep.llm.jaccard import JaccardIndex
 from doorstep.llm.language import fit_languages, identify_languages
+from doorstep.llm.likelihood import fit_recurrent_model, score_texts
 from doorstep.llm.mixing import Source, mix_sources
+from doorstep.llm.mtree import MTreeIndex
+from doorstep.llm.pii import find_pii, fit_pii_model
+from doorstep.llm.pii_examples import synthetic_examples
+from doorstep.llm.semantic import embedding_duplicates
 from doorstep.llm.sharding import assign_shards
+from doorstep.llm.spans import listed, sorted_by
+from doorstep.llm.vectors import quantize
 from doorstep.operators.rows import join_null_safe
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import Table
@@ -20,10 +29,15 @@ from doorstep.sources.tables import Table
 DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 )
+EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 16
 
+# The kinds of span that the reports count, in the order in which they list them.
+SECRET_KINDS = ["assign", "access", "hex"]
+PII_KINDS = ["email", "ip", "card", "phone"]
+
 
 def rotating_weights(sources: Sequence[Source]) -> dict[Source, float]:
     """The mixing recipe: the sources weigh 3, 1 and 2 in turn."""
@@ -61,6 +75,56 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's matches of the three basic secret patterns, and the values that ownership shows to be exposed.
+
+    A document stands for a repository, and its source for the owner.
+    """
+
+    def in_order(spans: Column) -> Column:
+        kinds = F.lit([*SECRET_KINDS, "secret"])
+        return listed(sorted_by(spans, lambda span: [span.start, F.array_position(kinds, span.kind)]))
+
+    secrets = F.col("secrets")
+    basic = F.transform(
+        F.filter(secrets, lambda found: found.kind.isin(SECRET_KINDS)),
+        lambda found: F.struct(*(found[name].alias(name) for name in ("kind", "start", "end"))),
+    )
+    return find_secrets(DOCUMENTS.load(spark, data_dir)).select(
+        "doc_id",
+        *_counts(basic, "kind", SECRET_KINDS),
+        F.sha2(in_order(basic), 256).alias("base_sha256"),
+        in_order(F.concat(basic, exposed_values(secrets))).alias("spans"),
+        *_counts(secrets, "verdict", ["live", "shared", "example", "placeholder"]),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a recurrent model. A tenth are held out of training."""
+    docs = DOCUMENTS.load(spark, data_dir).select("doc_id", (_fold(10) == 0).alias("held_out"), "text")
+    model = fit_recurrent_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.lexicon.tokens).cast("bigint").alias("train_tokens")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what its format proves, and all selected spans."""
+    docs = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
+    certain = F.filter("pii", lambda span: span.certain)
+    return find_pii(docs, fit_pii_model(synthetic_examples(docs))).select(
+        "doc_id",
+        *_counts(certain, "kind", PII_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its group, and whether it is the one that is kept."""
+    return embedding_duplicates(EMBEDDINGS.load(spark, data_dir))
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards that have equal row counts and the same mixture of sources."""
     content = or_empty("text").cast("binary")
@@ -82,5 +146,22 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by sharing three quarters of their five-word shingles."""
+    return JaccardIndex.build(DOCUMENTS.load(spark, data_dir)).groups()
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    vectors = EMBEDDINGS.load(spark, data_dir).withColumn("embedding", quantize(F.col("embedding"), 256))
+    return MTreeIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def _counts(spans: Column, field: str, values: Sequence[str]) -> list[Column]:
+    """For each value, the number of spans that have it in `field`, as `n_<value>`."""
+    held = spans[field]
+    return [(F.size(held) - F.size(F.array_remove(held, name))).cast("bigint").alias(f"n_{name}") for name in values]
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
