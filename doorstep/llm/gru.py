@@ -104,7 +104,7 @@ class Network:
         updates = symbols_seen = 0
         for symbols in streams:
             symbols_seen += len(symbols)
-            for gradient in self._window_gradients(weights, symbols):
+            for gradient in self.window_gradients(weights, symbols):
                 updates += 1
                 gradient /= max(1.0, np.linalg.norm(gradient) / _MAX_GRADIENT_NORM)
                 mean += (1 - _MOMENTUM) * (gradient - mean)
@@ -132,7 +132,7 @@ class Network:
                 state = steps[-1].state[:, : len(lanes)]
         return totals
 
-    def _window_gradients(self, weights: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
+    def window_gradients(self, weights: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
         """Cut a stream into lanes and yield the gradient of each window's mean loss, at the weights of that moment."""
         window = self.settings.window
         length = window * -(-len(symbols) // (window * self.settings.lanes))

@@ -133,7 +133,7 @@ def identify_languages(
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
         chances = np.pad(model.decode(model.bit_odds(texts)), ((0, 0), (0, 1)))
-        is_blank = texts.is_null().to_numpy(zero_copy_only=False)
+        is_blank = texts.is_null().to_numpy(zero_copy_only=False) | (model.languages == [UNDETERMINED])
         chances[is_blank] = 0
         second, first = np.sort(chances, axis=1)[:, -2:].T
         best = np.where(is_blank, len(model.languages), chances.argmax(axis=1))

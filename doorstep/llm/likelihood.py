@@ -100,7 +100,8 @@ def fit_recurrent_model(
 
     The weights are averaged after each share of the documents in `average_after`, and at the end.
     The `listed_words` most frequent words are sent to every task; the counts of the others stay in
-    a table, so that number changes the cost and not the scores. Without documents, all counts are 0.
+    a table, so that number changes the cost and not the scores. Without documents, nothing
+    is known, and both scores of every text are 0.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(text_column).alias("text"))
