@@ -13,7 +13,7 @@ from doorstep.llm import bpe
 from doorstep.llm.columns import word_count
 from doorstep.llm.credentials import redact_secrets
 from doorstep.llm.jaccard import drop_near_duplicates
-from doorstep.llm.language import UNDETERMINED, fit_languages, identify_languages
+from doorstep.llm.language import fit_languages, identify_languages
 from doorstep.llm.mixing import mix_sources
 from doorstep.llm.queries import DOCUMENTS, VOCABULARY_FILE, rotating_weights
 from doorstep.sources.scratch import new_folder, scratch_scope
@@ -26,7 +26,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     The languages are learned from the documents' own labels, so nothing is left if none has one.
     """
     identified = identify_languages(docs.select(*DOCUMENTS.columns), fit_languages(docs))
-    kept = identified.where(~F.col("ambiguous") & (F.col("lang_pred") != UNDETERMINED))
+    kept = identified.where(~F.col("ambiguous"))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENTS.columns)
 
 
