@@ -83,7 +83,8 @@ def synthetic_examples(
     text = F.col(text_column)
     lot = seeded_fraction(seed, text)
     passage = F.substring(text, F.floor(seeded_fraction(seed + 1, text) * F.length(text)), _PASSAGE_CHARACTERS)
-    sample = docs.select(lot.alias("lot"), passage.alias("passage")).orderBy("lot").limit(passages)
+    drawn_early = docs.where(lot * docs.count() < 2 * passages)
+    sample = drawn_early.select(lot.alias("lot"), passage.alias("passage")).distinct().orderBy("lot").limit(passages)
     numbered = sample.agg(F.sort_array(F.collect_list("passage")).alias("passages")).withColumn(
         "number", F.explode(F.sequence(F.lit(1), F.lit(examples)))
     )
