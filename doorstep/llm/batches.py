@@ -29,9 +29,12 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts in order, with A-Z lower-cased, and how many each text has. Null has none."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    return words.flatten().dictionary_encode(), words.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+    words, lengths = words.flatten().dictionary_encode(), words.value_lengths().fill_null(0)
+    # Splitting takes many times the batch's size, which an idle worker would otherwise hold on to.
+    pa.default_memory_pool().release_unused()
+    return words, lengths.to_numpy().astype(np.int64)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
