@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doorstep.llm.skew import salted_join
 from doorstep.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids: each `node` that reaches a smaller one, with the smallest as its `component`.
 
-    Each step re-hangs links onto the smallest neighbour of one of their ends, until every component
-    is a star around its smallest node. The links never grow in number, the steps grow with the
-    logarithm of the longest chain, and each is stored, so a lost executor costs one step at most.
+    Each task first joins up the links that it holds. Each step then re-hangs links onto the smallest
+    neighbour of one of their ends, until every component is a star around its smallest node. The
+    links never grow in number, the steps grow with the logarithm of the longest chain, and each is
+    stored, so a lost executor costs one step at most.
     """
-    edges = _stored_edges(links, *links.columns)
+    joined_up = links.hint("rebalance").mapInArrow(_join_up, "node bigint, root bigint")
+    edges = _stored_edges(joined_up, "node", "root")
     move_high_ends = True
     while True:
         smallest, is_settled = _smallest_neighbours(edges)
@@ -31,6 +40,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         move_high_ends = not move_high_ends
 
 
+def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each of `count` numbered nodes, the smallest that the links lead to."""
+    ends, partners, roots = np.concatenate([left, right]), np.concatenate([right, left]), np.arange(count)
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, roots[ends], roots[partners])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        nodes, ends = np.unique(np.concatenate(pa.Table.from_batches(held).columns), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "root": nodes[smallest_reachable(len(nodes), *np.split(ends, 2))]})
+
+
 def _stored_edges(rows: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     edges = rows.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     return materialize(edges.where(F.col("high") != F.col("low")).distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.batches import as_matrix, bound_batches, list_array
 from doorstep.llm.columns import seeded_fraction
-from doorstep.llm.components import connected_components
+from doorstep.llm.components import connected_components, smallest_reachable
 from doorstep.llm.skew import salted_join
 from doorstep.llm.vectors import count_and_width, is_finite, one_per_id
 from doorstep.sources.scratch import materialize, scratch_scope
@@ -118,9 +118,9 @@ def _compare_within_cells(distinct: DataFrame, threshold: float, cells: Cells) -
 def _fit_centroids(distinct: DataFrame, count: int, width: int, cells: Cells) -> np.ndarray:
     wanted = max(1, min(math.ceil(count * cells.probes / cells.size), MAX_CENTROID_VALUES // width))
     lot = seeded_fraction(cells.seed, "node")
-    centroids = _unit_rows(distinct.orderBy(lot).limit(wanted).toArrow()["vector"], width).astype(np.float32)
     with scratch_scope():
-        sample = materialize(distinct.where(lot * count < wanted * cells.sample_per_cell).select("vector"))
+        sample = materialize(distinct.where(lot * count < wanted * cells.sample_per_cell).select("node", "vector"))
+        centroids = _unit_rows(sample.orderBy(lot).limit(wanted).toArrow()["vector"], width).astype(np.float32)
         for _ in range(cells.iterations):
             centroids = _moved_centroids(sample, centroids)
     return centroids
@@ -182,8 +182,5 @@ def _compare_blocks(
 
     ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
     links = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
-    roots = np.arange(len(nodes))
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, roots[ends], roots[partners])
-        roots = roots[roots]
+    roots = smallest_reachable(len(nodes), left, right)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
