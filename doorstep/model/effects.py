@@ -4,23 +4,20 @@
 
 The effects minimise the squared residuals plus a ridge penalty. Drivers grow with the data and stay
 in a distributed table. Each row has one driver, so their effects can be eliminated from the normal
-equations (a Schur complement), leaving one equation per area, weekday and hour. If even those are
-too many to solve directly, the factors are updated in turn by joins until they settle.
+equations (a Schur complement), leaving one equation per area, weekday and hour. Its matrix is never
+formed: each pass over the data multiplies it with a block of search directions, and takes the best
+step that they allow, as conjugate gradients do with one.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import reduce
-
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.metrics import tally_count
+from doorstep.model.matrices import sum_over_batches
 from doorstep.settings import CATEGORICAL_FEATURES, TARGET
 from doorstep.sources.scratch import Measured, materialize
 from doorstep.sources.tables import small_table
@@ -28,25 +25,40 @@ from doorstep.sources.tables import small_table
 FACTORS = (*CATEGORICAL_FEATURES, "driver")
 
 _RESULT_SCHEMA = "factor string, category string, row_count bigint, base_minutes double, effect_minutes double"
-_TOLERANCE_MINUTES = 1e-4
-_MAX_SWEEPS = 1000
+_TOLERANCE_MINUTES = 1e-8
+
 
+def additive_effects(labelled: DataFrame, penalty: float = 10.0, block_values: int = 2**17) -> DataFrame:
+    """One row per factor and value, with its rows, the overall mean and its effect, in minutes.
 
-def additive_effects(labelled: DataFrame, penalty: float = 10.0, max_direct_levels: int = 1024) -> DataFrame:
-    """One row per factor and value, with its rows, the overall mean and its effect, in minutes."""
+    `block_values` bounds the numbers in a block of directions. Smaller blocks take more passes to the same effects.
+    """
+    if penalty <= 0:
+        raise ValueError("Without a positive penalty the effects are not determined.")
+    spark = labelled.sparkSession
     cells = materialize(
         labelled.dropna(subset=["driver_id", *CATEGORICAL_FEATURES, TARGET])
         .groupBy(*CATEGORICAL_FEATURES, F.col("driver_id").alias("driver"))
         .agg(F.count("*").alias("row_count"), F.sum(TARGET).alias("minutes"))
         .withColumns({factor: F.col(factor).cast("string") for factor in FACTORS})
     )
-    base, level_count = _by_level(cells, ["minutes"]).agg(F.sum("minutes") / F.sum("row_count"), F.count("*")).first()
-    if not level_count:
-        return small_table(cells.sparkSession, [], _RESULT_SCHEMA)
+    levels = sorted(_by_level(cells, ["minutes"]).collect())
+    if not levels:
+        return small_table(spark, [], _RESULT_SCHEMA)
+    counts = np.array([level.row_count for level in levels])
+    base = sum(level.minutes for level in levels) / int(counts.sum())
     cells = cells.withColumn("excess", F.col("minutes") - base * F.col("row_count"))
-    solve = _solve_directly if level_count <= max_direct_levels else _solve_by_sweeps
-    effects = solve(cells, penalty).withColumn("base_minutes", F.lit(base))
-    return effects.select("factor", "category", "row_count", "base_minutes", "effect_minutes")
+
+    numbered = [(level.factor, level.category, number) for number, level in enumerate(levels)]
+    numbers = Measured.of(small_table(spark, numbered, "factor string, category string, number bigint")).lookup
+    shared, absorbed = _terms(cells, CATEGORICAL_FEATURES, numbers, 0.0), _terms(cells, ("driver",), numbers, penalty)
+    terms = materialize(shared.unionByName(absorbed.withColumn("weight", -F.col("weight"))))
+    effects = _solve(terms, counts + penalty, penalty, block_values).tolist()
+
+    solved = [(*level[:3], base, effect) for level, effect in zip(levels, effects)]
+    solved = Measured.of(small_table(spark, solved, _RESULT_SCHEMA))
+    drivers = _driver_effects(cells, solved.lookup, penalty)
+    return solved.rows.unionByName(drivers.withColumn("base_minutes", F.lit(base)))
 
 
 def _by_level(cells: DataFrame, sums: list[str], *keys: str) -> DataFrame:
@@ -59,90 +71,54 @@ def _by_level(cells: DataFrame, sums: list[str], *keys: str) -> DataFrame:
     )
 
 
-def _solve_directly(cells: DataFrame, penalty: float) -> DataFrame:
-    """Solve for the levels of place and time, which the caller has counted, and then for each driver."""
-    spark = cells.sparkSession
-    levels = sorted(_by_level(cells, ["excess"]).collect())
-    numbered = [(level.factor, level.category, number) for number, level in enumerate(levels)]
-    numbers = small_table(spark, numbered, "factor string, category string, number int")
-    shared = _gramian(cells, CATEGORICAL_FEATURES, numbers, len(levels), 0.0)
-    absorbed = _gramian(cells, ("driver",), numbers, len(levels), penalty)
-    system = (shared - absorbed)[:-1]
-    solution = np.linalg.solve(system[:, :-1] + penalty * np.eye(len(levels)), system[:, -1])
-
-    solved = small_table(
-        spark,
-        [(level.factor, level.category, level.row_count, effect) for level, effect in zip(levels, solution.tolist())],
-        "factor string, category string, row_count bigint, effect_minutes double",
-    )
-    others = {factor: F.broadcast(solved.where(F.col("factor") == factor)) for factor in CATEGORICAL_FEATURES}
-    return solved.unionByName(_best_effects(cells, "driver", others, penalty))
-
-
-def _gramian(cells: DataFrame, keys: tuple[str, ...], numbers: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """The sum over groups of v v' / (rows + penalty), where v lists a group's rows per level and then its excess."""
+def _terms(cells: DataFrame, keys: tuple[str, ...], numbers: DataFrame, penalty: float) -> DataFrame:
+    """Per group, v: its rows at each level. It adds weight * v v' to the matrix, and weight * excess * v to its right."""
     once = F.col("factor") == CATEGORICAL_FEATURES[0]
-    groups = (
-        _by_level(cells, ["excess"], *keys)
-        .join(F.broadcast(numbers), ["factor", "category"])
-        .groupBy(*keys)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("number", "row_count"))).alias("rows_by_level"),
-            F.sqrt(tally_count(once) + penalty).alias("scale"),
-            F.sum(F.when(once, F.col("excess"))).alias("excess"),
-        )
-    )
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda number: F.coalesce(F.try_element_at("rows_by_level", number) / F.col("scale"), F.lit(0.0)),
-    )
-    vectors = groups.select(array_to_vector(F.array_append(counts, F.col("excess") / F.col("scale"))).alias("v"))
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=size + 1).computeGramianMatrix().toArray()
-
-
-def _solve_by_sweeps(cells: DataFrame, penalty: float) -> DataFrame:
-    effects: dict[str, Measured] = {}
-    for _ in range(_MAX_SWEEPS):
-        before = dict(effects)
-        for factor in FACTORS:
-            others = {name: table.lookup for name, table in effects.items() if name != factor}
-            effects[factor] = Measured.store(_best_effects(cells, factor, others, penalty))
-        if before and _largest_change(_stacked(before), _stacked(effects)) < _TOLERANCE_MINUTES:
-            return _stacked(effects)
-        effects = _rebalanced(effects)
-    raise RuntimeError(f"The effects did not settle within {_MAX_SWEEPS} sweeps.")
-
-
-def _rebalanced(effects: dict[str, Measured]) -> dict[str, Measured]:
-    """Move constants between the factors until their effects have equal sums.
-
-    That changes no prediction and minimises the penalty. Sweeps alone would take hundreds of turns for it.
-    """
-    totals = _stacked(effects).groupBy("factor").agg(F.count("*"), F.avg("effect_minutes")).collect()
-    common_sum = sum(mean for _, _, mean in totals) / sum(1 / count for _, count, _ in totals)
-    shifted = {factor: F.col("effect_minutes") + (common_sum / count - mean) for factor, count, mean in totals}
-    return {
-        factor: replace(table, rows=table.rows.withColumn("effect_minutes", shifted[factor]))
-        for factor, table in effects.items()
-    }
-
-
-def _best_effects(cells: DataFrame, factor: str, others: dict[str, DataFrame], penalty: float) -> DataFrame:
-    """The effects of one factor that fit best while the others are held fixed."""
-    for name, table in others.items():
-        cells = cells.join(table.select(F.col("category").alias(name), F.col("effect_minutes").alias(f"_{name}")), name)
-    explained = sum((F.col(f"_{name}") for name in others), F.lit(0.0)) * F.col("row_count")
-    return cells.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("category")).agg(
+    groups = _by_level(cells, ["excess"], *keys).join(numbers, ["factor", "category"]).groupBy(*keys)
+    return groups.agg(
+        F.collect_list(F.struct("number", "row_count")).alias("levels"),
+        (1 / (tally_count(once) + penalty)).alias("weight"),
+        F.sum(F.when(once, F.col("excess"))).alias("excess"),
+    ).drop(*keys)
+
+
+def _solve(terms: DataFrame, scales: np.ndarray, penalty: float, block_values: int) -> np.ndarray:
+    """The directions of a pass are the last step, and the wanted corrections dealt out over the rest of the block."""
+    size = len(scales)
+    spread = terms.select("weight", "excess", F.inline("levels")).groupBy("number")
+    sums = spread.agg(F.sum(F.col("weight") * F.col("excess") * F.col("row_count")).alias("sum")).toArrow()
+    residual = sums.sort_by("number")["sum"].to_numpy()
+    width = min(size, max(1, block_values // size))
+    effects, step = np.zeros(size), np.zeros(size)
+    while np.abs(residual / scales).max() > _TOLERANCE_MINUTES:
+        directions = np.zeros((size, width + 1))
+        directions[np.arange(size), np.arange(size) % width] = residual / scales
+        directions[:, width] = step
+        directions /= np.maximum(np.sqrt(scales @ directions**2), np.finfo(float).tiny)
+        products = _multiply(terms, directions) + penalty * directions
+        amounts, *_ = np.linalg.lstsq(directions.T @ products, directions.T @ residual, rcond=None)
+        step, residual = directions @ amounts, residual - products @ amounts
+        effects += step
+    return effects
+
+
+def _multiply(terms: DataFrame, directions: np.ndarray) -> np.ndarray:
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        numbers, counts = (field.to_numpy() for field in batch["levels"].flatten().flatten())
+        groups = np.repeat(np.arange(len(batch)), batch["levels"].value_lengths())
+        along = (np.bincount(groups, counts * direction[numbers]) * batch["weight"] for direction in directions.T)
+        return np.column_stack([np.bincount(numbers, counts * own[groups], len(directions)) for own in along])
+
+    return sum_over_batches(terms, product)
+
+
+def _driver_effects(cells: DataFrame, solved: DataFrame, penalty: float) -> DataFrame:
+    """The drivers' effects that fit best beside those of place and time."""
+    for name in CATEGORICAL_FEATURES:
+        own = solved.where(F.col("factor") == name).select("category", "effect_minutes")
+        cells = cells.join(own.toDF(name, f"_{name}"), name)
+    explained = sum(F.col(f"_{name}") for name in CATEGORICAL_FEATURES) * F.col("row_count")
+    return cells.groupBy(F.lit("driver").alias("factor"), F.col("driver").alias("category")).agg(
         tally_count().alias("row_count"),
         (F.sum(F.col("excess") - explained) / (tally_count() + penalty)).alias("effect_minutes"),
     )
-
-
-def _stacked(effects: dict[str, Measured]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (table.rows for table in effects.values()))
-
-
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    both = before.unionByName(after).groupBy("factor", "category")
-    changes = both.agg((F.max("effect_minutes") - F.min("effect_minutes")).alias("change"))
-    return changes.agg(F.max("change")).first()[0]

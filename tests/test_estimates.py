@@ -108,12 +108,13 @@ def test_additive_effects_solve_the_ridge_regression(spark, data_dir):
     assert found[0].base_minutes == pytest.approx(rows.service_minutes.mean())
 
 
-def test_with_too_many_areas_sweeps_reach_the_same_effects(spark):
+@pytest.mark.parametrize(("areas", "block_values"), [(6, 2**17), (6, 100), (1100, 2**17)])
+def test_any_number_of_areas_and_any_block_reach_the_same_effects(spark, areas, block_values):
     random = Random(0)
-    rows = [(random.choice("abcdef"), *random.choices(range(7), k=3), random.randrange(1, 21)) for _ in range(20)]
+    rows = [(str(n % areas), *random.choices(range(7), k=3), random.randrange(1, 21)) for n in range(3 * areas)]
     labelled = small_table(spark, rows, LABELLED)
-    found = additive_effects(labelled, max_direct_levels=3).collect()
-    assert by_level(found, "effect_minutes") == pytest.approx(ridge_effects(labelled.toPandas())[0], abs=1e-3)
+    found = additive_effects(labelled, block_values=block_values).collect()
+    assert by_level(found, "effect_minutes") == pytest.approx(ridge_effects(labelled.toPandas())[0], abs=1e-6)
 
 
 def test_no_rows_have_no_effects(spark):
