@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import instant, local_hour, local_weekday, whole_minutes
@@ -42,18 +42,15 @@ EXTRACT = Table(
 
 def training_extract(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Label the completions that a run starting at `as_of` learns from."""
-    days = Measured.store(normal_days(items, as_of, rules).select(*DRIVER_DAY))
-    return label_completions(items, days, as_of, rules).select(*EXTRACT.columns)
+    loads = _loads(items.where(F.col("driver_id").isNotNull()), as_of, rules).where("in_band")
+    seen = Observation()
+    days = Measured.store(loads.observe(seen, F.sum("row_count").alias("rows")).select(*DRIVER_DAY))
+    return label_completions(items, days, as_of, rules, at_most=seen.get["rows"] or 0).select(*EXTRACT.columns)
 
 
 def driver_days(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each driver's load per local day in the lookback: its items with an id, of any status."""
-    return (
-        items.where(in_lookback("box_assigned_at", as_of, rules))
-        .groupBy("driver_id", assign_date().alias("assign_date"))
-        .agg(F.count("item_id").alias("daily_volume"))
-        .withColumn("in_band", in_volume_band(F.col("daily_volume"), rules))
-    )
+    return _loads(items, as_of, rules).drop("row_count")
 
 
 def normal_days(items: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -81,14 +78,18 @@ def gaps_on_days(
     as_of: datetime,
     rules: Rules = DEFAULT_RULES,
     tie_breaks: Sequence[str] = TIE_BREAKS,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """The `candidates` of the given driver-days with their gaps, which reach across all other items."""
+    """The `candidates` of the given driver-days with their gaps, which reach across all other items.
+
+    `at_most`, a near upper bound on their number, saves counting the items.
+    """
 
     def kept(rows: DataFrame) -> DataFrame:
         return on_days(candidates(rows, as_of, rules), days)
 
     recent = items.where(in_lookback("delivery_completed_at", as_of, rules))
-    return with_gaps(kept(items), tie_breaks, sample=kept(draw_sample(recent)))
+    return with_gaps(kept(items), tie_breaks, sample=kept(draw_sample(recent, at_most)))
 
 
 def label_completions(
@@ -97,12 +98,13 @@ def label_completions(
     as_of: datetime,
     rules: Rules = DEFAULT_RULES,
     tie_breaks: Sequence[str] = TIE_BREAKS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """The `gaps_on_days` that have a predecessor and end within the operating hours.
 
     The hours are tested last: a completion at 15:55 is not kept, yet starts the gap of one at 16:02.
     """
-    gaps = gaps_on_days(items, days, as_of, rules, tie_breaks)
+    gaps = gaps_on_days(items, days, as_of, rules, tie_breaks, at_most)
     return gaps.where(F.col("previous_at").isNotNull() & in_operating_hours(rules))
 
 
@@ -110,7 +112,6 @@ def past_extracts(items: DataFrame, starts: Sequence[datetime], rules: Rules = D
     """The extracts of several past runs, each blind to what was assigned or completed after its start.
 
     Neighbouring runs share nearly all their rows, so the routes are sorted once for all of them.
-    For each run, a row's predecessor is then the last earlier row that this run keeps.
     """
 
     def seen(time: str, start: datetime) -> Column:
@@ -126,15 +127,22 @@ def past_extracts(items: DataFrame, starts: Sequence[datetime], rules: Rules = D
         .where(F.array_contains(F.array(*runs), True))
     )
 
-    completed = F.col("completed_at")
     keeps = {
         run: F.col(run) & seen("completed_at", start) & (F.col("box_assigned_at") <= instant(start))
         for run, start in runs.items()
     }
-    identity = ["route_id", "completed_at", *TIE_BREAKS]
-    rows = materialize(on_days(candidates(known, min(starts), rules), days).withColumns(keeps).select(*identity, *runs))
-    previous = {f"before_{run}": F.when(F.col(run), completed) for run in runs}
-    minutes = {run: F.when(F.col(run), whole_minutes(F.col(f"before_{run}"), completed)) for run in runs}
+    return label_subsets(on_days(candidates(known, min(starts), rules), days), keeps, rules)
+
+
+def label_subsets(delivered: DataFrame, keeps: Mapping[str, Column], rules: Rules = DEFAULT_RULES) -> list[DataFrame]:
+    """An extract for each named subset of some `candidates`, for the price of sorting them once.
+
+    Within a subset, a row's predecessor is the last earlier row of its route that the subset keeps.
+    """
+    completed, identity = F.col("completed_at"), ["route_id", "completed_at", *TIE_BREAKS]
+    rows = materialize(delivered.withColumns(keeps).select(*identity, *keeps))
+    previous = {f"before_{name}": F.when(F.col(name), completed) for name in keeps}
+    minutes = {name: F.when(F.col(name), whole_minutes(F.col(f"before_{name}"), completed)) for name in keeps}
     labelled = materialize(
         in_order(rows, identity[:1], identity[1:])
         .with_earlier_maxima(**previous)
@@ -142,4 +150,13 @@ def past_extracts(items: DataFrame, starts: Sequence[datetime], rules: Rules = D
         .where(in_operating_hours(rules))
         .drop(*previous)
     )
-    return [labelled.dropna(subset=run).withColumnRenamed(run, TARGET).select(*EXTRACT.columns) for run in runs]
+    return [labelled.dropna(subset=name).withColumnRenamed(name, TARGET).select(*EXTRACT.columns) for name in keeps]
+
+
+def _loads(items: DataFrame, as_of: datetime, rules: Rules) -> DataFrame:
+    return (
+        items.where(in_lookback("box_assigned_at", as_of, rules))
+        .groupBy("driver_id", assign_date().alias("assign_date"))
+        .agg(F.count("item_id").alias("daily_volume"), F.count("*").alias("row_count"))
+        .withColumn("in_band", in_volume_band(F.col("daily_volume"), rules))
+    )

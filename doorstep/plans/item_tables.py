@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.clock import as_local
 from doorstep.functions.deliveries import assign_date
 from doorstep.operators.changes import deciding_changes, is_deletion
+from doorstep.settings import DEFAULT_RULES, Rules
 from doorstep.sources.commits import CommitLog
 from doorstep.sources.files import Location
-from doorstep.sources.scratch import as_lookup, scratch_scope
+from doorstep.sources.ranges import near_keys, write_sorted
+from doorstep.sources.scratch import Measured, scratch_scope
 from doorstep.sources.tables import DELIVERY_ITEMS, ITEM_CHANGES, small_table
 
+_FILE_LIST = "files.json"
+
 
 class ItemsByDate:
     """Item rows in one folder per local assignment date. A date is read from the last load that held it."""
@@ -39,32 +46,39 @@ class ItemsByDate:
         reader = self._spark.read.schema(self.SCHEMA).option("basePath", self._loads.root.path)
         return reader.parquet(*current.values()).drop(self._loads.kind)
 
+    def read_for_run(self, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The dates that a run needs. An item assigned earlier, or never, belongs to none of its driver-days."""
+        return self.read().where(F.col("assign_date") >= as_local(rules.cutoff(as_of)).date())
+
 
 class MergedItems:
-    """The item table as a series of whole snapshots, of which readers see the last finished one.
+    """The item table in files that each hold a range of item ids. A merge rewrites only those that it touches.
 
-    A snapshot has the columns of the change log. It keeps each changed item's deciding change,
-    deletions included, so an old part of the log that is applied again cannot undo a newer one.
+    Every snapshot lists its files, most of which lie with earlier snapshots, and readers see the
+    last finished one. The rows have the columns of the change log. Each changed item keeps its
+    deciding change, deletions included, so an old part of the log that is applied again cannot undo a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 2_000_000) -> None:
         self._spark = spark
         self._snapshots = CommitLog(Location(spark, path), "snapshot")
+        self._rows_per_file = rows_per_file
 
     def load(self, items: DataFrame) -> None:
         """Start over from a copy of the item table."""
-        rows = DELIVERY_ITEMS.conform(items)
-        self._snapshots.append(lambda folder: rows.write.parquet((folder / "rows").path))
+        self._snapshots.append(lambda folder: self._write(folder, DELIVERY_ITEMS.conform(items), kept_files=[]))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes: an item's deciding one replaces all its rows. Those without an item are set aside."""
-        stored, was_changed = self._read_part("rows"), F.col("change_id").isNotNull()
-        decided = deciding_changes(stored.where(was_changed).unionByName(ITEM_CHANGES.conform(changes)))
+        files, was_changed = self.files(), F.col("change_id").isNotNull()
 
         def write(folder: Location) -> None:
-            changed_ids = as_lookup(changes.select("item_id").distinct())
-            untouched = stored.where(~was_changed).join(changed_ids, "item_id", "left_anti")
-            decided.unionByName(untouched).write.parquet((folder / "rows").path)
+            changed_ids = Measured.store(changes.select("item_id").dropna().distinct())
+            touched = self._holding(changed_ids, files)
+            stored = self._read_files(touched)
+            decided = deciding_changes(stored.where(was_changed).unionByName(ITEM_CHANGES.conform(changes)))
+            unchanged = stored.where(~was_changed).join(changed_ids.lookup, "item_id", "left_anti")
+            self._write(folder, decided.unionByName(unchanged), kept_files=sorted(set(files) - set(touched)))
             changes.where(F.col("item_id").isNull()).write.parquet((folder / "unapplied").path)
 
         with scratch_scope():
@@ -72,14 +86,38 @@ class MergedItems:
 
     def read(self) -> DataFrame:
         """The current rows, each with the `change_id` that wrote it, or null if it was copied."""
-        return self._read_part("rows").where(~is_deletion()).select(*DELIVERY_ITEMS.columns, "change_id")
+        return self._read_files(self.files()).where(~is_deletion()).select(*DELIVERY_ITEMS.columns, "change_id")
 
     def unapplied(self) -> DataFrame:
         """The changes that the last merge set aside."""
-        return self._read_part("unapplied")
+        return self._spark.read.schema(ITEM_CHANGES.schema).parquet((self._last_snapshot() / "unapplied").path)
+
+    def files(self) -> list[str]:
+        """The files of the current rows, relative to the table's folder. A retention job must keep these."""
+        return (self._last_snapshot() / _FILE_LIST).read_json()
 
-    def _read_part(self, name: str) -> DataFrame:
+    def _last_snapshot(self) -> Location:
         last = self._snapshots.last()
         if last is None:
             raise FileNotFoundError(f"No item table is stored under {self._snapshots.root.path}")
-        return self._spark.read.schema(ITEM_CHANGES.schema).parquet((self._snapshots.folder(last) / name).path)
+        return self._snapshots.folder(last)
+
+    def _holding(self, ids: Measured, files: list[str]) -> list[str]:
+        nearby = self._read_files(files).where(near_keys(ids.rows, "item_id")).select("item_id", "_metadata.file_name")
+        found = nearby.join(ids.lookup, "item_id", "left_semi").select("file_name").distinct()
+        names = {name for (name,) in found.collect()}
+        return [file for file in files if file.rpartition("/")[2] in names]
+
+    def _read_files(self, files: list[str]) -> DataFrame:
+        if not files:
+            return small_table(self._spark, [], ITEM_CHANGES.schema)
+        paths = ((self._snapshots.root / file).path for file in files)
+        return self._spark.read.schema(ITEM_CHANGES.schema).parquet(*paths)
+
+    def _write(self, folder: Location, rows: DataFrame, kept_files: list[str]) -> None:
+        # The task that a row comes from breaks ties, so that the rows of one id, or of none, can be divided.
+        ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange("item_id", "_task").drop("_task")
+        write_sorted(ranged, "item_id", (folder / "rows").path, self._rows_per_file)
+        own = f"{folder.path.rpartition('/')[2]}/rows"
+        written = [f"{own}/{name}" for name in (folder / "rows").names() if name.endswith(".parquet")]
+        (folder / _FILE_LIST).write_json(kept_files + written)

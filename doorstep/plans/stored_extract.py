@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import as_utc, instant
+from doorstep.functions.clock import as_utc, day_number, instant
 from doorstep.functions.deliveries import in_lookback, in_volume_band
 from doorstep.operators.changes import deciding_changes, written_rows
-from doorstep.operators.extract import DRIVER_DAY, EXTRACT, candidates, driver_days, label_completions, on_days
+from doorstep.operators.extract import (
+    DRIVER_DAY,
+    EXTRACT,
+    candidates,
+    driver_days,
+    label_completions,
+    label_subsets,
+    on_days,
+)
 from doorstep.operators.rows import expand_copies, join_null_safe, net, signed
 from doorstep.settings import DEFAULT_RULES, Rules
 from doorstep.sources.commits import Ledger
@@ -22,19 +29,25 @@ from doorstep.sources.tables import DELIVERY_ITEMS
 # A commit is numbered by the UTC start of its run.
 _COMMIT_FORMAT = "%Y%m%d%H%M%S"
 
+_ROUTE_DAY = ["route_id", "day"]
+
 
 class StoredExtract:
-    """The extract's rows and the driver-day volumes behind them, both as ledgers of signed counts.
+    """The extract's rows, the driver-day volumes and the completions per route-day, as ledgers of signed counts.
 
-    An update adjusts the volumes by what came and went, and labels again only the routes on which
-    something can differ. The other routes are neither shuffled nor rewritten.
+    An update scans the items twice: for what changed or expired, and for the route-days on which
+    something differs, with the day before and after. Those are labelled as they were and as they are.
+    Where a predecessor lies outside them, both labels are equally wrong and cancel out. So no other
+    day is shuffled or rewritten, not even of a route that is driven every day.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         root = Location(spark, path)
         self._rules = rules
         self._rows = Ledger(root / "rows", f"{EXTRACT.schema}, delta bigint", net)
-        self._volumes = Ledger(root / "volumes", "driver_id bigint, assign_date date, delta bigint", net)
+        counted = "driver_id bigint, assign_date date, delta bigint"
+        self._volumes = Ledger(root / "volumes", counted, net)
+        self._route_days = Ledger(root / "route_days", f"route_id bigint, day int, {counted}", net)
 
     def create(self, items: DataFrame, as_of: datetime) -> None:
         """Store the extract of the run that starts at `as_of`."""
@@ -42,8 +55,11 @@ class StoredExtract:
         if self._volumes.commits.numbers() not in ([], [commit]):
             raise FileExistsError(f"{self._rows.root.path} already holds the extract of another run.")
         with scratch_scope():
-            self._volumes.append(commit, self._volume_of(items, as_of))
-            labelled = self._label(items, as_of)
+            volumes = self._volumes.append(commit, self._volume_of(items, as_of))
+            route_days = self._route_days.append(commit, self._route_days_of(items, as_of))
+            days = Measured.of(volumes.where(in_volume_band(F.col("delta"), self._rules)).select(*DRIVER_DAY))
+            (at_most,) = route_days.agg(F.sum("delta")).first()
+            labelled = label_completions(items, days, as_of, self._rules, at_most=at_most).select(*EXTRACT.columns)
             self._rows.append(commit, labelled.withColumn("delta", F.lit(1).cast("bigint")))
 
     def advance(self, items: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:
@@ -69,41 +85,64 @@ class StoredExtract:
         return expand_copies(self._rows.read(), "delta").drop("copy_no")
 
     def _update(self, items: DataFrame, decided: DataFrame, before: datetime, as_of: datetime) -> None:
-        commit = _commit_number(as_of)
-        changed_ids = Measured.of(decided.select("item_id")).lookup
-        removed, added = materialize(items.join(changed_ids, "item_id", "left_semi")), written_rows(decided)
-
-        expired = items.where(~in_lookback("box_assigned_at", as_of, self._rules))
-        lost_volume = self._volume_of(removed, as_of).unionByName(self._volume_of(expired, before))
-        self._volumes.append(commit, net(self._volume_of(added, as_of).unionByName(_negated(lost_volume))))
-
-        routes = as_lookup(self._affected_routes(items, removed.unionByName(added), before, as_of))
-        merged = items.join(changed_ids, "item_id", "left_anti").unionByName(added)
-        fresh = self._label(materialize(join_null_safe(merged, routes, ["route_id"], "left_semi")), as_of)
-        stale = join_null_safe(self._rows.entries(), routes, ["route_id"], "left_semi")
-        self._rows.append(commit, net(fresh.withColumn("delta", F.lit(1)).unionByName(_negated(stale))))
-
-    def _affected_routes(self, items: DataFrame, changed: DataFrame, before: datetime, as_of: datetime) -> DataFrame:
-        """The routes with a completion that changed, expired, or whose driver-day entered or left the band."""
-        band_changes = net(signed(self._normal_days(), self._normal_days(before=_commit_number(as_of))))
-        old_candidates = candidates(items, before, self._rules)
-        causes = [
-            candidates(changed, before, self._rules),
-            old_candidates.where(~in_lookback("completed_at", as_of, self._rules)),
-            on_days(old_candidates, Measured.store(band_changes.drop("delta"))),
-        ]
-        return reduce(DataFrame.union, (rows.select("route_id") for rows in causes)).distinct()
+        commit, rules = _commit_number(as_of), self._rules
+        changed_ids = Measured.of(decided.select("item_id", F.lit(True).alias("is_changed"))).lookup
+        known = items.join(changed_ids, "item_id", "left").select(
+            *items.columns, F.lit(True).alias("was_there"), F.col("is_changed").isNull().alias("is_there")
+        )
+        added = written_rows(decided).withColumns({"was_there": F.lit(False), "is_there": F.lit(True)})
+        both = known.unionByName(added)
+
+        def expires(time: str) -> Column:
+            return in_lookback(time, before, rules) & ~in_lookback(time, as_of, rules)
+
+        differs = F.col("was_there") != F.col("is_there")
+        moving = materialize(both.where(differs | expires("box_assigned_at") | expires("delivery_completed_at")))
+        for ledger, count in ((self._volumes, self._volume_of), (self._route_days, self._route_days_of)):
+            lost = _negated(count(moving.where("was_there"), before))
+            ledger.append(commit, net(count(moving.where("is_there"), as_of).unionByName(lost)))
+
+        days = self._ever_normal_days(commit)
+        moved = self._route_days_of(moving.where(differs | expires("delivery_completed_at")), before)
+        dated = on_days(candidates(both, before, rules), days).withColumn("day", day_number(F.col("completed_at")))
+        concerned = join_null_safe(dated, as_lookup(self._days_to_label(moved, days)), _ROUTE_DAY, "left_semi")
+        keeps = {
+            "old": F.col("was_there") & F.col("was_normal"),
+            "new": F.col("is_there") & F.col("is_normal") & in_lookback("completed_at", as_of, rules),
+        }
+        old, new = label_subsets(concerned, keeps, rules)
+        self._rows.append(commit, net(signed(added=new, removed=old)))
+
+    def _ever_normal_days(self, commit: int) -> Measured:
+        """The driver-days that were in the volume band before a commit, or are in it now."""
+        earlier = self._volumes.entries(before=commit).withColumn("old", F.col("delta"))
+        entries = earlier.unionByName(self._volumes.entries_of(commit).withColumn("old", F.lit(0)))
+        was_normal, is_normal = (in_volume_band(F.sum(name), self._rules) for name in ("old", "delta"))
+        days = entries.groupBy(*DRIVER_DAY).agg(was_normal.alias("was_normal"), is_normal.alias("is_normal"))
+        return Measured.store(days.where(F.col("was_normal") | F.col("is_normal")))
+
+    def _days_to_label(self, moved: DataFrame, days: Measured) -> DataFrame:
+        """The route-days whose completions differ, and the route's day with completions on either side of them."""
+        entries = self._route_days.entries().withColumn("moved", F.lit(False))
+        touches = F.col("moved") | (F.col("was_normal") != F.col("is_normal"))
+        around = Window.partitionBy("route_id").orderBy("day").rowsBetween(-1, 1)
+        return (
+            on_days(entries.unionByName(moved.withColumn("moved", F.lit(True))), days)
+            .groupBy(*_ROUTE_DAY)
+            .agg(F.bool_or(touches).alias("is_touched"), F.sum("delta").alias("completions"))
+            .where(F.col("is_touched") | (F.col("completions") > 0))
+            .withColumn("is_near", F.bool_or("is_touched").over(around))
+            .where("is_near")
+            .select(*_ROUTE_DAY)
+        )
 
     def _volume_of(self, items: DataFrame, as_of: datetime) -> DataFrame:
         days = driver_days(items.where(F.col("driver_id").isNotNull()), as_of, self._rules)
         return days.select(*DRIVER_DAY, F.col("daily_volume").alias("delta"))
 
-    def _normal_days(self, before: int | None = None) -> DataFrame:
-        return self._volumes.read(before).where(in_volume_band(F.col("delta"), self._rules)).select(*DRIVER_DAY)
-
-    def _label(self, items: DataFrame, as_of: datetime) -> DataFrame:
-        days = Measured.store(self._normal_days())
-        return label_completions(items, days, as_of, self._rules).select(*EXTRACT.columns)
+    def _route_days_of(self, items: DataFrame, as_of: datetime) -> DataFrame:
+        dated = candidates(items, as_of, self._rules).withColumn("day", day_number(F.col("completed_at")))
+        return dated.groupBy(*_ROUTE_DAY, *DRIVER_DAY).agg(F.count("*").alias("delta"))
 
 
 def _commit_number(as_of: datetime) -> int:

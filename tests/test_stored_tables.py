@@ -1,5 +1,6 @@
 """Stored tables can be loaded and updated twice, in parts, and after a stop."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -16,6 +17,7 @@ from doorstep.sources.commits import Ledger
 from doorstep.sources.files import Location
 from doorstep.sources.tables import DELIVERY_ITEMS, ITEM_CHANGES, small_table
 from tests.building import ASSIGNED_AT, build, item, values
+from tests.measuring import work_of
 from tests.messy_tables import AS_OF
 
 
@@ -58,6 +60,34 @@ def test_the_log_gives_one_table_whole_in_slices_or_repeated(spark, items, chang
     assert values(sliced.read()) == values(whole.read())
 
 
+def test_one_change_rewrites_only_the_file_that_holds_its_item(spark, tmp_path):
+    table = MergedItems(spark, str(tmp_path), rows_per_file=100)
+    table.load(build(spark, DELIVERY_ITEMS, [item(number * 7 % 1000, None) for number in range(1000)]))
+    loaded = set(table.files())
+    table.merge(build(spark, ITEM_CHANGES, [item(250, None, change_id=1, change_type="UPDATE", status="RETURNED")]))
+    assert (len(loaded), len(loaded - set(table.files())), len(set(table.files()) - loaded)) == (10, 1, 1)
+    assert values(table.read().groupBy("status").count()) == [("DELIVERY_COMPLETE", 999), ("RETURNED", 1)]
+
+
+def test_a_run_skips_the_dates_before_its_lookback(spark, items, tmp_path, capsys):
+    table = ItemsByDate(spark, str(tmp_path))
+    table.load(items)
+    extract = training_extract(DELIVERY_ITEMS.conform(table.read_for_run(AS_OF)), AS_OF)
+    extract.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*assign_date#\d+ >= 2024-01-11", capsys.readouterr().out)
+    assert values(extract) == values(training_extract(items, AS_OF))
+
+
+def test_a_days_update_costs_less_than_a_new_extract(spark, medium_dir, tmp_path):
+    items, changes = (table.load(spark, medium_dir) for table in (DELIVERY_ITEMS, ITEM_CHANGES))
+    stored = StoredExtract(spark, str(tmp_path / "extract"))
+    stored.create(items, AS_OF)
+    update = work_of(spark, tmp_path, lambda: stored.advance(items, changes, AS_OF + timedelta(days=1)))
+    rebuild = work_of(spark, tmp_path, lambda: training_extract(items, AS_OF).write.parquet(str(tmp_path / "new")))
+    assert update.read < rebuild.read < 3.5 * items.count()
+    assert update.shuffled < rebuild.shuffled
+
+
 def test_a_stop_while_merging_leaves_the_earlier_table(spark, items, changes, tmp_path):
     table = MergedItems(spark, str(tmp_path))
     table.load(items)
