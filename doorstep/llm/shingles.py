@@ -19,13 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.batches import bound_batches, list_array, offsets_of, split_words
-from doorstep.llm.skew import salted_join
+from doorstep.llm.batches import bound_batches, offsets_of, split_words
+from doorstep.llm.skew import most_frequent, salted_join
 from doorstep.operators.rows import shuffle_width
 from doorstep.sources.scratch import as_lookup, materialize
 
 # A shingle is known by a hash of this width. Two sets of 10,000 share one by chance once in 700 million pairs.
-_HASH_BYTES = 7
+_HASH_BYTES, _TOKEN_BYTES = 7, 8
 _HASH_BITS = 8 * _HASH_BYTES
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,6 +36,9 @@ MAX_COMMON_SHINGLES = 2**18
 
 _SHINGLES_PER_TASK = 2_000_000
 
+# All that one batch sends to one task: runs of packed values, each of which belongs to a document.
+_PARCEL = "task int, docs array<bigint>, runs array<int>, packed binary"
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -67,14 +70,11 @@ def shingle_sets(rows: DataFrame, words: int) -> ShingleSets:
     copies = versions.select("id", "version").join(representatives, ["id", "version"], "left_anti")
     shared = (
         rows.join(as_lookup(copies), ["id", "version"], "left_anti")
-        .mapInArrow(
-            partial(_pack, words=words, tasks=tasks, common=common),
-            "task int, docs array<bigint>, runs array<int>, hashes binary",
-        )
+        .mapInArrow(partial(_send_by_shingle, words=words, tasks=tasks, common=common), _PARCEL)
+        .repartitionById(tasks, "task")
+        .mapInArrow(partial(_return_shared, tasks=tasks, common=common), _PARCEL)
         .repartitionById(tasks, "task")
-        .mapInArrow(partial(_keep_shared, common=common), "doc bigint, tokens array<bigint>")
-        .groupBy("doc")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("tokens"))
+        .mapInArrow(_gather_sets, "doc bigint, tokens array<bigint>")
     )
     return ShingleSets(documents.drop("version"), shared)
 
@@ -93,8 +93,8 @@ def _with_representatives(versions: DataFrame) -> DataFrame:
 
 
 def _common_shingles(batch_counts: DataFrame) -> pa.Table:
-    counts = batch_counts.groupBy("shingle").agg(F.sum("size").alias("count"))
-    return counts.orderBy(F.desc("count"), "shingle").limit(MAX_COMMON_SHINGLES).toArrow().combine_chunks()
+    counts = materialize(batch_counts.groupBy("shingle").agg(F.sum("size").alias("count")))
+    return most_frequent(counts, "shingle", MAX_COMMON_SHINGLES).toArrow().combine_chunks()
 
 
 def _hashed_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -139,50 +139,68 @@ def _take_census(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
         yield from pa.concat_tables([pa.table(documents), common], promote_options="default").to_batches()
 
 
-def _pack(batches: Iterator[pa.RecordBatch], words: int, tasks: int, common: pa.Table) -> Iterator[pa.RecordBatch]:
-    """One row per batch and counting task. A shingle goes to the task of its hash, a common one to any."""
+def _send_by_shingle(
+    batches: Iterator[pa.RecordBatch], words: int, tasks: int, common: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Send each shingle to the task of its hash for counting, and a common one to any."""
     for batch in filter(len, batches):
         sets = _hashed_sets(batch["text"], words)
         hashes, docs = np.concatenate(sets), np.repeat(batch["id"], list(map(len, sets)))
         is_common = pc.is_in(hashes, common["shingle"]).to_numpy(zero_copy_only=False)
-        salts = (docs.view(np.uint64) * _MULTIPLIER >> 32).view(np.int64) * is_common
-        targets = ((hashes + salts) % tasks).astype(np.min_scalar_type(tasks))
-        order = np.argsort(targets, kind="stable")
-        receivers, loads = _runs(targets[order])
-        if not len(receivers):
-            continue
-        parts = np.split(order, offsets_of(loads)[1:-1])
-        doc_runs = [_runs(docs[part]) for part in parts]
-        yield pa.record_batch(
-            {
-                "task": receivers.astype(np.int32),
-                "docs": [ids for ids, _ in doc_runs],
-                "runs": [runs.astype(np.int32) for _, runs in doc_runs],
-                "hashes": [_as_bytes(hashes[part])[:, :_HASH_BYTES].tobytes() for part in parts],
-            }
-        )
-
-
-def _keep_shared(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Count a task's shingles, and give each document the tokens of those that occur more than once."""
-    received = list(batches)
-    if not received:
+        yield from _pack(docs, hashes, (hashes + is_common * _scrambled(docs)) % tasks, _HASH_BYTES)
+
+
+def _return_shared(parcels: Iterator[pa.RecordBatch], tasks: int, common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Count a task's shingles, and send the tokens of those that occur more than once to their documents' tasks."""
+    for docs, hashes in _unpack(parcels, _HASH_BYTES):
+        shingles, counts = _runs(np.sort(hashes))
+        # A lookup finds the first entry of a shingle, so a common one keeps the count that all tasks know.
+        known = np.concatenate([common["shingle"], shingles[counts > 1]])
+        classes = (2 * np.log2(np.concatenate([common["count"], counts[counts > 1]]))).astype(np.int64)
+        places = pc.index_in(hashes, pa.array(known))
+        is_shared = places.is_valid().to_numpy(zero_copy_only=False)
+        docs, tokens = docs[is_shared], classes[places.drop_null()] << _HASH_BITS | hashes[is_shared]
+        yield from _pack(docs, tokens, _scrambled(docs) % tasks, _TOKEN_BYTES)
+
+
+def _gather_sets(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs, tokens in _unpack(parcels, _TOKEN_BYTES):
+        order = np.argsort(docs, kind="stable")
+        owners, sizes = _runs(docs[order])
+        sets = [_runs(np.sort(own))[0] for own in np.split(tokens[order], offsets_of(sizes)[1:-1])]
+        yield pa.record_batch({"doc": owners, "tokens": sets})
+
+
+def _pack(docs: np.ndarray, values: np.ndarray, targets: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+    """A parcel for each task that gets anything, with `width` bytes of each value."""
+    if not len(targets):
         return
-    packed = pa.Table.from_batches(received)
-    docs = np.repeat(pc.list_flatten(packed["docs"]), pc.list_flatten(packed["runs"]))
-    hashes = np.zeros(len(docs), np.int64)
-    stored = np.frombuffer(b"".join(packed["hashes"].to_pylist()), np.uint8)
-    _as_bytes(hashes)[:, :_HASH_BYTES] = stored.reshape(-1, _HASH_BYTES)
-
-    shingles, counts = _runs(np.sort(hashes))
-    # A lookup finds the first entry of a shingle, so a common one keeps the count that all tasks know.
-    known = np.concatenate([common["shingle"], shingles[counts > 1]])
-    classes = (2 * np.log2(np.concatenate([common["count"], counts[counts > 1]]))).astype(np.int64)
-    places = pc.index_in(hashes, pa.array(known))
-    is_shared = places.is_valid().to_numpy(zero_copy_only=False)
-    tokens = classes[places.drop_null()] << _HASH_BITS | hashes[is_shared]
-    owners, runs = _runs(docs[is_shared])
-    yield pa.record_batch({"doc": owners, "tokens": list_array(tokens, runs)})
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
+    receivers, loads = _runs(targets[order])
+    parts = np.split(order, offsets_of(loads)[1:-1])
+    doc_runs = [_runs(docs[part]) for part in parts]
+    yield pa.record_batch(
+        {
+            "task": receivers.astype(np.int32),
+            "docs": [ids for ids, _ in doc_runs],
+            "runs": [runs.astype(np.int32) for _, runs in doc_runs],
+            "packed": [_as_bytes(values[part])[:, :width].tobytes() for part in parts],
+        }
+    )
+
+
+def _unpack(parcels: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All values that a task has received, each with its document; nothing if there are none."""
+    if received := list(parcels):
+        table = pa.Table.from_batches(received)
+        docs = np.repeat(pc.list_flatten(table["docs"]), pc.list_flatten(table["runs"]))
+        values, packed = np.zeros(len(docs), np.int64), b"".join(table["packed"].to_pylist())
+        _as_bytes(values)[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+        yield docs, values
+
+
+def _scrambled(docs: np.ndarray) -> np.ndarray:
+    return (docs.view(np.uint64) * _MULTIPLIER >> 32).view(np.int64)
 
 
 def _as_bytes(hashes: np.ndarray) -> np.ndarray:

@@ -12,27 +12,42 @@ from doorstep.sources.scratch import as_lookup
 
 ROWS_PER_SALT = 128
 
-# Bounds the broadcast of hot keys. A key beyond this rank holds less than 1/50,000 of the rows.
+# Bounds the broadcast of hot keys. A key is hot only if it holds over 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
 
 _PARTS_PER_TASK = 8
+_LEVELS_PER_DOUBLING = 8
 
 
 def salted_join(many: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which the frequent keys of `many` are divided among tasks.
 
     The rows of such a key are salted by `spread_by`, and its rows in `other` are repeated for each
-    salt. `many` is read twice, so it should be a stored table.
+    salt. `many` is read three times, so it should be a stored table.
     """
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_PARTS_PER_TASK * shuffle_width(many)))
-    counts = many.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, salts.alias("_salts")))
+    is_hot = F.col("count") > max(ROWS_PER_SALT, many.count() // MAX_HOT_KEYS)
+    hot = F.broadcast(many.groupBy(key).count().where(is_hot).select(key, salts.alias("_salts")))
     own_salts = F.coalesce("_salts", F.lit(1))
     left = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), own_salts))
     right = other.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
+    """The `limit` rows of a stored table with the highest `count`, in order, ties by `key`.
+
+    A plain top-k gathers that many rows from every task. A histogram of the counts rules nearly all out first.
+    """
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    lowest = held = 0
+    for lowest, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        held += rows
+        if held >= limit:
+            break
+    return counts.where(level >= lowest).orderBy(F.desc("count"), key).limit(limit)
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add `before`, the sum of `value` over the key's earlier rows, and `total`, its sum over all of them.
 
