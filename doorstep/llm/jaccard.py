@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, with adaptive multi-match prefixes (Wang, Li and Feng, 2012).
 
 With shingles ordered from rare to common, two similar sets must share a token of their short
-prefixes; and if both prefixes are lengthened by k tokens, they must share k more. A longer prefix
-reads more postings but leaves fewer candidates to verify, so each set takes the length with the
-least estimated cost.
+prefixes; and if both prefixes are lengthened by k tokens, they must share k more. The short prefixes
+are indexed and yield the candidates, which must then show that many matches before whole sets are
+shuffled to verify them. A longer prefix costs more to send with each candidate but leaves fewer to
+verify, so each set takes the length with the least estimated cost.
 
 Thousands of near copies would still make millions of pairs. To group documents, each is therefore
 first compared with the pivots of its posting lists alone, which links up such copies. All other
@@ -24,9 +25,6 @@ from doorstep.llm.shingles import shingle_sets, token_frequency
 from doorstep.llm.skew import salted_join
 from doorstep.sources.scratch import as_lookup, materialize
 
-# What verifying one token of a candidate costs, in postings read.
-_VERIFICATION_COST = 0.1
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,7 +38,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 75
-    max_matches: int = 4
+    max_matches: int = 8
 
     def __post_init__(self) -> None:
         if min(self.words, self.max_matches) < 1 or not 0 < self.percent <= 100:
@@ -50,6 +48,10 @@ class Similarity:
         """The fewest shingles that a set shares with any that it links with."""
         return quotient(size * self.percent + 99, 100)
 
+    def needed_overlap(self, size: Column, other_size: Column) -> Column:
+        """The shingles that two sets of these sizes must share to link."""
+        return quotient((size + other_size + 1) * self.percent + 99, 100 + self.percent)
+
     def largest_partner(self, size: Column, overlap: Column) -> Column:
         """The largest set with which one of this size links if they share `overlap` shingles."""
         return quotient(overlap.cast("bigint") * (100 + self.percent), self.percent) - size
@@ -135,27 +137,28 @@ class JaccardIndex:
         return pairs.where(in_largest | (F.col("group") < F.col("other_group")))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The links among pairs of postings, `entry` and `other`, whose prefixes match often enough."""
-        matches = F.least("entry.matches", "other.matches")
-
-        def may_link(one: Column, partner: Column) -> Column:
-            # If this token is among the first matches, the rest of the overlap lies behind it.
-            overlap = F.least(one["remaining"] + matches - 1, one["shared"])
-            return partner["size"] <= self.similarity.largest_partner(one["size"], overlap)
-
-        entry, other = F.col("entry"), F.col("other")
-        candidates = materialize(
-            pairs.where((entry["doc"] != other["doc"]) & may_link(entry, other) & may_link(other, entry))
-            .groupBy(F.least("entry.doc", "other.doc").alias("low"), F.greatest("entry.doc", "other.doc").alias("high"))
-            .agg((F.count("*") >= F.min(matches)).alias("has_matches"))
-            .where("has_matches")
-            .select("low", "high")
+        """The links among pairs of postings, `entry` and `other`."""
+        needed = self.similarity.needed_overlap(F.col("entry.size"), F.col("other.size"))
+        # The whole overlap lies at or behind the first token that two sets share.
+        has_room = F.least("entry.remaining", "other.remaining") >= needed
+        candidates = pairs.where((F.col("entry.doc") != F.col("other.doc")) & has_room).select(
+            F.least("entry.doc", "other.doc").alias("low"),
+            F.greatest("entry.doc", "other.doc").alias("high"),
+            needed.cast("int").alias("needed"),
+            F.least("entry.matches", "other.matches").alias("matches"),
         )
-        with_low = materialize(salted_join(candidates, self.sets.toDF("low", "low_size", "low_tokens"), "low", "high"))
-        with_both = salted_join(with_low, self.sets.withColumnRenamed("doc", "high"), "high", "low")
-        overlap = F.size(F.array_intersect("tokens", "low_tokens"))
-        is_link = F.col("low_size") <= self.similarity.largest_partner(F.col("size"), overlap)
-        return with_both.where(is_link).select("low", "high")
+
+        def meet(rows: DataFrame, end: str, partner: str) -> DataFrame:
+            return salted_join(materialize(rows), self.sets.select(F.col("doc").alias(end), "tokens"), end, partner)
+
+        def shares(tokens: Column, count: str) -> Column:
+            return F.size(F.array_intersect(tokens, "sent")) >= F.col(count)
+
+        prefix = F.slice("tokens", 1, F.size("tokens") - F.col("needed") + F.col("matches"))
+        with_prefix = meet(candidates.distinct(), "low", "high").withColumn("sent", prefix).drop("tokens")
+        matching = meet(with_prefix, "high", "low").where(shares(prefix, "matches"))
+        with_set = matching.select("low", "high", "needed", F.col("tokens").alias("sent"))
+        return meet(with_set, "low", "high").where(shares(F.col("tokens"), "needed")).select("low", "high")
 
 
 def drop_near_duplicates(
@@ -171,42 +174,43 @@ def drop_near_duplicates(
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A posting for each shared token of each set's prefix. The unshared ones, being rarest, fill its start."""
-    shared, least_overlap = F.size("tokens"), similarity.least_overlap(F.col("size"))
-    spare = (shared - least_overlap).cast("int")
+    """A posting for each shared token of each set's short prefix. The unshared ones, being rarest, fill its start."""
+    shared, length, candidates = F.size("tokens"), F.col("length"), F.col("candidates")
+    prefix = F.slice("tokens", 1, length)
 
-    # A candidate takes `matches` of the postings read, so there are at most that many times fewer.
+    # Each posting of the prefix's tokens may be a candidate, and one that survives takes `matches` of them.
     # A prefix that would run past the end of its set has no cost, and is not chosen.
-    further = accumulate(token_frequency(F.get("tokens", spare + extra)) for extra in range(similarity.max_matches))
+    further = (token_frequency(F.get("tokens", length + extra)) for extra in range(similarity.max_matches - 1))
     costs = [
-        (F.col("read") + more) * (1 + _VERIFICATION_COST * shared / matches) for matches, more in enumerate(further, 1)
+        candidates * (length + matches - 1) + shared * postings / matches
+        for matches, postings in enumerate(accumulate(further, initial=candidates), start=1)
     ]
-    read = F.aggregate(F.slice("tokens", 1, spare), F.lit(0.0), lambda total, token: total + token_frequency(token))
     entry = F.struct(
-        (F.col("size") - F.col("shared")).alias("unshared"),
+        (F.col("size") - F.col("shared") + F.col("place")).alias("rarer"),
         "doc",
         "size",
-        "shared",
         (F.col("shared") - F.col("place")).alias("remaining"),
         "matches",
     )
     return (
-        sets.withColumn("read", read)
+        sets.withColumn("length", (shared - similarity.least_overlap(F.col("size")) + 1).cast("int"))
+        .withColumn("candidates", F.aggregate(prefix, F.lit(0.0), lambda total, token: total + token_frequency(token)))
         .withColumn("costs", F.array(*costs))
         .withColumns({"matches": F.array_position("costs", F.array_min("costs")).cast("int"), "shared": shared})
-        .select("*", F.posexplode(F.slice("tokens", 1, spare + F.col("matches"))).alias("place", "token"))
+        .select("*", F.posexplode(prefix).alias("place", "token"))
         .select("token", entry.alias("entry"))
     )
 
 
 def _with_pivots(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each list's most typical entry, and drop the postings that can link with no size in their list."""
+    """Add each list's entry with the fewest rarer shingles, and drop the postings that fit no size in their list."""
     postings = materialize(prefixes)
     size = F.col("entry.size")
-    reach = similarity.largest_partner(size, F.col("entry.remaining") + F.col("entry.matches") - 1)
+    reach = similarity.largest_partner(size, F.col("entry.remaining"))
+    # The smaller set of a link reaches at least to its own size.
     lists = postings.groupBy("token").agg(
         F.min("entry").alias("pivot"),
-        F.min(size).alias("least_size"),
+        F.min(F.when(reach >= size, size)).alias("least_size"),
         F.max(reach).alias("most_reach"),
         F.count("*").alias("entries"),
     )
