@@ -24,8 +24,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def in_one_go(vocabulary):
-    encoding = tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    plain = tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return lambda text: plain.encode_ordinary(text or "")
 
 
 @pytest.mark.parametrize("groups_digits", [False, True])

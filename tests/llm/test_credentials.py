@@ -51,7 +51,8 @@ def test_who_holds_a_value_decides_its_verdict(spark):
     rows += [("token=0neOwn3rKey", "firm", f"service{number}") for number in range(300)]
     rows += [("token=F0rk3dOnce", owner, "app") for owner in ("firm", "firm", None)]
     rows += [("token=your_token_here", "firm", "docs")]
-    docs = small_table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id int, text string, by string, at string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    docs = small_table(spark, numbered, "doc_id int, text string, by string, at string")
     ownership = Ownership(repository_column="at", owner_column="by")
     judged = {
         (row["text"], found["verdict"], found["repositories"], found["owners"])

@@ -102,4 +102,5 @@ def test_tasks_need_no_installation_of_the_package(tmp_path):
     )
     elsewhere = {"cwd": tmp_path, "env": {**os.environ, "PYTHONPATH": ""}, "check": True, "capture_output": True}
     pickled = subprocess.run([sys.executable, "-c", script], **elsewhere).stdout
-    subprocess.run([sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"], input=pickled, **elsewhere)
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=pickled, **elsewhere)
