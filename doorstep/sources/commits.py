@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from doorstep.sources.files import Location
+from doorstep.sources.ranges import near_keys, write_sorted
 from doorstep.sources.tables import small_table
 
 
@@ -62,12 +63,14 @@ class Ledger:
         merge: Folds entries into the current rows, which are entries again: a sum of signed
             counts, say, or each key's newest version. None for a table that is only appended to.
         fold_every: After this many commits their merged result is stored, and reads start from it.
+        key: An integer column by which the files are sorted, for `entries_near`.
     """
 
     root: Location
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     fold_every: int = 32
+    key: str | None = None
 
     @property
     def commits(self) -> CommitLog:
@@ -76,9 +79,11 @@ class Ledger:
 
     def append(self, number: int, entries: DataFrame) -> DataFrame:
         """Commit entries under a number above all earlier ones, unless that is done, and return them as stored."""
-        self.commits.folder(number).write_once(lambda folder: entries.write.parquet(folder.path))
+        self.commits.folder(number).write_once(lambda folder: self._write(entries, folder))
         if self.merge and len(self._live_folders()) > self.fold_every:
-            self._folds.folder(number).write_once(lambda folder: self.read(number + 1).write.parquet(folder.path))
+            merged = self.read(number + 1)
+            folded = merged.repartitionByRange(self.key, *merged.drop(self.key).columns) if self.key else merged
+            self._folds.folder(number).write_once(lambda folder: self._write(folded, folder))
         return self.entries_of(number)
 
     def entries_of(self, number: int) -> DataFrame:
@@ -89,6 +94,10 @@ class Ledger:
         """The unmerged entries, so that a caller can narrow them down before any shuffle."""
         return self._load(self._live_folders(before))
 
+    def entries_near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The unmerged entries whose `key` occurs in `wanted`, and some nearby. Most others are not even read."""
+        return self.entries(before).where(near_keys(wanted, self.key))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a commit."""
         return self.merge(self.entries(before)) if self.merge else self.entries(before)
@@ -110,6 +119,12 @@ class Ledger:
         since = [self.commits.folder(number) for number in self.commits.numbers(after=fold, before=before)]
         return since if fold is None else [self._folds.folder(fold), *since]
 
+    def _write(self, entries: DataFrame, folder: Location) -> None:
+        if self.key:
+            write_sorted(entries, self.key, folder.path)
+        else:
+            entries.write.parquet(folder.path)
+
     def _load(self, folders: list[Location]) -> DataFrame:
         if not folders:
             return small_table(self.root.spark, [], self.schema)

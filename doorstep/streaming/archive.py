@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import day_number
+from doorstep.operators.rows import distinct_rows
 from doorstep.sources.commits import Ledger
 from doorstep.sources.files import Location
 
@@ -16,13 +17,12 @@ class DayArchive:
     """Rows with the `day` of their time. Every file is sorted by it, so a scan skips the other days."""
 
     def __init__(self, root: Location, schema: str, time: str) -> None:
-        self.ledger = Ledger(root, f"{schema}, {DAY} int", lambda rows: rows.distinct().sortWithinPartitions(DAY))
+        self.ledger = Ledger(root, f"{schema}, {DAY} int", distinct_rows, key=DAY)
         self._time = time
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store one batch's rows, and return them as stored."""
-        dated = rows.withColumn(DAY, day_number(F.col(self._time)))
-        return self.ledger.append(batch_no, dated.sortWithinPartitions(DAY))
+        return self.ledger.append(batch_no, rows.withColumn(DAY, day_number(F.col(self._time))))
 
     def on_days_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows of the days that occur in `wanted`. The calendar bounds the list of those days."""

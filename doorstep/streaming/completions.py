@@ -18,7 +18,7 @@ from doorstep.operators.rows import expand_copies, join_null_safe, net, signed
 from doorstep.operators.spells import join_spells, short_spells
 from doorstep.settings import DEFAULT_RULES, TARGET, Rules
 from doorstep.sources.commits import Ledger
-from doorstep.sources.scratch import Measured, as_lookup, materialize
+from doorstep.sources.scratch import Measured, materialize
 from doorstep.streaming.archive import DAY, DayArchive
 from doorstep.streaming.live_table import LiveTable
 
@@ -36,7 +36,7 @@ class RouteGaps(LiveTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._completions = DayArchive(self.root / "completions", self._KEY_SCHEMA, "completed_at")
-        self._day_edges = Ledger(self.root / "day_edges", self._KEY_SCHEMA, _first_and_last_of_day)
+        self._day_edges = Ledger(self.root / "day_edges", self._KEY_SCHEMA, _first_and_last_of_day, key="route_id")
 
     @property
     def ledger(self) -> Ledger:
@@ -83,14 +83,15 @@ class RouteGaps(LiveTable):
         busy = Measured.store(new_edges.select("route_id", day_number(F.col("completed_at")).alias(DAY)).distinct())
         same_days = self._completions.on_days_of(busy.rows, before=batch_no)
         inside = join_null_safe(same_days, busy.lookup, ["route_id", DAY], "left_semi").drop(DAY)
-        edges = join_null_safe(self._day_edges.entries(before=batch_no), busy.lookup, ["route_id"], "left_semi")
-        return inside.unionByName(edges)
+        edges = self._day_edges.entries_near(busy.rows, before=batch_no)
+        return inside.unionByName(join_null_safe(edges, busy.lookup, ["route_id"], "left_semi"))
 
 
 class DriverSessions(LiveTable):
     """Each driver's spells of unbroken work, ended by a gap too long to be service time.
 
     A batch takes back the stored sessions within reach of its completions, and adds what the two make together.
+    A session is filed under every day that it reaches, so a batch reads only the days that it has completions on.
     """
 
     _SESSION = ("driver_id", "first_at", "last_at", "item_count")
@@ -102,22 +103,23 @@ class DriverSessions(LiveTable):
     @property
     def ledger(self) -> Ledger:
         schema = "driver_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, item_count bigint, delta bigint"
-        return Ledger(self.root / "sessions", schema, net)
+        return Ledger(self.root / "sessions", f"{schema}, {DAY} int", net, key=DAY)
 
     def prepare(self, items: DataFrame) -> DataFrame:
         return completions(items).select("driver_id", "completed_at").dropna()
 
     def entries_for(self, batch: DataFrame, batch_no: int) -> DataFrame:
         arrived = materialize(short_spells(batch, "driver_id", self._pause))
-        busy_days = as_lookup(arrived.select("driver_id", _days_of_spell(timedelta(0))).distinct())
-        stored = self.ledger.entries(before=batch_no).select("*", _days_of_spell(self._pause))
-        nearby = materialize(net(stored.join(busy_days, ["driver_id", DAY])).select(*self._SESSION).distinct())
+        busy = Measured.store(arrived.select("driver_id", _days_of_spell(timedelta(0))).distinct())
+        stored = self.ledger.entries_near(busy.rows, before=batch_no)
+        nearby = materialize(net(stored.join(busy.lookup, ["driver_id", DAY])).select(*self._SESSION).distinct())
         joined = join_spells(nearby.unionByName(arrived), "driver_id", self._pause)
-        return net(signed(added=joined, removed=nearby))
+        return net(signed(added=joined, removed=nearby)).select("*", _days_of_spell(self._pause))
 
     def read(self) -> DataFrame:
         pace = F.try_divide(exact_minutes(F.col("first_at"), F.col("last_at")), F.col("item_count") - 1)
-        return self.ledger.read().select(*self._SESSION, pace.alias("minutes_per_item"))
+        once = self.ledger.entries().where(F.col(DAY) == day_number(F.col("first_at")))
+        return net(once).select(*self._SESSION, pace.alias("minutes_per_item"))
 
 
 def _first_and_last_of_day(delivered: DataFrame) -> DataFrame:

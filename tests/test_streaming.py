@@ -4,19 +4,25 @@ from dataclasses import dataclass, field
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from doorstep.concurrency import map_concurrently
+from doorstep.plans.daily_run import run_training
+from doorstep.plans.scoring import score_stops
 from doorstep.queries import plain_sql
-from doorstep.queries.snapshot import training_set_of
+from doorstep.queries.snapshot import AS_OF, training_set_of
+from doorstep.session import STATE_SETTINGS
+from doorstep.settings import Boosting
 from doorstep.sources.commits import Ledger
-from doorstep.sources.tables import DELIVERY_ITEMS, EXTRACT_ROWS, ITEM_CHANGES, SERVED_PREDICTIONS
+from doorstep.sources.tables import DELIVERY_ITEMS, EXTRACT_ROWS, ITEM_CHANGES, PLANNED_STOPS, SERVED_PREDICTIONS
 from doorstep.streaming.completions import DriverSessions, RouteGaps
 from doorstep.streaming.items import CurrentItems, DriverVolume, HourlyCompletions, RouteRemainingTime
 from doorstep.streaming.labels import AreaHourMeans
-from doorstep.streaming.predictions import PredictionMatches
+from doorstep.streaming.predictions import PredictionMatches, StopScores
 from doorstep.streaming.replay import Replay
 from tests.building import ASSIGNED_AT, build, item, values
 from tests.comparing import assert_same_rows, run_sql
+from tests.measuring import work_of
 
 STREAMS = {
     "stream_item_upsert": (CurrentItems, [ITEM_CHANGES]),
@@ -49,30 +55,35 @@ class FailingLedger(Ledger):
             raise RuntimeError("stopped on purpose")
 
 
+def run_with_stops(spark, data_dir, tables, job, *arguments):
+    failed = set()
+
+    class Interrupted(job):
+        @property
+        def ledger(self):
+            return FailingLedger(**vars(super().ledger) | {"fold_every": 1, "failed": failed})
+
+    live = Interrupted(spark, *arguments)
+    replays = [Replay(spark, data_dir, table, WAVES) for table in tables]
+    streams = [replay.stream for replay in replays]
+    for wave in range(WAVES):
+        for replay in replays:
+            replay.deliver(wave)
+        if wave in (1, 2):
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                live.start(*streams).awaitTermination()
+        live.start(*streams).awaitTermination()
+    return live
+
+
 @pytest.fixture(scope="module")
 def interrupted(spark, messy_dir, tmp_path_factory):
     folder, means = tmp_path_factory.mktemp("streams"), training_set_of(spark, messy_dir).means
 
     def run(name):
         job, tables = STREAMS[name]
-        failed = set()
-
-        class Interrupted(job):
-            @property
-            def ledger(self):
-                return FailingLedger(**vars(super().ledger) | {"fold_every": 1, "failed": failed})
-
-        live = Interrupted(spark, str(folder / name), *([means] if job is RouteRemainingTime else []))
-        replays = [Replay(spark, messy_dir, table, WAVES) for table in tables]
-        streams = [replay.stream for replay in replays]
-        for wave in range(WAVES):
-            for replay in replays:
-                replay.deliver(wave)
-            if wave in (1, 2):
-                with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                    live.start(*streams).awaitTermination()
-            live.start(*streams).awaitTermination()
-        return live
+        more = [means] if job is RouteRemainingTime else []
+        return run_with_stops(spark, messy_dir, tables, job, str(folder / name), *more)
 
     return dict(zip(STREAMS, map_concurrently(spark, run, STREAMS)))
 
@@ -87,6 +98,46 @@ def test_invalid_rows_are_set_aside_once(interrupted, messy_dir):
     assert_same_rows(interrupted["stream_area_hour_means"].rejected().toArrow(), expected)
 
 
+def test_interrupted_scoring_equals_the_batch(spark, messy_dir, tmp_path):
+    root = str(tmp_path / "models")
+    run_training(DELIVERY_ITEMS.load(spark, messy_dir), AS_OF, root, settings=Boosting(max_rounds=2))
+    live = run_with_stops(spark, messy_dir, [PLANNED_STOPS], StopScores, str(tmp_path / "table"), root)
+    in_one_batch = score_stops(PLANNED_STOPS.load(spark, messy_dir), root, str(tmp_path / "scores"))
+    assert values(live.read()) == values(in_one_batch)
+
+
+@pytest.mark.parametrize("job", [DriverVolume, RouteRemainingTime, RouteGaps, DriverSessions])
+def test_a_small_batch_reads_no_more_after_a_longer_history(spark, messy_dir, tmp_path, job):
+    (table,) = dict(STREAMS.values())[job]
+    more = [training_set_of(spark, messy_dir).means] if job is RouteRemainingTime else []
+    live, inbox = job(spark, str(tmp_path / "table"), *more), str(tmp_path / "inbox")
+
+    def arrive(numbers):
+        moment = F.timestamp_seconds(F.col("id") * 600).cast("timestamp_ntz")
+        columns = {name: F.col("id") for name in ITEM_CHANGES.columns}
+        columns |= dict.fromkeys(("changed_at", "box_assigned_at", "delivery_completed_at"), moment)
+        columns |= {"status": F.lit("DELIVERY_COMPLETE"), "delivery_failed_at": F.lit(None).cast("timestamp_ntz")}
+        table.conform(numbers.withColumns(columns)).write.mode("append").parquet(inbox)
+        return work_of(spark, tmp_path, lambda: live.start(table.read_stream(spark, inbox)).awaitTermination())
+
+    arrive(spark.range(0, 100))
+    after_short_history = arrive(spark.range(5, 300_000, 200_000))
+    arrive(spark.range(1_000, 100_000))
+    after_long_history = arrive(spark.range(6, 300_000, 200_000))
+    assert 0 < after_long_history.read < after_short_history.read + 100
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, messy_dir, tmp_path):
+    plain = spark.newSession()
+    for name in STATE_SETTINGS:
+        plain.conf.unset(name)
+    replay = Replay(plain, messy_dir, ITEM_CHANGES, waves=1)
+    replay.deliver(0)
+    query = HourlyCompletions(plain, str(tmp_path)).start(replay.stream)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def feed(spark, live, inbox, times):
     build(spark, DELIVERY_ITEMS, [item(1, time) for time in times]).write.mode("append").parquet(str(inbox))
     live.start(DELIVERY_ITEMS.read_stream(spark, str(inbox))).awaitTermination()
