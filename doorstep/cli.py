@@ -16,6 +16,7 @@ from doorstep.plans.daily_run import run_training
 from doorstep.plans.intake import screen_extract
 from doorstep.plans.item_tables import ItemsByDate, MergedItems
 from doorstep.plans.model_store import ModelStore
+from doorstep.plans.refresh import refresh_day
 from doorstep.plans.scoring import score_stops
 from doorstep.queries.catalog import all_queries
 from doorstep.session import build_session
@@ -64,6 +65,22 @@ def _score(arguments: argparse.Namespace) -> None:
     score_stops(build_session().read.parquet(arguments.stops), arguments.output_root, arguments.scores)
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Merge the day's changes into a stored item table, retrain, publish, and requote the stops not yet departed."""
+    spark, settings = build_session(), Boosting(max_rounds=arguments.max_rounds)
+    changes, stops = ITEM_CHANGES.read(spark, arguments.changes), PLANNED_STOPS.read(spark, arguments.stops)
+    items = MergedItems(spark, arguments.table)
+    quotes = refresh_day(items, changes, stops, arguments.as_of, arguments.output_root, settings=settings)
+    _print_rows(quotes.groupBy("model_version").count().sort("model_version"))
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    """Write the latest published model as plain tables of nodes, codes and means."""
+    spark = build_session()
+    store = ModelStore.at(spark, arguments.output_root)
+    store.load_bundle(store.latest_version()).export(Location(spark, arguments.folder))
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     """Rebuild the averages of past daily runs."""
     items = DELIVERY_ITEMS.read(build_session(), arguments.items)
@@ -129,7 +146,7 @@ def _training_items(spark: SparkSession, arguments: argparse.Namespace, rules: R
     readers = {
         "parquet": lambda: DELIVERY_ITEMS.read(spark, arguments.items),
         "catalog": lambda: spark.table(arguments.items),
-        "ingested": lambda: ItemsByDate(spark, arguments.items).read(),
+        "ingested": lambda: ItemsByDate(spark, arguments.items).read_for_run(arguments.as_of, rules),
         "merged": lambda: MergedItems(spark, arguments.items).read(),
     }
     return DELIVERY_ITEMS.conform(readers[arguments.source]())
@@ -155,12 +172,14 @@ def _parser() -> argparse.ArgumentParser:
     source = train.add_mutually_exclusive_group()
     source.add_argument("--source", choices=("parquet", "catalog", "ingested", "merged"), default="parquet")
     source.add_argument("--database", help="JSON file of JDBC settings; items is then a table in that database")
-    now = datetime.now(timezone.utc).replace(microsecond=0)
-    train.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the run's start, UTC if zone-less")
     train.add_argument("--lookback-days", type=int, default=DEFAULT_RULES.lookback_days)
-    train.add_argument("--max-rounds", type=int, default=DEFAULT_BOOSTING.max_rounds)
+    now = datetime.now(timezone.utc).replace(microsecond=0)
+    for run in (train, add("refresh", _refresh, "table", "changes", "stops", "output_root")):
+        run.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the run's start, UTC if zone-less")
+        run.add_argument("--max-rounds", type=int, default=DEFAULT_BOOSTING.max_rounds)
 
     add("score", _score, "stops", "output_root", "scores")
+    add("export", _export, "output_root", "folder")
 
     past = add("backfill", _backfill, "items", "output_root")
     past.add_argument("first_day", type=date.fromisoformat)

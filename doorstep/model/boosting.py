@@ -1,32 +1,39 @@
-"""Fitting gradient-boosted trees with Spark ML.
+"""Fitting gradient-boosted trees until the error on the valid split stops falling.
 
 Under squared loss, a tree depends on the rows of one area, weekday and hour only through their
-count and mean. The trees are therefore fitted on those cells, weighted by their counts. Every train
-row has its full effect, and a boosting round costs the same for a million rows as for a trillion.
+count and mean. The trees are therefore fitted on those cells, weighted by their counts, and each
+cell carries its residual from pass to pass. Every train row has its full effect, no tree is fitted
+twice, and a round costs the same for a million rows as for a trillion.
 """
 
 from __future__ import annotations
 
 import logging
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.metrics import squared_error, tally_count, tally_mean
+from doorstep.functions.metrics import tally_count, tally_mean
 from doorstep.model.bundle import PREDICTION, Bundle
-from doorstep.model.categories import IS_KNOWN, Encoder
+from doorstep.model.categories import Encoder
+from doorstep.model.journal import Journal
+from doorstep.model.passes import Round, fit_leaves, search_splits
 from doorstep.model.stopping import stopping_point
+from doorstep.model.trees import Node, Tree, leaves_of, summed_minutes
 from doorstep.operators.training_set import TrainingSet, split_metrics
-from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_BOOSTING, FEATURES, HOUR_LABELS, TARGET, Boosting
+from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_BOOSTING, HOUR_LABELS, TARGET, Boosting
+from doorstep.sources.scratch import materialize, scratch_scope
 from doorstep.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-_CELLS_PER_TASK = 25_000
-_MIN_BINS = 255
+# Both errors are logged, and the fit so far is stored, after every so many rounds.
+PROGRESS_ROUNDS = 100
+
+_AREAS_PER_TASK = 250
 
 
 @dataclass(frozen=True)
@@ -37,121 +44,133 @@ class Fit:
         bundle: The model at its best round.
         training: The rows it was fitted on.
         settings: The settings it was fitted with.
-        all_trees: The trees of every round fitted, also those after the best.
-        valid_rmse: The error on the valid split after each round, until the fit stopped.
+        rounds: Every round until the fit stopped, also those after the best.
     """
 
     bundle: Bundle
     training: TrainingSet
     settings: Boosting
-    all_trees: GBTRegressionModel
-    valid_rmse: list[float]
+    rounds: list[Round]
+
+    @property
+    def valid_rmse(self) -> list[float]:
+        """The error on the valid split after each round."""
+        return [fitted.valid_rmse for fitted in self.rounds]
 
     def metrics(self) -> DataFrame:
         """The model's accuracy on each split."""
-        return split_metrics(self.bundle.predict_each(self.training.tally), PREDICTION)
+        return split_metrics(self.bundle.predict(self.training.tally), PREDICTION)
 
     def learning_curve(self) -> DataFrame:
         """The train and valid error after each round, with the best round marked."""
-        train_rmse = _rmse_by_round(self.all_trees, _encoded_split(self.training, "train", self.bundle.encoder))
         curve = [
             (round_no, train, valid, round_no == self.bundle.best_iteration, self.settings.max_rounds)
-            for round_no, (train, valid) in enumerate(zip(train_rmse, self.valid_rmse), start=1)
+            for round_no, (_, train, valid) in enumerate(self.rounds, start=1)
         ]
         schema = "round_no int, train_rmse double, valid_rmse double, is_best boolean, round_budget int"
         return small_table(self.training.tally.sparkSession, curve, schema)
 
     def tree_sizes(self) -> DataFrame:
-        """The weight, depth and leaves of each round's tree, and whether the model keeps it."""
-        rounds = enumerate(zip(self.all_trees.trees, self.all_trees.treeWeights), start=1)
+        """The weight, depth and leaves of each round's tree, its smallest leaf, and whether the model keeps it."""
         sizes = [
-            (round_no, weight, tree.depth, (tree.numNodes + 1) // 2, round_no <= self.bundle.best_iteration)
-            for round_no, (tree, weight) in rounds
+            (
+                round_no,
+                self.settings.learning_rate,
+                max(tree).bit_length() - 1,
+                len(leaves_of(tree)),
+                min(node.train_rows for node in tree.values()),
+                round_no <= self.bundle.best_iteration,
+            )
+            for round_no, (tree, *_) in enumerate(self.rounds, start=1)
         ]
-        schema = "round_no int, weight double, depth int, leaves int, is_kept boolean"
-        return small_table(self.training.tally.sparkSession, sizes[: len(self.valid_rmse)], schema)
+        schema = "round_no int, weight double, depth int, leaves int, least_leaf_rows bigint, is_kept boolean"
+        return small_table(self.training.tally.sparkSession, sizes, schema)
 
 
-def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING) -> Fit:
-    """Fit on the train split, and keep the round that does best on the valid split.
+def fit_model(training: TrainingSet, settings: Boosting = DEFAULT_BOOSTING, journal: Journal | None = None) -> Fit:
+    """Fit on the train split, starting from its mean, and keep the round that does best on the valid split.
 
-    Spark ML can neither pause a fit nor wait out a number of bad rounds. So a short fit comes first,
-    and while the curve shows no stop, another follows that reaches well past the best round so far.
-    Equal seeds make each begin with the trees of the one before, so the result is that of a single
-    fit stopped early.
+    With a `journal`, the fit is stored as it goes, and starts after the rounds that are there already.
+    """
+    encoder = Encoder.learn(training.tally)
+    with scratch_scope():
+        cells = materialize(_weighted_cells(training, encoder))
+        is_train = F.col("split") == "train"
+        train_rows, valid_rows, mean, checksum = (
+            training.tally.where(F.col("split") != "test")
+            .agg(
+                tally_count(is_train),
+                tally_count(~is_train),
+                tally_mean(F.when(is_train, F.col(TARGET))),
+                F.bit_xor(F.xxhash64("split", *CATEGORICAL_FEATURES, TARGET, "row_count")),
+            )
+            .first()
+        )
+        fingerprint = sha256(f"{checksum} {settings}".encode()).hexdigest()[:16]
+        rounds = journal.begin(fingerprint, train_rows, valid_rows) if journal else []
+        start = {1: Node(leaf_minutes=mean, train_rows=train_rows)}
+
+        unapplied = [start, *_trees_of(rounds)]
+        while "stop" not in _events(rounds, settings):
+            excess = summed_minutes(unapplied, F.col("inputs"), start=-F.col("residual"))
+            cells = materialize(cells.withColumn("residual", -excess))
+            shapes = search_splits(cells, encoder, train_rows, settings, _next_pass(len(rounds), settings))
+            fitted = list(fit_leaves(cells, shapes, settings))
+            rounds, unapplied = rounds + fitted, _trees_of(fitted)
+            rounds = rounds[: _events(rounds, settings).get("stop")]
+            _report(rounds, _events(rounds, settings), journal)
+
+    kept = [start, *_trees_of(rounds[: _events(rounds, settings)["best"]])]
+    return Fit(Bundle(training.means, encoder, kept, HOUR_LABELS), training, settings, rounds)
+
+
+def _weighted_cells(training: TrainingSet, encoder: Encoder) -> DataFrame:
+    """The train and valid cells with their mean label as `residual`, and the squared `scatter` of the rows around it.
+
+    Each split also gets a weightless cell, since Spark ML wants at least a row for every code. Its
+    average is 0, where it cannot move a threshold between real ones.
     """
-    encoder = Encoder.learn(training.tally, settings.max_categories)
-    regressor = _regressor(settings, training.split_sizes["train"], max(encoder.code_counts))
+    label, is_cell = F.col(TARGET), F.grouping_id() == 0
+    weight, mean = F.when(is_cell, tally_count()).otherwise(0), tally_mean(label)
     cells = (
-        encoder.transform(training.means.attach(_weighted_cells(training)))
-        .repartition(math.ceil(math.prod(encoder.code_counts) / _CELLS_PER_TASK), *CATEGORICAL_FEATURES)
-        .sortWithinPartitions(*CATEGORICAL_FEATURES)
-        .select("features", TARGET, "row_count")
-        .checkpoint()
+        training.tally.where(F.col("split") != "test")
+        .groupingSets([["split", *CATEGORICAL_FEATURES], ["split"]], "split", *CATEGORICAL_FEATURES)
+        .agg(
+            weight.alias("row_count"),
+            mean.alias("residual"),
+            (weight * (tally_mean(label * label) - mean * mean)).alias("scatter"),
+        )
     )
-    valid = _encoded_split(training, "valid", encoder)
-
-    rounds, best, stop = 0, 0, None
-    while stop is None and rounds < settings.max_rounds:
-        rounds = min(max(best + best // 2, settings.patience) + settings.patience, settings.max_rounds)
-        trees = regressor.setMaxIter(rounds).fit(cells)
-        curve = _rmse_by_round(trees, valid)
-        best, stop = stopping_point(curve, settings.patience)
-        log.info("After %d rounds the best is %d, with a valid RMSE of %.4f", rounds, best, curve[best - 1])
-
-    bundle = Bundle(training.means, encoder, _first_trees(cells.sparkSession, trees, best), HOUR_LABELS)
-    return Fit(bundle, training, settings, trees, curve[:stop])
-
-
-def _weighted_cells(training: TrainingSet) -> DataFrame:
-    """The train split's cells, and a weightless one, since Spark ML wants at least a row for every code."""
-    weight = F.when(F.grouping_id() == 0, tally_count()).otherwise(0)
-    groups = training.tally_of("train").groupingSets([CATEGORICAL_FEATURES, []], *CATEGORICAL_FEATURES)
-    return groups.agg(tally_mean(F.col(TARGET)).alias(TARGET), weight.alias("row_count"))
-
-
-def _regressor(settings: Boosting, train_rows: int, most_codes: int) -> GBTRegressor:
-    min_leaf_rows = settings.min_leaf_rows
-    if 2**settings.max_depth > settings.max_leaves:
-        # Spark ML cannot count leaves, but leaves of this size leave no room for one too many.
-        min_leaf_rows = max(min_leaf_rows, train_rows // (settings.max_leaves + 1) + 1)
-    can_split = train_rows >= 2 * min_leaf_rows
-    return GBTRegressor(
-        labelCol=TARGET,
-        weightCol="row_count",
-        predictionCol=PREDICTION,
-        lossType="squared",
-        # Spark ML fits its trees to the gradient, which is twice the residual.
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.max_depth if can_split else 0,
-        minWeightFractionPerNode=(min_leaf_rows - 0.5) / train_rows if can_split else 0.0,
-        featureSubsetStrategy=str(max(1, round(settings.feature_share * len(FEATURES)))),
-        maxBins=max(_MIN_BINS, most_codes),
-        seed=settings.seed,
+    average = F.when(F.col("row_count") > 0, F.col("mean_minutes")).otherwise(0.0)
+    return (
+        encoder.transform(training.means.attach(cells).withColumn("mean_minutes", average))
+        .repartition(1 + len(encoder.categories["area"]) // _AREAS_PER_TASK, *CATEGORICAL_FEATURES)
+        .sortWithinPartitions("split", *CATEGORICAL_FEATURES)
+        .select("split", "features", encoder.inputs.alias("inputs"), "row_count", "residual", "scatter")
     )
 
 
-def _encoded_split(training: TrainingSet, split: str, encoder: Encoder) -> DataFrame:
-    return encoder.transform(training.means.attach(training.tally_of(split)))
+def _trees_of(rounds: Sequence[Round]) -> list[Tree]:
+    return [fitted.tree for fitted in rounds]
+
+
+def _next_pass(done: int, settings: Boosting) -> range:
+    next_progress = (done // PROGRESS_ROUNDS + 1) * PROGRESS_ROUNDS
+    return range(done + 1, min(done + settings.rounds_per_pass, next_progress, settings.max_rounds) + 1)
 
 
-def _rmse_by_round(trees: GBTRegressionModel, encoded_tally: DataFrame) -> list[float]:
-    """The model's error after each round. Rows with an unknown input add the error of their average."""
-    known = F.col(IS_KNOWN)
-    known_share, other_loss = encoded_tally.agg(
-        tally_mean(known.cast("double")), tally_mean(F.when(known, 0.0).otherwise(squared_error("mean_minutes")))
-    ).first()
-    if not known_share:
-        return trees.getNumTrees * [math.sqrt(other_loss)]
-    losses = trees.evaluateEachIteration(encoded_tally.where(known), "squared")
-    return [math.sqrt(known_share * loss + other_loss) for loss in losses]
+def _events(rounds: Sequence[Round], settings: Boosting) -> dict[str, int]:
+    """What there is to log after these rounds: `progress`, and once the fit has ended, its `best` and its `stop`."""
+    events = {"progress": len(rounds)} if rounds and len(rounds) % PROGRESS_ROUNDS == 0 else {}
+    best, stop = stopping_point([fitted.valid_rmse for fitted in rounds], settings.patience)
+    if stop or len(rounds) == settings.max_rounds:
+        events |= {"best": best, "stop": stop or len(rounds)}
+    return events
 
 
-def _first_trees(spark: SparkSession, trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble cut after `count` trees. The constructor that saves a refit has no Python wrapper."""
-    if count == trees.getNumTrees:
-        return trees
-    whole = trees._java_obj
-    build = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    cut = build(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures())
-    return GBTRegressionModel(cut).setPredictionCol(PREDICTION)
+def _report(rounds: Sequence[Round], events: dict[str, int], journal: Journal | None) -> None:
+    for event, round_no in events.items():
+        _, train, valid = rounds[round_no - 1]
+        log.info("Round %d (%s): train RMSE %.4f, valid RMSE %.4f", round_no, event, train, valid)
+    if journal and events:
+        journal.record(rounds, events)

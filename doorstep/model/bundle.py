@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.model.categories import IS_KNOWN, Encoder
+from doorstep.model.categories import Encoder
+from doorstep.model.trees import Tree, node_table, read_trees, summed_minutes
 from doorstep.operators.means import MEANS_SCHEMA, MeanTables
 from doorstep.operators.rows import join_null_safe
 from doorstep.settings import CATEGORICAL_FEATURES, FEATURES
 from doorstep.sources.files import Location
 from doorstep.sources.scratch import Measured, as_lookup
-from doorstep.sources.tables import require_columns
+from doorstep.sources.tables import require_columns, write_table
 
 PREDICTION = "predicted_minutes"
 
@@ -24,25 +24,25 @@ PREDICTION = "predicted_minutes"
 class Bundle:
     """Predicts the minutes of one item from its area, weekday and hour, any of which may be null or unseen.
 
-    Such an input is answered by its fallback average. A tree would send it to the slower side of
-    every split, so a new area's prediction would creep up with each round.
+    Such an input enters the trees with its fallback average, and gets the average effect of the
+    feature that is unknown. The features that are known count as always.
 
     Attributes:
         means: The train split's averages, from which the fourth feature is looked up.
         encoder: The codes of the other three features.
-        trees: The trees up to the best round.
+        trees: A single leaf with the starting value, and then the tree of each round up to the best.
         hour_labels: The time blocks as they were named when the model was fitted.
     """
 
     means: MeanTables
     encoder: Encoder
-    trees: GBTRegressionModel
+    trees: list[Tree]
     hour_labels: Mapping[int, str]
 
     @property
     def best_iteration(self) -> int:
         """The round at which the model predicts, from 1."""
-        return self.trees.getNumTrees
+        return len(self.trees) - 1
 
     def predict(self, rows: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
         """Add `mean_minutes` and `predicted_minutes`, walking the trees once per distinct input.
@@ -56,9 +56,8 @@ class Bundle:
 
     def predict_each(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, walking the trees for every row. That is quicker where few inputs repeat."""
-        scored = self.trees.transform(self.encoder.transform(self.means.attach(rows)))
-        prediction = F.when(F.col(IS_KNOWN), F.col(PREDICTION)).otherwise(F.col("mean_minutes"))
-        return scored.select(*rows.columns, "mean_minutes", prediction.alias(PREDICTION))
+        prediction = summed_minutes(self.trees, self.encoder.inputs).alias(PREDICTION)
+        return self.encoder.transform(self.means.attach(rows)).select(*rows.columns, "mean_minutes", prediction)
 
     def known_inputs(self) -> DataFrame:
         """Every area of the train split, on every weekday and in every hour of the shift."""
@@ -68,7 +67,7 @@ class Bundle:
 
     def save(self, folder: Location) -> None:
         """Write the bundle into a new folder."""
-        self.trees.save((folder / "trees").path)
+        node_table(folder.spark, self.trees).coalesce(1).write.parquet((folder / "trees").path)
         self.means.table.rows.write.parquet((folder / "means").path)
         (folder / "manifest.json").write_json(
             {
@@ -80,6 +79,17 @@ class Bundle:
             }
         )
 
+    def export(self, folder: Location) -> DataFrame:
+        """Write the plain tables that scoring elsewhere needs, `nodes`, `codes` and `means`, and return the first.
+
+        A row's leaves, one per round from round 0, add up to its prediction.
+        """
+        self.encoder.code_table(folder.spark).coalesce(1).write.parquet((folder / "codes").path)
+        self.means.table.rows.write.parquet((folder / "means").path)
+        left_codes = F.array_join(F.col("left_codes").cast("array<string>"), ",")
+        nodes = node_table(folder.spark, self.trees).withColumn("left_codes", left_codes)
+        return write_table(nodes.coalesce(1), (folder / "nodes").path)
+
     @classmethod
     def load(cls, folder: Location) -> Bundle:
         """Read a bundle. It needs nothing outside its folder."""
@@ -90,6 +100,6 @@ class Bundle:
         return cls(
             means=MeanTables(Measured.of(means)),
             encoder=Encoder(manifest["categories"]),
-            trees=GBTRegressionModel.load((folder / "trees").path),
+            trees=read_trees(folder.spark, (folder / "trees").path),
             hour_labels={int(hour): label for hour, label in manifest["hour_labels"].items()},
         )

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.metrics import tally_count
+from doorstep.model.trees import UNKNOWN
 from doorstep.operators.ordering import in_order
-from doorstep.settings import CATEGORICAL_FEATURES, DEFAULT_BOOSTING
+from doorstep.settings import CATEGORICAL_FEATURES
+from doorstep.sources.tables import small_table
 
 CODE_COLUMNS = [f"{feature}_code" for feature in CATEGORICAL_FEATURES]
-IS_KNOWN = "has_known_categories"
 
 
 def category_codes(tally: DataFrame) -> DataFrame:
@@ -38,27 +37,39 @@ class Encoder:
     categories: Mapping[str, list[str]]
 
     @classmethod
-    def learn(cls, tally: DataFrame, max_categories: int = DEFAULT_BOOSTING.max_categories) -> Encoder:
-        """The encoder with the codes of `category_codes`. Beyond `max_categories`, the rarest areas get none."""
+    def learn(cls, tally: DataFrame) -> Encoder:
+        """The encoder with the codes of `category_codes`: one for every area, weekday and hour of the train split."""
         counts = _category_counts(tally.where(F.col("split") == "train"))
-        ranked = counts.orderBy(F.col("feature") == "area", F.desc("train_rows"), "category")
-        kept = sorted(ranked.take(max_categories), key=lambda row: (row.number, row.category))
-        return cls({name: [row.category for row in kept if row.feature == name] for name in CATEGORICAL_FEATURES})
+        known = sorted(counts.collect(), key=lambda row: (row.number, row.category))
+        return cls({name: [row.category for row in known if row.feature == name] for name in CATEGORICAL_FEATURES})
 
     @property
     def code_counts(self) -> list[int]:
         """How many codes each feature has: one per category, and a last one for null and unseen values."""
         return [len(self.categories[feature]) + 1 for feature in CATEGORICAL_FEATURES]
 
+    @property
+    def inputs(self) -> Column:
+        """The four features of transformed rows as a struct, with `UNKNOWN` for null and unseen values."""
+        codes = (
+            F.when(F.col(code) < count - 1, F.col(code)).otherwise(UNKNOWN).cast("bigint").alias(feature)
+            for feature, code, count in zip(CATEGORICAL_FEATURES, CODE_COLUMNS, self.code_counts)
+        )
+        return F.struct(*codes, "mean_minutes")
+
+    def code_table(self, spark: SparkSession) -> DataFrame:
+        """Each `feature` and `code` with its `category`."""
+        coded = [(feature, *entry) for feature, known in self.categories.items() for entry in enumerate(known)]
+        return small_table(spark, coded, "feature string, code int, category string")
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the three codes, whether all are of known values, and `features`: the codes and `mean_minutes`."""
+        """Add the three codes, and `features`: the codes and `mean_minutes`."""
         # One indexer per column: given several, Spark 4.1 codes every unseen value like those of the first.
         for feature, code in zip(CATEGORICAL_FEATURES, CODE_COLUMNS):
             indexer = StringIndexerModel.from_labels(self.categories[feature], "_category", code, "keep")
             rows = indexer.transform(rows.withColumn("_category", _as_category(feature))).drop("_category")
-        is_known = reduce(and_, (F.col(code) < count - 1 for code, count in zip(CODE_COLUMNS, self.code_counts)))
         assembler = VectorAssembler(inputCols=[*CODE_COLUMNS, "mean_minutes"], outputCol="features")
-        return assembler.transform(rows).withColumn(IS_KNOWN, is_known)
+        return assembler.transform(rows)
 
 
 def _as_category(feature: str) -> Column:

@@ -72,7 +72,7 @@ def _by_level(cells: DataFrame, sums: list[str], *keys: str) -> DataFrame:
 
 
 def _terms(cells: DataFrame, keys: tuple[str, ...], numbers: DataFrame, penalty: float) -> DataFrame:
-    """Per group, v: its rows at each level. It adds weight * v v' to the matrix, and weight * excess * v to its right."""
+    """Each group's rows per level, v. It adds weight * v v' to the matrix, and weight * excess * v to its right."""
     once = F.col("factor") == CATEGORICAL_FEATURES[0]
     groups = _by_level(cells, ["excess"], *keys).join(numbers, ["factor", "category"]).groupBy(*keys)
     return groups.agg(

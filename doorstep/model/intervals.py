@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.metrics import tally_count
@@ -12,14 +12,15 @@ from doorstep.sources.scratch import Measured
 
 
 def predict_with_intervals(
-    bundle: Bundle, rows: DataFrame, held_out: DataFrame, coverage: float = 0.8, min_band_rows: int = 200
+    bundle: Bundle, rows: DataFrame, held_out: DataFrame, coverage: float = 0.8, pooled_rows: int = 50
 ) -> DataFrame:
     """Predict `rows`, and add bounds that should hold the real minutes with probability `coverage`.
 
     The bounds are quantiles of the model's errors on `held_out`, a tally that it was not fitted on.
     Quick and slow deliveries miss differently, so each whole predicted minute has quantiles of its
-    own, given `min_band_rows` to take them from. Errors count to a thousandth of a minute, which
-    bounds what an exact percentile has to remember.
+    own. They are averaged with those of all errors, which count as `pooled_rows` more rows, so a
+    thin band leans on the others. Errors count to a thousandth of a minute, which bounds what an
+    exact percentile has to remember.
     """
     predicted = F.col(PREDICTION)
     band = F.round(predicted).cast("int")
@@ -31,12 +32,16 @@ def predict_with_intervals(
         errors.rollup("_band").agg(tally_count().alias("_rows"), tails[0].alias("_below"), tails[1].alias("_above"))
     )
     overall = margins.rows.where(F.col("_band").isNull())
-    below, above = (F.coalesce(name, overall.select(name).scalar()) for name in ("_below", "_above"))
+
+    def blended(margin: str) -> Column:
+        pooled, own_share = overall.select(margin).scalar(), F.col("_rows") / (F.col("_rows") + pooled_rows)
+        return pooled + F.coalesce(own_share * (F.col(margin) - pooled), F.lit(0.0))
+
     return (
         bundle.predict(rows)
         .withColumn("_band", band)
-        .join(margins.lookup.where(F.col("_rows") >= min_band_rows), "_band", "left")
-        .withColumn("lower_minutes", predicted + F.least(below, F.lit(0.0)))
-        .withColumn("upper_minutes", predicted + F.greatest(above, F.lit(0.0)))
+        .join(margins.lookup, "_band", "left")
+        .withColumn("lower_minutes", predicted + F.least(blended("_below"), F.lit(0.0)))
+        .withColumn("upper_minutes", predicted + F.greatest(blended("_above"), F.lit(0.0)))
         .drop(*margins.rows.columns)
     )

@@ -19,6 +19,13 @@ def completions(items: DataFrame) -> DataFrame:
     return items.where(is_delivered()).withColumnRenamed("delivery_completed_at", "completed_at")
 
 
+def timed_completions(items: DataFrame) -> DataFrame:
+    """The `completions` with their area and their local weekday and hour."""
+    completed = F.col("completed_at")
+    when = {"weekday": local_weekday(completed), "hour": local_hour(completed)}
+    return completions(items).withColumns({"area": area_of(), **when})
+
+
 def with_gaps(delivered: DataFrame, tie_breaks: Sequence[str], *, sample: DataFrame | None = None) -> DataFrame:
     """Add each completion's local weekday and hour, its predecessor's time and the gap since then.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import version_of
 from doorstep.model.boosting import fit_model
+from doorstep.model.journal import Journal
+from doorstep.model.passes import Round
 from doorstep.operators.training_set import TrainingSet
 from doorstep.plans.model_store import ModelStore
 from doorstep.plans.run_record import describe_run
@@ -30,8 +34,9 @@ def run_training(
 ) -> DataFrame:
     """Train and publish the run that starts at `as_of`, and return its paths, counts and metrics as stored.
 
-    Calling it again is safe: a complete version is left alone and a half-published one is finished.
-    Poor metrics do not stop a run. An error does, and leaves the pointer as it was.
+    Calling it again is safe: a complete version is left alone, a half-published one is finished, and
+    an interrupted fit carries on from its last hundredth round. Poor metrics do not stop a run. An
+    error does, and leaves the pointer as it was.
     """
     store, version = ModelStore.at(items.sparkSession, output_root), version_of(as_of)
     stage_bundle(items, as_of, output_root, rules, settings)
@@ -59,7 +64,7 @@ def stage_bundle(
     if store.has_bundle(version_of(as_of)):
         return
     with scratch_scope():
-        fit = fit_model(TrainingSet.from_items(items, as_of, rules), settings)
+        fit = fit_model(TrainingSet.from_items(items, as_of, rules), settings, store.journal(version_of(as_of)))
         store.write_bundle(fit.bundle, describe_run(as_of, fit.training, fit.metrics()))
 
 
@@ -93,3 +98,28 @@ def rehearse_restart(
         "complete_runs bigint, raw_rows bigint, processed_rows bigint"
     )
     return small_table(items.sparkSession, seen, schema)
+
+
+def rehearse_interruption(
+    items: DataFrame,
+    as_of: datetime,
+    output_root: str,
+    rules: Rules = DEFAULT_RULES,
+    settings: Boosting = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """Check on an empty root that a fit survives being cut off after its first log entry, and return its log."""
+    journal = ModelStore.at(items.sparkSession, output_root).journal(version_of(as_of))
+    with suppress(_Interruption), scratch_scope():
+        fit_model(TrainingSet.from_items(items, as_of, rules), settings, _InterruptingJournal(journal.root))
+    run_training(items, as_of, output_root, rules, settings)
+    return journal.entries()
+
+
+class _Interruption(Exception):
+    """Ends a rehearsed attempt."""
+
+
+class _InterruptingJournal(Journal):
+    def record(self, rounds: Sequence[Round], events: Mapping[str, int]) -> None:
+        super().record(rounds, events)
+        raise _Interruption

@@ -1,5 +1,6 @@
 """The folder in which a deployment's runs are published.
 
+    training/<version>/                  the fit as it goes, for a restart to carry on from
     artifacts/<version>/model_bundle/    written first
     artifacts/<version>/metadata.json    written second; the run is now complete
     latest.json                          replaced last
@@ -15,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.model.bundle import Bundle
+from doorstep.model.journal import Journal
 from doorstep.sources.files import Location
 from doorstep.sources.run_files import ARTIFACTS, POINTER_NAME, RUN_RECORD, bundle_path, metadata_path
 
@@ -33,6 +35,10 @@ class ModelStore:
         """The store under a path, which need not exist yet."""
         return cls(Location(spark, path))
 
+    def journal(self, version: str) -> Journal:
+        """The stored progress of a version's fit."""
+        return Journal(self.root / "training" / version)
+
     def write_bundle(self, bundle: Bundle, record: dict[str, Any]) -> None:
         """Store the bundle of the run that `record` describes, unless that version has one."""
 

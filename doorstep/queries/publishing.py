@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,25 +13,48 @@ from doorstep.functions.metrics import ERROR_METRICS, TOLERANCES
 from doorstep.model.bundle import PREDICTION
 from doorstep.model.stopping import stopping_points
 from doorstep.operators.eta import route_arrivals
-from doorstep.plans.daily_run import rehearse_restart, run_training, stage_bundle
+from doorstep.plans.daily_run import rehearse_interruption, rehearse_restart, run_training, stage_bundle
+from doorstep.plans.item_tables import MergedItems
 from doorstep.plans.model_store import ModelStore
 from doorstep.plans.pointers import rebuild_pointers
+from doorstep.plans.refresh import StoredQuotes, refresh_day
 from doorstep.plans.run_record import describe_run
 from doorstep.plans.scoring import SCORE_COLUMNS, score_stops
-from doorstep.queries.snapshot import AS_OF, SHORT_FIT, fit_of, output_path, published_root, training_set_of
+from doorstep.queries.snapshot import AS_OF, fit_of, output_path, published_root, training_set_of
 from doorstep.reports import registry
 from doorstep.settings import CATEGORICAL_FEATURES
-from doorstep.sources.tables import ARTIFACT_FILES, BOOSTING_ROUNDS, DELIVERY_ITEMS, PLANNED_STOPS
+from doorstep.sources.files import Location
+from doorstep.sources.tables import ARTIFACT_FILES, BOOSTING_ROUNDS, DELIVERY_ITEMS, ITEM_CHANGES, PLANNED_STOPS
 
 
 def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: its version, the paths it published, and its counts and metrics."""
-    return run_training(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, output_path(spark), settings=SHORT_FIT)
+    return run_training(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, output_path(spark))
 
 
 def training_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers see while a run stops halfway through publishing and is started again."""
-    return rehearse_restart(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, output_path(spark), settings=SHORT_FIT)
+    return rehearse_restart(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, output_path(spark))
+
+
+def resumable_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a run that is interrupted after round 100 and carries on from storage to its early stop."""
+    return rehearse_interruption(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, output_path(spark))
+
+
+def next_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned stop's first and current quote, after the next day's changes, run and requoting."""
+    items, stops = MergedItems(spark, output_path(spark)), PLANNED_STOPS.load(spark, data_dir)
+    items.load(DELIVERY_ITEMS.load(spark, data_dir))
+    root = published_root(spark, data_dir)
+    StoredQuotes(spark, root).quote(stops)
+    return refresh_day(items, ITEM_CHANGES.load(spark, data_dir), stops, AS_OF + timedelta(days=1), root)
+
+
+def export_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published model as a plain table of tree nodes, to audit it or to score with it elsewhere."""
+    store = ModelStore.at(spark, published_root(spark, data_dir))
+    return store.load_bundle(store.latest_version()).export(Location(spark, output_path(spark)))
 
 
 def publish_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +90,7 @@ def publish_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tables as they come back from a stored bundle."""
     root = output_path(spark)
-    stage_bundle(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, root, settings=SHORT_FIT)
+    stage_bundle(DELIVERY_ITEMS.load(spark, data_dir), AS_OF, root)
     return ModelStore.at(spark, root).load_bundle(version_of(AS_OF)).means.table.rows
 
 

@@ -12,17 +12,12 @@ from doorstep.operators.extract import training_extract
 from doorstep.operators.gaps import route_gaps
 from doorstep.operators.training_set import TrainingSet
 from doorstep.plans.daily_run import run_training
-from doorstep.settings import Boosting
 from doorstep.sources.scratch import new_folder
 from doorstep.sources.tables import DELIVERY_ITEMS, EXTRACT_ROWS
 
 # When the folder's item table was copied, in UTC. It is also the start of that day's run.
 AS_OF = datetime(2024, 4, 10, 3, 0)
 
-# Every boosting round is several Spark jobs, so a query, which someone waits for, gets a small budget.
-# Spark ML takes its first tree at full weight, which brings most of the accuracy at once.
-SHORT_FIT = Boosting(max_rounds=20)
-
 
 def gaps_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's completions with their gaps."""
@@ -46,13 +41,13 @@ def training_set_of(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 def fit_of(spark: SparkSession, data_dir: str) -> Fit:
     """A model fitted on the folder's training set."""
-    return fit_model(training_set_of(spark, data_dir), SHORT_FIT)
+    return fit_model(training_set_of(spark, data_dir))
 
 
 def published_root(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> str:
     """Publish one run of the folder's items under a new scratch root, and return that root."""
     root = output_path(spark)
-    run_training(DELIVERY_ITEMS.load(spark, data_dir), as_of, root, settings=SHORT_FIT)
+    run_training(DELIVERY_ITEMS.load(spark, data_dir), as_of, root)
     return root
 
 

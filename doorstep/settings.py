@@ -88,8 +88,10 @@ class Boosting:
         max_leaves: Most leaves of a tree.
         min_leaf_rows: Fewest train rows in a leaf.
         feature_share: Share of the features that each split may choose from.
-        max_categories: Most categories that get a code of their own. Rarer areas are predicted by
-            their own averages.
+        l1_penalty: Minutes by which a leaf's summed residual is shrunk towards 0.
+        l2_penalty: Rows without any residual that each leaf is taken to hold besides its own.
+        rounds_per_pass: Rounds whose splits are searched together, on the residuals before the first of
+            them. With 1, every tree's splits see all trees before it, for many times the Spark jobs.
         seed: Seed of the feature sampling.
     """
 
@@ -100,12 +102,14 @@ class Boosting:
     max_leaves: int = 31
     min_leaf_rows: int = 30
     feature_share: float = 0.8
-    max_categories: int = 10_000
+    l1_penalty: float = 0.5
+    l2_penalty: float = 0.5
+    rounds_per_pass: int = 20
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.max_leaves, self.min_leaf_rows) < 1:
-            raise ValueError("max_rounds, patience, max_leaves and min_leaf_rows must be at least 1.")
+        if min(self.max_rounds, self.patience, self.max_leaves, self.min_leaf_rows, self.rounds_per_pass) < 1:
+            raise ValueError("max_rounds, patience, max_leaves, min_leaf_rows and rounds_per_pass must be at least 1.")
 
 
 DEFAULT_RULES = Rules()

@@ -1,5 +1,6 @@
 """Fitting, stopping and storing the trees, on rows with planted effects."""
 
+import logging
 import math
 from dataclasses import replace
 from itertools import product
@@ -10,10 +11,15 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from doorstep.model import boosting
 from doorstep.model.boosting import fit_model
 from doorstep.model.bundle import Bundle
 from doorstep.model.categories import Encoder, category_codes
 from doorstep.model.importance import permutation_importance
+from doorstep.model.intervals import predict_with_intervals
+from doorstep.model.journal import Journal
+from doorstep.model.replays import evaluate_cold_start
+from doorstep.model.selection import tune_tree_size
 from doorstep.model.stopping import stopping_point, stopping_points
 from doorstep.operators.training_set import TrainingSet
 from doorstep.settings import Boosting, Rules
@@ -55,11 +61,116 @@ def test_the_model_learns_the_weekend_that_the_averages_cannot_see(fit, training
 
 
 def test_a_tree_on_weighted_cells_equals_one_on_the_rows(training):
-    bundle = fit_model(training, replace(QUICK, max_rounds=1, feature_share=1)).bundle
+    one_full_step = replace(QUICK, max_rounds=1, learning_rate=1, feature_share=1, l1_penalty=0, l2_penalty=0)
+    bundle = fit_model(training, one_full_step).bundle
     rows = bundle.encoder.transform(training.rows().where("split = 'train'"))
     tree = DecisionTreeRegressor(labelCol="service_minutes", maxDepth=3, minInstancesPerNode=30).fit(rows)
     difference = F.abs(F.col("prediction") - F.col("predicted_minutes"))
-    assert tree.transform(bundle.trees.transform(rows)).agg(F.max(difference)).first()[0] < 1e-6
+    both = bundle.predict(tree.transform(rows).select("area", "weekday", "hour", "prediction"))
+    assert both.agg(F.max(difference)).first()[0] < 1e-6
+
+
+def test_each_tree_is_fitted_to_what_the_ones_before_it_leave(fit, training):
+    rows = fit.bundle.encoder.transform(training.rows().where("split = 'train'"))
+    rows = rows.select(fit.bundle.encoder.inputs.alias("inputs"), "service_minutes").collect()
+    residuals = np.array([row.service_minutes for row in rows]) - fit.bundle.trees[0][1].leaf_minutes
+
+    def leaf_of(tree, inputs, number=1):
+        node = tree[number]
+        if node.feature is None:
+            return number
+        value = inputs[node.feature]
+        goes_left = value in node.left_codes if node.left_codes else value <= node.threshold
+        return leaf_of(tree, inputs, 2 * number + (not goes_left))
+
+    for tree, train_rmse, _ in fit.rounds:
+        leaves = np.array([leaf_of(tree, row.inputs) for row in rows])
+        for leaf in set(leaves):
+            total, count = residuals[leaves == leaf].sum(), (leaves == leaf).sum()
+            assert tree[leaf].train_rows == count
+            assert tree[leaf].leaf_minutes == pytest.approx(0.5 * (total - np.clip(total, -0.5, 0.5)) / (count + 0.5))
+            residuals[leaves == leaf] -= tree[leaf].leaf_minutes
+        assert train_rmse == pytest.approx(math.sqrt(np.mean(residuals**2)))
+
+
+def test_a_small_area_keeps_its_own_pace_among_many_rows(spark):
+    def lot(purpose, count):
+        return F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(count)).cast("int")
+
+    is_small, band = lot("small", 200) == 0, lot("band", 10)
+    minutes = F.when(is_small, 3).when(band < 3, 1).when(band >= 8, 18).otherwise(9 + lot("pace", 2))
+    extract = spark.range(200_000).select(
+        F.col("id").alias("item_id"),
+        F.when(is_small, "small").otherwise(lot("area", 10).cast("string")).alias("area"),
+        F.lit(1).alias("route_id"),
+        F.timestamp_seconds("id").cast("timestamp_ntz").alias("completed_at"),
+        lot("weekday", 7).alias("weekday"),
+        (16 + lot("hour", 8)).alias("hour"),
+        minutes.alias("service_minutes"),
+    )
+    fit = fit_model(TrainingSet.from_extract(extract))
+    model, averages = rmse_by_split(fit.metrics()), rmse_by_split(fit.training.baseline_metrics())
+    assert all(model[split] <= 1.02 * averages[split] for split in averages)
+    small = fit.bundle.predict(small_table(spark, [("small", 0, 16)], INPUTS)).first()
+    assert small.predicted_minutes == pytest.approx(3, abs=0.5)
+    assert fit.tree_sizes().agg(F.max("leaves")).first()[0] == 31
+    assert len(fit.rounds) == fit.bundle.best_iteration + 100
+
+
+def test_tuning_uses_the_leaf_sizes_that_it_reports(spark):
+    cells = [("rare", 0, 16, 15) if number % 100 == 0 else ("usual", 0, 16, 5) for number in range(8000)]
+    training = TrainingSet.from_extract(labelled(spark, cells), UNTRIMMED)
+    grid = dict(values(tune_tree_size(training, depths=[8], settings=QUICK), "min_leaf_rows", "valid_rmse"))
+    assert grid[30] < 0.1 and grid[100] == pytest.approx(1, abs=0.01)
+
+
+def test_a_new_area_still_gets_the_weekend(spark, fit):
+    inputs = small_table(spark, [("new", 1, 16), ("new", 6, 16)], INPUTS)
+    tuesday, sunday = (row[-1] for row in values(fit.bundle.predict(inputs)))
+    assert sunday - tuesday == pytest.approx(3, abs=0.5)
+
+
+def test_a_fold_that_leaves_nothing_to_fit_on_is_skipped(spark):
+    one_area = TrainingSet.from_extract(labelled(spark, 10 * [("only", 0, 16, 5)]), UNTRIMMED)
+    assert evaluate_cold_start(one_area).collect() == []
+
+
+def test_interval_bounds_move_smoothly_from_the_pooled_errors_to_a_bands_own(spark, fit):
+    def width(band_rows):
+        errors = [("b", 0, 16, minutes, 10_000) for minutes in (8, 12)]
+        errors += [("", 0, 16, minutes, band_rows // 2) for minutes in (1, 7)]
+        held_out = small_table(spark, errors, f"{INPUTS}, service_minutes int, row_count bigint")
+        bounds = predict_with_intervals(fit.bundle, small_table(spark, [("", 0, 16)], INPUTS), held_out).first()
+        return bounds.upper_minutes - bounds.lower_minutes
+
+    assert [width(rows) for rows in (2, 198, 202, 2000)] == pytest.approx([4.08, 5.6, 5.6, 5.95], abs=0.02)
+
+
+def test_a_fit_carries_on_from_its_journal_unless_its_settings_changed(spark, training, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(boosting, "PROGRESS_ROUNDS", 2)
+    searched, search_splits = [], boosting.search_splits
+
+    def search_once_failing(*arguments):
+        searched.append(arguments[-1].start)
+        if searched == [1, 3]:
+            raise RuntimeError("stopped on purpose")
+        return search_splits(*arguments)
+
+    settings, journal = replace(QUICK, max_rounds=5), Journal(Location(spark, str(tmp_path)))
+    in_one_go = fit_model(training, settings)
+    monkeypatch.setattr(boosting, "search_splits", search_once_failing)
+    with pytest.raises(RuntimeError, match="on purpose"), caplog.at_level(logging.INFO, "doorstep"):
+        fit_model(training, settings, journal)
+    assert "Round 2 (progress): train RMSE {:.4f}, valid RMSE {:.4f}".format(*in_one_go.rounds[1][1:]) in caplog.text
+
+    for _ in range(2):
+        assert fit_model(training, settings, journal).valid_rmse == pytest.approx(in_one_go.valid_rmse)
+    assert searched == [1, 3, 3, 5]
+    entries = [("best", 5, 2), ("progress", 2, 1), ("progress", 4, 2), ("stop", 5, 2)]
+    assert values(journal.entries(), "event", "round_no", "attempt") == entries
+
+    fit_model(training, replace(settings, max_rounds=1), journal)
+    assert values(journal.entries(), "event", "round_no", "attempt") == [("best", 1, 4), ("stop", 1, 4)]
 
 
 def test_test_labels_never_reach_the_model(spark, fit, training):
@@ -95,11 +206,15 @@ def test_the_encoder_uses_the_reported_codes(fit, training):
     assert used["area"] == list(AREA_MINUTES)
 
 
-def test_too_many_categories_cost_only_areas_their_codes(training):
-    assert Encoder.learn(training.tally, max_categories=12).code_counts == [3, 8, 4]
+def test_each_of_very_many_areas_gets_a_code_and_a_prediction(spark):
+    cells = [(f"area-{number % 10_050}", 0, 16, 4 + number % 2 * 6) for number in range(15_000)]
+    many = TrainingSet.from_extract(labelled(spark, cells), UNTRIMMED)
+    fit = fit_model(many, replace(QUICK, max_rounds=1, learning_rate=1, feature_share=1))
+    assert Encoder.learn(many.tally).code_counts == [10_051, 2, 2]
+    assert max(rmse_by_split(fit.metrics()).values()) < 0.01
 
 
-def test_a_fit_that_grows_in_steps_stops_where_one_long_fit_would(spark, training, tmp_path):
+def test_a_fit_stops_where_the_curve_of_a_longer_one_says(spark, training, tmp_path):
     settings = replace(QUICK, max_rounds=24, learning_rate=1.0, max_depth=2)
     whole_curve = fit_model(training, settings).valid_rmse
     best, stop = stopping_point(whole_curve, patience=2)

@@ -13,13 +13,15 @@ from doorstep.model.boosting import fit_model
 from doorstep.operators.cleaning import EmptyExtractError
 from doorstep.operators.training_set import TrainingSet
 from doorstep.plans.daily_run import run_training
+from doorstep.plans.item_tables import MergedItems
 from doorstep.plans.model_store import ModelStore
 from doorstep.plans.pointers import rebuild_pointers
+from doorstep.plans.refresh import StoredQuotes, refresh_day
 from doorstep.plans.run_record import describe_run
 from doorstep.plans.scoring import score_stops
 from doorstep.reports.registry import audit_runs
 from doorstep.settings import Boosting
-from doorstep.sources.tables import ARTIFACT_FILES, DELIVERY_ITEMS, PLANNED_STOPS
+from doorstep.sources.tables import ARTIFACT_FILES, DELIVERY_ITEMS, ITEM_CHANGES, PLANNED_STOPS
 from tests.building import build, values
 
 TODAY = datetime(2024, 4, 10, 3)
@@ -100,6 +102,35 @@ def test_a_half_written_bundle_is_never_published_and_is_kept_when_replaced(stor
     assert not leftover.exists() and any(path.name == "leftover" for path in written_at(store))
 
 
+def test_a_refresh_that_fails_or_is_repeated_changes_nothing(spark, store, no_items, small_dir, tmp_path):
+    table, stops = str(tmp_path / "items"), PLANNED_STOPS.load(spark, small_dir)
+    items, quotes = MergedItems(spark, table), StoredQuotes(spark, store.root.path)
+    items.load(no_items)
+    quotes.quote(stops)
+    before = written_at(store)
+    with pytest.raises(EmptyExtractError):
+        refresh_day(items, build(spark, ITEM_CHANGES, []), stops, TODAY, store.root.path)
+    assert written_at(store) == before
+
+    items.load(DELIVERY_ITEMS.load(spark, small_dir))
+    inputs = [f"{small_dir}/{source.name}.parquet" for source in (ITEM_CHANGES, PLANNED_STOPS)]
+    command = ["refresh", table, *inputs, store.root.path, f"--as-of={TODAY}", "--max-rounds=2"]
+    main(command)
+    assert quotes.read().count() == stops.count()
+    assert quotes.read().agg(F.max("model_version")).first()[0] == store.latest_version() == VERSION
+    refreshed = written_at(store), items.files()
+    main(command)
+    assert (written_at(store), items.files()) == refreshed
+
+
+def test_an_export_holds_all_that_scoring_needs(spark, store, fit, tmp_path):
+    main(["export", store.root.path, str(tmp_path / "export")])
+    nodes, codes, means = (spark.read.parquet(str(tmp_path / "export" / name)) for name in ("nodes", "codes", "means"))
+    assert nodes.count() == sum(map(len, fit.bundle.trees))
+    assert values(codes) == values(fit.bundle.encoder.code_table(spark))
+    assert values(means) == values(fit.bundle.means.table.rows)
+
+
 def test_scoring_needs_a_published_run(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="No run is published"):
         score_stops(PLANNED_STOPS.load(spark, small_dir), str(tmp_path), str(tmp_path / "scores"))
