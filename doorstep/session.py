@@ -14,6 +14,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Joins that are too large to broadcast rely on adaptive execution to split their hot keys.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,11 +29,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Joins that are too large to broadcast rely on adaptive execution to split their hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where the lookup side of such a join is small per task, the large side need not be sorted.
+    **SKEW_SETTINGS,
+    # Where the lookup side of a shuffle join is small per task, the large side need not be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     **STATE_SETTINGS,
 }

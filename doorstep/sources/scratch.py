@@ -18,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.session import SKEW_SETTINGS, use_defaults
 from doorstep.sources.files import Location
 from doorstep.sources.tables import write_table
 
@@ -104,7 +105,10 @@ class Measured:
         against an aggregate that is still part of the same plan, hence the stored table.
         """
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return F.broadcast(self.rows) if self.size_bytes <= limit else self.rows
+        if self.size_bytes <= limit:
+            return F.broadcast(self.rows)
+        use_defaults(self.rows.sparkSession, SKEW_SETTINGS)
+        return self.rows
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

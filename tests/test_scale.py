@@ -46,6 +46,14 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, capsys):
         assert ("Broadcast" in plan_of(session.range(9).join(table.lookup, "id"), capsys)) == is_broadcast
 
 
+def test_a_lookup_beyond_the_limit_has_hot_keys_split_in_any_session(spark):
+    session, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.unset(setting)
+    session.conf.set("spark.doorstep.maxBroadcastBytes", "0")
+    session.range(9).join(Measured.store(session.range(1)).lookup, "id")
+    assert session.conf.get(setting) == "true"
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     def file_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://"))
