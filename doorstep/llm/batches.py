@@ -7,14 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from doorstep.session import use_defaults
+
 BATCH_BYTES = 8 * 1024 * 1024
 
 
 def bound_batches(spark: SparkSession) -> None:
     """Keep the batches that Python workers receive small, unless the session has chosen a size itself."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    use_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -77,11 +77,11 @@ def encode(
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("Chunks need at least one character, and their overlap cannot be negative.")
     bound_batches(docs.sparkSession)
-    splitter = vocabulary.splitter()
+    splitter, ranks = vocabulary.splitter(), vocabulary.ranks
 
     @F.arrow_udf("array<int>")
     def encode_single(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _PieceEncoder(vocabulary.ranks)
+        encoder = _PieceEncoder(ranks)
         for texts in batches:
             yield encoder.encode(map(splitter.findall, texts.to_pylist()))
 
@@ -97,7 +97,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def encode_stitched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _PieceEncoder(vocabulary.ranks)
+        encoder = _PieceEncoder(ranks)
         for texts in batches:
             parts = ((text.values.field("body").tolist(), text.values.field("lengths").tolist()) for text in texts)
             yield encoder.encode(stitch(bodies, lengths, splitter) for bodies, lengths in parts)

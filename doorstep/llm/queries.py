@@ -29,7 +29,6 @@ from doorstep.sources.tables import Table
 DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 )
-EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 16
@@ -122,7 +121,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95 or more, its group, and whether it is the one that is kept."""
-    return embedding_duplicates(EMBEDDINGS.load(spark, data_dir))
+    return embedding_duplicates(_embeddings(spark, data_dir))
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,10 +152,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
-    vectors = EMBEDDINGS.load(spark, data_dir).withColumn("embedding", quantize(F.col("embedding"), 256))
+    vectors = _embeddings(spark, data_dir).withColumn("embedding", quantize(F.col("embedding"), 256))
     return MTreeIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's embeddings, in whichever precision they are stored."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+
+
 def _counts(spans: Column, field: str, values: Sequence[str]) -> list[Column]:
     """For each value, the number of spans that have it in `field`, as `n_<value>`."""
     held = spans[field]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from doorstep.llm.queries import DOCUMENTS
 from doorstep.sources.tables import small_table
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "12 + 34", "ÄÖ äö \U0001f69a é", "nul\x00l ﻿\x1cend\x0bword"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "12 + 34", "ÄÖ äö \U0001f69a\u00a0e\u0301", "nul\x00l \ufeff\x1cend\x0bword"]
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = ("row", "id", "size", "total", "before", "version", "kind", "count", "value", "_salt", "a.b")

@@ -14,7 +14,7 @@ from doorstep.llm.queries import VOCABULARY_FILE, token_round_trip
 from doorstep.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, keeps_clashes, prose, records, texts_table, with_clashes, write_texts
 
-FRAGMENTS = ["'", "s", "l", "ll", "re", " ", "  ", "\n", " ", "a", "é", "1", "22", "!", "\U0001f69a", "՘"]
+FRAGMENTS = ["'", "s", "l", "ll", "re", " ", "  ", "\n", "\u00a0", "a", "é", "1", "22", "!", "\U0001f69a", "\u0558"]
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ PLAIN_RULES = {
     "hex": ("[0-9a-f]+", 0, 24),
 }
 FRAGMENTS = [
-    *("token", "API_KEY", "apikey", "Passwd", "toKen", "=", ": ", " ", "'", '"', "\n", "é", "\U0001f69a"),
+    *("token", "API_KEY", "apikey", "Passwd", "to\u212aen", "=", ": ", " ", "'", '"', "\n", "é", "\U0001f69a"),
     *("AKIA", "Q7W8E9R0", "0123456789ab", "cdef", "x_y"),
 ]
 

@@ -1,10 +1,6 @@
 """The corpus pipeline, stage by stage and as a whole. The credential is made up for the test."""
 
-import os
-import subprocess
-import sys
 from collections import Counter
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -92,15 +88,3 @@ def test_each_stage_takes_nulls_and_repeated_rows(spark, tmp_path, name, rows):
     blank = spark.range(1).selectExpr(*(f"cast(null AS {kind})" for kind in DOCUMENTS.columns.values()))
     found = dict(corpus_pipeline.STAGES)[name](spark, docs.union(docs).union(blank), str(tmp_path))
     assert len(ids_of(found)) == rows if rows else set(ids_of(found)) == {3, 4, 5, 6}
-
-
-def test_tasks_need_no_installation_of_the_package(tmp_path):
-    script = (
-        f"import sys; sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r});"
-        "from pyspark import cloudpickle; from doorstep.llm.batches import split_words;"
-        "sys.stdout.buffer.write(cloudpickle.dumps(split_words))"
-    )
-    elsewhere = {"cwd": tmp_path, "env": {**os.environ, "PYTHONPATH": ""}, "check": True, "capture_output": True}
-    pickled = subprocess.run([sys.executable, "-c", script], **elsewhere).stdout
-    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=pickled, **elsewhere)

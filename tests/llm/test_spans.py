@@ -28,7 +28,7 @@ def test_overlapping_spans_are_replaced_as_one(spark):
     cases = [
         ("0123456789", [("b", 2, 4), ("a", 2, 6), ("c", 5, 7), ("d", 7, 8)], "01[A][D]89"),
         ("0123456789", [("a", 0, 10), ("b", 1, 2), ("c", 4, 5)], "[A]"),
-        ("﻿\U0001f69axx﻿é", [("a", 2, 4)], "﻿\U0001f69a[A]﻿é"),
+        ("\ufeff\U0001f69axx\ufeffé", [("a", 2, 4)], "\ufeff\U0001f69a[A]\ufeffé"),
         ("clean", [], "clean"),
         (None, [], None),
     ]
