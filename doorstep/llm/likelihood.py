@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from doorstep.llm.batches import bound_batches, list_array, split_words
 from doorstep.llm.columns import carry, seeded_fraction
 from doorstep.llm.gru import END, Network, Recurrence
-from doorstep.llm.skew import salted_join
+from doorstep.llm.skew import most_frequent, salted_join
 from doorstep.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -163,7 +163,7 @@ def _lexicon(word_counts: DataFrame, named_words: int, listed_words: int) -> Lex
     ends = F.when(F.col("word") == _END_WORD, F.col("count"))
     documents, tokens, distinct = word_counts.agg(F.sum(ends), F.sum("count"), F.count("*")).first()
     short_words = word_counts.where(F.octet_length("word").between(1, _LONGEST_LISTED_BYTES))
-    listed = short_words.orderBy(F.desc("count"), "word").limit(listed_words).toArrow()
+    listed = most_frequent(short_words, "word", listed_words).toArrow()
     words, counts = listed["word"].combine_chunks(), listed["count"].to_numpy()
     return Lexicon(words, counts, min(named_words, len(words)), documents or 0, tokens or 0, distinct)
 
