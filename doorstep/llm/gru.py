@@ -157,14 +157,15 @@ class Network:
         hidden, steps = self.settings.hidden, []
         drives = layers.input @ layers.embedding.take(inputs, axis=0).transpose(0, 2, 1)
         drives += layers.gate_bias
-        for drive, goes_on in zip(drives, (inputs != END).astype(state.dtype)):
-            previous = state * goes_on
-            recalled = layers.recurrent @ previous
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[hidden:] + recalled[hidden:]))
-            reset, update = gates[:hidden], gates[hidden:]
-            candidate = np.tanh(drive[:hidden] + reset * recalled[:hidden])
-            state = candidate + update * (previous - candidate)
-            steps.append(_Step(previous, reset, update, recalled[:hidden], candidate, state))
+        with np.errstate(over="ignore"):
+            for drive, goes_on in zip(drives, (inputs != END).astype(state.dtype)):
+                previous = state * goes_on
+                recalled = layers.recurrent @ previous
+                gates = _sigmoid(drive[hidden:] + recalled[hidden:])
+                reset, update = gates[:hidden], gates[hidden:]
+                candidate = 2 * _sigmoid(drive[:hidden] + reset * recalled[:hidden], steepness=2) - 1
+                state = candidate + update * (previous - candidate)
+                steps.append(_Step(previous, reset, update, recalled[:hidden], candidate, state))
         return steps
 
     def _predict(
@@ -182,7 +183,8 @@ class Network:
 
         chances, by_states = np.zeros(len(targets)), np.zeros_like(states)
         for rows, span, picks in choices:
-            logits = layers.output[rows] @ states[span].T + layers.output_bias[rows]
+            logits = layers.output[rows] @ states[span].T
+            logits += layers.output_bias[rows]
             logits -= logits.max(axis=0)
             odds, picked = np.exp(logits), (picks, np.arange(len(picks)))
             total = odds.sum(axis=0)
@@ -220,6 +222,11 @@ class Network:
             column[:] = np.bincount(inputs.ravel(), by_input.ravel(), len(column))
 
 
+def _sigmoid(values: np.ndarray, steepness: int = 1) -> np.ndarray:
+    """The logistic function. It also gives the hyperbolic tangent, in under half the time of NumPy's own."""
+    return 1 / (1 + np.exp(-steepness * values))
+
+
 def _states(steps: list[_Step]) -> np.ndarray:
     """The states by time and lane."""
     return np.array([step.state for step in steps]).transpose(0, 2, 1).copy()
