@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import as_matrix, bound_batches, list_array, offsets_of
@@ -83,8 +83,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the whole texts of all rows that have a label and a letter; other rows are ignored.
 
-    The n-grams are counted over all of them, repeats included. At most `calibration_texts` per
-    language then set each bit's scale and reliability. Without any such row, the model knows only `und`.
+    The n-grams are counted over all of them, repeats included. A sample of at most
+    `calibration_texts` times the number of languages then sets each bit's scale and reliability.
+    Without any such row, the model knows only `und`.
     """
     spark = labelled.sparkSession
     bound_batches(spark)
@@ -109,7 +110,7 @@ def fit_languages(
         languages = F.broadcast(small_table(spark, described, schema))
         weights = _bit_weights(counts.join(languages, "label"), codewords)
 
-    numbers, means = _calibration_sample(rows.join(languages, "label"), weights, calibration_texts)
+    numbers, means = _calibration_sample(rows.join(languages, "label"), weights, len(names), calibration_texts)
     balance = len(numbers) / len(names) / np.bincount(numbers)[numbers]
     calibration = np.array([_fit_logistic(*bit, balance) for bit in zip(means.T, codewords[numbers].T)])
     right = np.ones(codewords.shape)
@@ -213,22 +214,23 @@ def _bit_weights(counts: DataFrame, codewords: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _calibration_sample(rows: DataFrame, weights: np.ndarray, per_language: int) -> tuple[np.ndarray, np.ndarray]:
-    """The language numbers and mean weights of at most `per_language` texts of each language."""
+def _calibration_sample(
+    rows: DataFrame, weights: np.ndarray, languages: int, per_language: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The language numbers and mean weights of distinct texts, drawn evenly from the languages."""
 
     @F.arrow_udf("array<float>")
     def mean_weights(texts: pa.Array) -> pa.Array:
         return list_array(_mean_weights(texts, weights)[0].astype(np.float32).ravel(), [len(weights)] * len(texts))
 
-    place = F.row_number().over(Window.partitionBy("number").orderBy("lot"))
+    drawn = rows.withColumn("lot", seeded_fraction(0, "text") * F.col("texts")).where(F.col("lot") < per_language)
     sample = (
-        rows.withColumn("lot", seeded_fraction(0, "text"))
-        .where(F.col("lot") * F.col("texts") < 2 * per_language)
-        .select("number", "lot", mean_weights("text").alias("means"))
-        .withColumn("place", place)
-        .where(F.col("place") <= per_language)
+        drawn.withColumn("means", mean_weights("text"))
+        .groupBy("lot", "number")
+        .agg(F.min("means").alias("means"))
+        .orderBy("lot", "number")
+        .limit(per_language * languages)
         .toArrow()
-        .sort_by([("number", "ascending"), ("place", "ascending")])
     )
     return sample["number"].to_numpy(), as_matrix(sample["means"], len(weights)).astype(float)
 
