@@ -24,8 +24,8 @@ PREDICTION = "predicted_minutes"
 class Bundle:
     """Predicts the minutes of one item from its area, weekday and hour, any of which may be null or unseen.
 
-    Such an input enters the trees with its fallback average, and gets the average effect of the
-    feature that is unknown. The features that are known count as always.
+    Such an input gets the trees' average effect of the feature that is unknown. The features that
+    are known count as always.
 
     Attributes:
         means: The train split's averages, from which the fourth feature is looked up.

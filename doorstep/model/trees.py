@@ -50,19 +50,21 @@ def leaf_shares(tree: Tree, inputs: dict[str, np.ndarray]) -> np.ndarray:
     """Per leaf and row, how much of the row arrives there.
 
     A row with an unknown category goes both ways at a split on it, in the proportion of the train
-    rows. It thus gets that feature's average effect, and the full effect of the others.
+    rows. It thus gets that feature's average effect, and the full effect of the others. Since
+    `mean_minutes` mostly tells areas apart, an unknown area goes both ways there too.
     """
     shares = {1: np.ones(len(inputs["mean_minutes"]))}
     for number, node in tree.items():
         if node.feature is None:
             continue
+        left_share = tree[2 * number].train_rows / node.train_rows
         if node.feature in CATEGORICAL_FEATURES:
             by_code = np.zeros(max(inputs[node.feature].max(initial=0), node.left_codes[-1]) + 2)
             by_code[node.left_codes] = 1
-            by_code[UNKNOWN] = tree[2 * number].train_rows / node.train_rows
+            by_code[UNKNOWN] = left_share
             goes_left = by_code[inputs[node.feature]]
         else:
-            goes_left = inputs[node.feature] <= node.threshold
+            goes_left = np.where(inputs["area"] == UNKNOWN, left_share, inputs[node.feature] <= node.threshold)
         shares[2 * number] = shares[number] * goes_left
         shares[2 * number + 1] = shares.pop(number) - shares[2 * number]
     return np.array([shares[number] for number in leaves_of(tree)])

@@ -143,7 +143,7 @@ def test_interval_bounds_move_smoothly_from_the_pooled_errors_to_a_bands_own(spa
         bounds = predict_with_intervals(fit.bundle, small_table(spark, [("", 0, 16)], INPUTS), held_out).first()
         return bounds.upper_minutes - bounds.lower_minutes
 
-    assert [width(rows) for rows in (2, 198, 202, 2000)] == pytest.approx([4.08, 5.6, 5.6, 5.95], abs=0.02)
+    assert [width(rows) for rows in (2, 198, 202, 2000)] == pytest.approx([4.03, 5.6, 5.6, 5.95], abs=0.02)
 
 
 def test_a_fit_carries_on_from_its_journal_unless_its_settings_changed(spark, training, tmp_path, monkeypatch, caplog):
