@@ -7,7 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.skew import salted_join
@@ -24,8 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links never grow in number, the steps grow with the logarithm of the longest chain, and each is
     stored, so a lost executor costs one step at most.
     """
-    joined_up = links.hint("rebalance").mapInArrow(_join_up, "node bigint, root bigint")
-    edges = _stored_edges(joined_up, "node", "root")
+    # Sorted, a repeated task joins up the very same links, so that its output fits with that of its first attempt.
+    dealt = links.hint("rebalance").sortWithinPartitions(*links.columns)
+    edges = _stored_edges(dealt.mapInArrow(_join_up, "node bigint, root bigint"), "node", "root")
     move_high_ends = True
     while True:
         smallest, is_settled = _smallest_neighbours(edges)
@@ -40,6 +41,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         move_high_ends = not move_high_ends
 
 
+def with_more_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """What `connected_components` would give with a stored table of further links. Only their roots are searched."""
+    ends = links.select(F.struct("*").alias("link"), F.explode(F.array("*")).alias("node"))
+    root = F.coalesce("component", "node")
+    between_roots = salted_join(ends, components, "node", "link", "left").groupBy("link").agg(F.min(root), F.max(root))
+    merged = connected_components(between_roots.drop("link").toDF("low", "high"))
+    moved = salted_join(components, merged.toDF("component", "merged"), "component", "node", "left")
+    return merged.union(moved.select("node", F.coalesce("merged", "component")))
+
+
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Within one task: for each of `count` numbered nodes, the smallest that the links lead to."""
     ends, partners, roots = np.concatenate([left, right]), np.concatenate([right, left]), np.arange(count)
@@ -65,7 +76,5 @@ def _smallest_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:
     """The nodes that have a smaller neighbour, with the smallest, and whether none of them has a second link."""
     both_ways = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
     nodes = both_ways.groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("links"))
-    observation = Observation()
     hanging = nodes.where(F.col("smallest") < F.col("node"))
-    stored = materialize(hanging.observe(observation, F.count_if(F.col("links") > 1).alias("unsettled")).drop("links"))
-    return stored, not observation.get["unsettled"]
+    return hanging.drop("links"), not hanging.where(F.col("links") > 1).count()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.columns import quotient
-from doorstep.llm.components import connected_components
+from doorstep.llm.components import connected_components, with_more_links
 from doorstep.llm.shingles import shingle_sets, token_frequency
 from doorstep.llm.skew import salted_join
 from doorstep.sources.scratch import as_lookup, materialize
@@ -101,7 +101,7 @@ class JaccardIndex:
         components = connected_components(self._verified(self.postings.withColumnRenamed("pivot", "other")))
         bridges = materialize(self._verified(self._pairs_across(components)))
         if not bridges.isEmpty():
-            components = connected_components(components.union(bridges))
+            components = with_more_links(components, bridges)
         labelled = salted_join(self.documents, components.withColumnRenamed("node", "doc"), "doc", "id", "left")
         return labelled.select(
             F.col("id").alias("doc_id"),

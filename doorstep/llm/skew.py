@@ -35,7 +35,7 @@ def salted_join(many: DataFrame, other: DataFrame, key: str, spread_by: str, how
 
 
 def most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
-    """The `limit` rows of a stored table with the highest `count`, in order, ties by `key`.
+    """The `limit` rows with the highest `count`, in order, ties by `key`. `counts` is read twice.
 
     A plain top-k gathers that many rows from every task. A histogram of the counts rules nearly all out first.
     """

@@ -2,19 +2,26 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from doorstep.llm.components import connected_components
-from doorstep.llm.skew import salted_join
+from doorstep.llm.components import connected_components, with_more_links
+from doorstep.llm.skew import most_frequent, salted_join
 from doorstep.sources.tables import small_table
 from tests.building import values
 from tests.llm.corpora import smallest_reachable
 
 
-def test_a_salted_join_gives_the_plain_rows_from_many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session that spreads even a few rows over all its tasks."""
+    spread = spark.newSession()
+    spread.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return spread
+
+
+def test_a_salted_join_gives_the_plain_rows_from_many_tasks(session):
     many = session.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
     other = small_table(session, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key bigint, name string")
     for how in ("inner", "left"):
@@ -23,9 +30,21 @@ def test_a_salted_join_gives_the_plain_rows_from_many_tasks(spark):
     assert tasks.agg(F.max("count")).first()[0] < 6000 / 2
 
 
-def test_long_chains_and_large_stars_find_their_smallest_node(spark):
+def test_long_chains_and_large_stars_find_their_smallest_node(session):
+    def expected(links):
+        roots = smallest_reachable({node for link in links for node in link}, links)
+        return sorted((node, root) for node, root in roots.items() if node != root)
+
     chain = Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 900)), (-3, -2), (-2, -3), (99, 99)]
-    expected = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(small_table(spark, links, "one bigint, other bigint"))
-    assert values(found) == sorted((node, root) for node, root in expected.items() if node != root)
+    found = connected_components(small_table(session, links, "one bigint, other bigint"))
+    assert values(found) == expected(links)
+
+    more = [(39, 950), (950, 777), (5, 6), (-2, -9), (960, 961)]
+    assert values(with_more_links(found, small_table(session, more, "a bigint, b bigint"))) == expected(links + more)
+
+
+def test_the_most_frequent_rows_are_those_of_a_plain_sort(session):
+    counts = session.range(1, 3000).withColumn("count", F.floor(5000 / F.col("id")))
+    for limit in (1, 700, 5000):
+        assert most_frequent(counts, "id", limit).collect() == counts.orderBy(F.desc("count"), "id").take(limit)
