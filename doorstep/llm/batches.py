@@ -9,12 +9,10 @@ from pyspark.sql import SparkSession
 
 from doorstep.session import use_defaults
 
-BATCH_BYTES = 8 * 1024 * 1024
 
-
-def bound_batches(spark: SparkSession) -> None:
+def bound_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Keep the batches that Python workers receive small, unless the session has chosen a size itself."""
-    use_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+    use_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": f"{megabytes}m"})
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,9 @@ END = 0
 
 _MOMENTUM, _SQUARES_MOMENTUM = 0.9, 0.99
 _MAX_GRADIENT_NORM = 1.0
-_MAX_SCORING_WINDOW = 256
+
+# Scoring keeps no gradients, so it reads longer windows: this many symbols at once, in at most so many steps.
+_SCORED_AT_ONCE, _MAX_SCORING_WINDOW = 16_384, 1_024
 
 
 @dataclass(frozen=True)
@@ -46,23 +49,22 @@ class Recurrence:
 
 
 class _Layers(NamedTuple):
-    """Views of a flat array of weights. The output has a row per symbol and then one per class."""
+    """Views of a flat array of weights. The output has a row per symbol, then one per class, bias last."""
 
     embedding: np.ndarray
     input: np.ndarray
     recurrent: np.ndarray
     gate_bias: np.ndarray
     output: np.ndarray
-    output_bias: np.ndarray
 
 
 class _Step(NamedTuple):
-    """One time step of all lanes, with a column per lane."""
+    """One time step of all lanes, with a column per lane. `admitted` is -2 times what passes the reset gate."""
 
     previous: np.ndarray
     reset: np.ndarray
     update: np.ndarray
-    recalled: np.ndarray
+    admitted: np.ndarray
     candidate: np.ndarray
     state: np.ndarray
 
@@ -83,8 +85,7 @@ class Network:
             (gates, settings.embedding),
             (gates, settings.hidden),
             (gates, 1),
-            (outputs, settings.hidden),
-            (outputs, 1),
+            (outputs, settings.hidden + 1),
         ]
         self.offsets = offsets_of([rows * columns for rows, columns in self.shapes])
 
@@ -95,7 +96,7 @@ class Network:
         for matrix in (layers.embedding, layers.input, layers.recurrent):
             matrix[:] = random.normal(0, matrix.shape[1] ** -0.5, matrix.shape)
         class_shares = np.bincount(self.class_of, self.shares)
-        layers.output_bias[:, 0] = np.log(np.concatenate([self.shares / class_shares[self.class_of], class_shares]))
+        layers.output[:, -1] = np.log(np.concatenate([self.shares / class_shares[self.class_of], class_shares]))
         return weights
 
     def train(self, weights: np.ndarray, streams: Iterable[np.ndarray]) -> tuple[np.ndarray, int]:
@@ -121,12 +122,16 @@ class Network:
             lanes = longest_first[first : first + self.settings.lanes]
             state, done = np.zeros((self.settings.hidden, len(lanes)), weights.dtype), 0
             while len(lanes):
-                window = min(self.settings.window * self.settings.lanes // len(lanes), _MAX_SCORING_WINDOW)
+                window = min(1 + _SCORED_AT_ONCE // len(lanes), _MAX_SCORING_WINDOW)
                 places = np.arange(done, min(done + window, lengths[lanes[0]]))[:, None]
                 is_text, at = places < lengths[lanes], np.minimum(starts[lanes] + places, len(symbols) - 1)
                 steps = self._read(layers, inputs[at], state)
-                chances, _ = self._predict(layers, _states(steps)[is_text], symbols[at][is_text])
-                totals[lanes] += np.bincount(is_text.nonzero()[1], chances)
+                order, states, choices = self._by_class(steps, symbols[at], is_text)
+                chances = np.zeros(len(order), weights.dtype)
+                for rows, span, picks in choices:
+                    logits = _logits(layers.output[rows], states[span])
+                    chances[span] += logits.take(picks) - np.log(np.exp(logits, out=logits).sum(axis=0))
+                totals[lanes] += np.bincount(order % len(lanes), chances)
                 done += len(places)
                 lanes = lanes[lengths[lanes] > done]
                 state = steps[-1].state[:, : len(lanes)]
@@ -143,9 +148,7 @@ class Network:
             is_text, read = at < len(symbols), inputs.take(at, mode="clip")
             gradient = np.zeros_like(weights)
             slopes, steps = self._layers(gradient), self._read(layers, read, state)
-            states = _states(steps)
-            by_states = np.zeros_like(states)
-            by_states[is_text] = self._predict(layers, states[is_text], symbols[at[is_text]], slopes)[1]
+            by_states = self._output_slopes(layers, steps, symbols.take(at, mode="clip"), is_text, slopes)
             self._propagate_back(layers, read, steps, by_states, slopes)
             state = steps[-1].state
             yield gradient / int(is_text.sum())
@@ -154,50 +157,69 @@ class Network:
         return _Layers(*map(np.reshape, np.split(weights, self.offsets[1:-1]), self.shapes))
 
     def _read(self, layers: _Layers, inputs: np.ndarray, state: np.ndarray) -> list[_Step]:
+        """Both activations come from one exponential, in place: 1 / (1 + exp(-x)), and 2 / (1 + exp(-2x)) - 1."""
         hidden, steps = self.settings.hidden, []
-        drives = layers.input @ layers.embedding.take(inputs, axis=0).transpose(0, 2, 1)
-        drives += layers.gate_bias
+        one, two = np.ones((), state.dtype), np.full((), 2, state.dtype)
+        factors = np.repeat([-two, -one, -one], hidden)[:, None]
+        recurrent = factors * layers.recurrent
+        drives = (factors * layers.input) @ layers.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        drives += factors * layers.gate_bias
+        goes_on = (inputs != END).astype(state.dtype)
         with np.errstate(over="ignore"):
-            for drive, goes_on in zip(drives, (inputs != END).astype(state.dtype)):
-                previous = state * goes_on
-                recalled = layers.recurrent @ previous
-                gates = _sigmoid(drive[hidden:] + recalled[hidden:])
+            for candidate, gates, kept in zip(drives[:, :hidden], drives[:, hidden:], goes_on):
+                previous = state * kept
+                recalled = recurrent.dot(previous)
+                gates += recalled[hidden:]
+                np.divide(one, np.add(np.exp(gates, gates), one, gates), gates)
                 reset, update = gates[:hidden], gates[hidden:]
-                candidate = 2 * _sigmoid(drive[:hidden] + reset * recalled[:hidden], steepness=2) - 1
-                state = candidate + update * (previous - candidate)
-                steps.append(_Step(previous, reset, update, recalled[:hidden], candidate, state))
+                admitted = reset * recalled[:hidden]
+                candidate += admitted
+                np.divide(two, np.add(np.exp(candidate, candidate), one, candidate), candidate)
+                candidate -= one
+                state = previous - candidate
+                state *= update
+                state += candidate
+                steps.append(_Step(previous, reset, update, admitted, candidate, state))
         return steps
 
-    def _predict(
-        self, layers: _Layers, states: np.ndarray, targets: np.ndarray, slopes: _Layers | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each target's log probability. With `slopes`, also fill in the output's and return those by the states."""
-        order = np.argsort(self.class_of[targets], kind="stable")
-        states, targets = states.take(order, axis=0), targets[order]
-        classes = self.class_of[targets]
-        bounds = np.searchsorted(classes, np.arange(len(self.class_starts))).tolist()
-        choices = [(slice(len(self.shares), None), slice(None), classes)]
-        for low, high, first, last in zip(self.class_starts, self.class_starts[1:], bounds, bounds[1:]):
+    def _by_class(
+        self, steps: list[_Step], targets: np.ndarray, is_text: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
+        """The window's places sorted by their targets' classes, their states with a 1 added, and each softmax.
+
+        A softmax is given by its rows of the output, its span of the places, and the targets' places among its logits.
+        """
+        (places,) = is_text.ravel().nonzero()
+        order = places[np.argsort(self.class_of[targets.take(places)], kind="stable")]
+        states = np.ones((*targets.shape, self.settings.hidden + 1), steps[0].state.dtype)
+        states[..., :-1] = np.array([step.state for step in steps]).transpose(0, 2, 1)
+        targets, columns = targets.take(order), np.arange(len(order))
+        classes = self.class_of[targets].astype(np.intp)
+        counts = np.bincount(classes)
+        bounds = offsets_of(counts)
+        picks = (targets - self.class_starts[classes]) * counts[classes] + columns - bounds[classes]
+        choices = [(slice(len(self.shares), None), slice(None), classes * len(order) + columns)]
+        for (low, high), (first, last) in zip(pairwise(self.class_starts.tolist()), pairwise(bounds.tolist())):
             if last > first and high - low > 1:
-                choices.append((slice(low, high), slice(first, last), targets[first:last] - low))
-
-        chances, by_states = np.zeros(len(targets)), np.zeros_like(states)
+                choices.append((slice(low, high), slice(first, last), picks[first:last]))
+        return order, states.reshape(is_text.size, -1).take(order, axis=0), choices
+
+    def _output_slopes(
+        self, layers: _Layers, steps: list[_Step], targets: np.ndarray, is_text: np.ndarray, slopes: _Layers
+    ) -> np.ndarray:
+        """Fill in the slopes of the summed loss by the output, and return those by the states, per time and lane."""
+        order, states, choices = self._by_class(steps, targets, is_text)
+        by_sorted = np.zeros((len(order) + 1, states.shape[1]), states.dtype)
         for rows, span, picks in choices:
-            logits = layers.output[rows] @ states[span].T
-            logits += layers.output_bias[rows]
-            logits -= logits.max(axis=0)
-            odds, picked = np.exp(logits), (picks, np.arange(len(picks)))
-            total = odds.sum(axis=0)
-            chances[span] += logits[picked] - np.log(total)
-            if slopes is not None:
-                odds /= total
-                odds[picked] -= 1
-                slopes.output[rows] = odds @ states[span]
-                slopes.output_bias[rows, 0] = odds.sum(axis=1)
-                by_states[span] += odds.T @ layers.output[rows]
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return chances[back], by_states if slopes is None else by_states.take(back, axis=0)
+            errors = _logits(layers.output[rows], states[span])
+            errors /= np.exp(errors, out=errors).sum(axis=0)
+            errors.ravel()[picks] -= 1
+            np.dot(errors, states[span], out=slopes.output[rows])
+            by_sorted[:-1][span] += errors.T.dot(layers.output[rows])
+        # The places beyond the text take the spare row of zeros.
+        back = np.full(is_text.shape, len(order))
+        back.put(order, np.arange(len(order)))
+        return by_sorted.take(back, axis=0)[..., :-1]
 
     def _propagate_back(
         self, layers: _Layers, inputs: np.ndarray, steps: list[_Step], by_states: np.ndarray, slopes: _Layers
@@ -208,7 +230,7 @@ class Network:
             by_renewal = by_state * (1 - step.update)
             by_candidate = by_renewal * (1 - step.candidate**2)
             by_recalled = by_candidate * step.reset
-            by_reset = by_recalled * step.recalled * (1 - step.reset)
+            by_reset = by_candidate * step.admitted * (step.reset - 1) / 2
             by_gates = np.concatenate([by_recalled, by_reset, by_renewal * (step.state - step.candidate)])
             slopes.recurrent[:] += by_gates @ step.previous.T
             carried = (by_state * step.update + layers.recurrent.T @ by_gates) * (inputs[time] != END)
@@ -222,11 +244,8 @@ class Network:
             column[:] = np.bincount(inputs.ravel(), by_input.ravel(), len(column))
 
 
-def _sigmoid(values: np.ndarray, steepness: int = 1) -> np.ndarray:
-    """The logistic function. It also gives the hyperbolic tangent, in under half the time of NumPy's own."""
-    return 1 / (1 + np.exp(-steepness * values))
-
-
-def _states(steps: list[_Step]) -> np.ndarray:
-    """The states by time and lane."""
-    return np.array([step.state for step in steps]).transpose(0, 2, 1).copy()
+def _logits(output: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """A column of logits per state, the highest of each being 0."""
+    logits = output.dot(states.T)
+    logits -= logits.max(axis=0)
+    return logits

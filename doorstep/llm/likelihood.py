@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -36,6 +36,9 @@ _OTHER, _FIRST_NAMED = 1, 2
 
 _LONGEST_LISTED_BYTES = 64
 
+# A batch takes as many steps as its longest text has words, so larger batches cost less per word.
+_BATCH_MEGABYTES = 8
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -103,7 +106,7 @@ def fit_recurrent_model(
     a table, so that number changes the cost and not the scores. Without documents, nothing
     is known, and both scores of every text are 0.
     """
-    bound_batches(docs.sparkSession)
+    bound_batches(docs.sparkSession, _BATCH_MEGABYTES)
     texts = docs.select(F.col(text_column).alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count bigint")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -111,9 +114,10 @@ def fit_recurrent_model(
 
     network = Network(lexicon.symbol_shares(), settings)
     weights = network.first_weights()
+    named = replace(lexicon, words=lexicon.words.take(np.arange(lexicon.named)), counts=lexicon.counts[: lexicon.named])
     lot = seeded_fraction(settings.seed, "text")
     for low, high in pairwise([0.0, *average_after, 1.0]):
-        weights = _train_and_average(texts.where((lot >= low) & (lot < high)), lexicon, network, weights)
+        weights = _train_and_average(texts.where((lot >= low) & (lot < high)), named, network, weights)
     return RecurrentModel(word_counts, lexicon, network, weights)
 
 
@@ -124,7 +128,7 @@ def score_texts(docs: DataFrame, model: RecurrentModel, *, text_column: str = "t
     smoothed unigram model and under the recurrent one. A null or empty text is its end alone. Every
     row is scored on its own, repeated or not, and columns of these names are replaced.
     """
-    bound_batches(docs.sparkSession)
+    bound_batches(docs.sparkSession, _BATCH_MEGABYTES)
     lexicon, network, weights = model.lexicon, model.network, model.weights
 
     @F.arrow_udf("n_tokens bigint, n_known bigint, base_score double, gain double, unlisted array<string>")

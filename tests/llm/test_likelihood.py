@@ -10,6 +10,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from doorstep.llm import gru
 from doorstep.llm.gru import END, Network, Recurrence
 from doorstep.llm.likelihood import fit_recurrent_model, score_texts
 from doorstep.llm.queries import document_likelihoods
@@ -45,12 +46,13 @@ def test_backpropagation_equals_finite_differences(weights):
     assert gradient == pytest.approx([(loss(weights + by) - loss(weights - by)) / 2e-6 for by in nudges], abs=1e-7)
 
 
-def test_the_state_is_carried_across_windows_and_not_across_documents(weights):
+def test_the_state_is_carried_across_windows_and_not_across_documents(weights, monkeypatch):
     random = np.random.default_rng(1)
     documents = [np.append(random.integers(1, 7, length), END) for length in (0, 3, 200, 41, 41)]
-    whole, windowed = Network(SHARES, replace(TINY, window=256)), Network(SHARES, replace(TINY, window=2, lanes=3))
-    alone = [whole.log_likelihoods(weights, symbols, np.array([len(symbols)]))[0] for symbols in documents]
-    together = windowed.log_likelihoods(weights, np.concatenate(documents), np.array(list(map(len, documents))))
+    network = Network(SHARES, replace(TINY, lanes=3))
+    alone = [network.log_likelihoods(weights, symbols, np.array([len(symbols)]))[0] for symbols in documents]
+    monkeypatch.setattr(gru, "_SCORED_AT_ONCE", 6)
+    together = network.log_likelihoods(weights, np.concatenate(documents), np.array(list(map(len, documents))))
     assert together == pytest.approx(alone)
 
 
