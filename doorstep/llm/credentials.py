@@ -50,10 +50,10 @@ DETECTORS = (
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_.-]|passw|1234567|(.)\1{5}"
 _MIN_DISTINCT_CHARACTERS = 5
 
-# The verdicts under which a value must not stay in the corpus.
+# The statuses under which a value must not stay in the corpus.
 EXPOSED = ("live", "shared")
 
-_FINDING = ("start", "kind", "end", "value_start", "verdict", "repositories", "owners")
+_FINDING = ("start", "kind", "end", "value_start", "status", "repositories", "owners")
 
 
 @dataclass(frozen=True)
@@ -76,10 +76,10 @@ class Ownership:
 def find_secrets(
     docs: DataFrame, ownership: Ownership = Ownership(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Add `secrets`: the candidates of the whole text by start, each with its holders and a verdict.
+    """Add `secrets`: the candidates of the whole text by start, each with its holders and a status.
 
     A candidate has a `kind`, `start` and `end`, the `value_start` after its lead, and the distinct
-    `repositories` and `owners` that hold its value. Its `verdict` is `example` if the value is widely
+    `repositories` and `owners` that hold its value. Its `status` is `example` if the value is widely
     copied, else `placeholder` if it looks made up, else `live` for one owner and `shared` for a few.
 
     A null or empty text has none. Every row is kept, also if its id is null or repeats; copies in
@@ -99,7 +99,7 @@ def redact_secrets(
 
 def exposed_values(secrets: Column) -> Column:
     """The spans of the live and shared values, each once, with the kind `secret`."""
-    exposed = F.filter(secrets, lambda found: found.verdict.isin(*EXPOSED))
+    exposed = F.filter(secrets, lambda found: found.status.isin(*EXPOSED))
     return F.array_distinct(
         F.transform(
             exposed,
@@ -134,7 +134,7 @@ def _with_findings(
     is_example = (F.col("repositories") >= ownership.example_repositories) & (
         F.col("owners") >= ownership.example_owners
     )
-    verdict = (
+    status = (
         F.when(is_example, "example")
         .when(~F.col("looks_live"), "placeholder")
         .when(F.col("owners") == 1, "live")
@@ -142,7 +142,7 @@ def _with_findings(
     )
     findings = (
         salted_join(candidates, holders, "digest", "id")
-        .withColumn("verdict", verdict)
+        .withColumn("status", status)
         .groupBy("id", "version")
         .agg(F.sort_array(F.collect_set(F.struct(*_FINDING))).alias("secrets"))
     )

@@ -94,7 +94,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *_counts(basic, "kind", SECRET_KINDS),
         F.sha2(in_order(basic), 256).alias("base_sha256"),
         in_order(F.concat(basic, exposed_values(secrets))).alias("spans"),
-        *_counts(secrets, "verdict", ["live", "shared", "example", "placeholder"]),
+        *_counts(secrets, "status", ["live", "shared", "example", "placeholder"]),
     )
 
 

@@ -46,7 +46,7 @@ def test_the_report_equals_plain_matching(spark, tmp_path, capsys):
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
-def test_who_holds_a_value_decides_its_verdict(spark):
+def test_who_holds_a_value_decides_its_status(spark):
     rows = [("token=Tu70r1alKey", f"owner{number}", "demo") for number in range(12)]
     rows += [("token=0neOwn3rKey", "firm", f"service{number}") for number in range(300)]
     rows += [("token=F0rk3dOnce", owner, "app") for owner in ("firm", "firm", None)]
@@ -55,7 +55,7 @@ def test_who_holds_a_value_decides_its_verdict(spark):
     docs = small_table(spark, numbered, "doc_id int, text string, by string, at string")
     ownership = Ownership(repository_column="at", owner_column="by")
     judged = {
-        (row["text"], found["verdict"], found["repositories"], found["owners"])
+        (row["text"], found["status"], found["repositories"], found["owners"])
         for row in records(find_secrets(docs, ownership))
         for found in row["secrets"]
     }
