@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings, found within the cells of spherical k-means (Dhillon and Modha, 2001).
+"""Near-duplicate embeddings, found within the cells of spherical k-means.
 
 Every vector joins its few nearest cells, so that a close pair on two sides of a border still meets.
 A cell is cut into blocks, and each pair of blocks is one matrix product in a task of its own. A
@@ -8,45 +8,17 @@ arithmetic but no shuffle of its square. Equal vectors are compared as one.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.batches import as_matrix, bound_batches, list_array
-from doorstep.llm.columns import seeded_fraction
+from doorstep.llm.batches import as_matrix, bound_batches
+from doorstep.llm.cells import Cells, assign_cells, unit_rows
 from doorstep.llm.components import connected_components, smallest_reachable
 from doorstep.llm.skew import salted_join
 from doorstep.llm.vectors import count_and_width, is_finite, one_per_id
-from doorstep.sources.scratch import materialize, scratch_scope
-
-# Bounds the centroids, which every task gets, at 64 MB. Beyond that, cells grow and are cut into more blocks.
-MAX_CENTROID_VALUES = 2**24
-
-_PRODUCTS_AT_ONCE = 2**22
-
-
-@dataclass(frozen=True)
-class Cells:
-    """How vectors are divided for comparison.
-
-    Attributes:
-        size: About how many vectors a cell holds, and the size of the blocks of one that holds more.
-        probes: How many cells each vector joins. More find more of the links, at more cost.
-        sample_per_cell: The centroids are fitted on about this many vectors each. All vectors are assigned.
-        iterations: Steps of k-means.
-        seed: Seed of the sample and the first centroids.
-    """
-
-    size: int = 1_024
-    probes: int = 3
-    sample_per_cell: int = 64
-    iterations: int = 4
-    seed: int = 0
+from doorstep.sources.scratch import as_lookup, materialize
 
 
 def embedding_duplicates(
@@ -96,17 +68,15 @@ def _compare_within_cells(distinct: DataFrame, threshold: float, cells: Cells) -
     count, width = count_and_width(distinct)
     if not count:
         return distinct.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
-    centroids = _fit_centroids(distinct, count, width, cells)
-    probes = min(cells.probes, len(centroids))
-    assigned = materialize(distinct.drop("digest").withColumn("cells", _cells_of(F.col("vector"), centroids, probes)))
-    placed = assigned.withColumn("cell", F.explode("cells"))
+    placed = assign_cells(distinct.drop("digest"), count, width, cells).withColumn("cell", F.explode("cells"))
     blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / cells.size).alias("blocks"))
+    joined = cells.joined(count)
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _compare_blocks(tile, *(part.as_py() for part in key), width, probes, threshold)
+        return _compare_blocks(tile, *(part.as_py() for part in key), width, joined, threshold)
 
     return (
-        placed.join(F.broadcast(blocks), "cell")
+        placed.join(as_lookup(blocks), "cell")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first": F.least("block", "facing"), "second": F.greatest("block", "facing")})
@@ -115,69 +85,20 @@ def _compare_within_cells(distinct: DataFrame, threshold: float, cells: Cells) -
     )
 
 
-def _fit_centroids(distinct: DataFrame, count: int, width: int, cells: Cells) -> np.ndarray:
-    wanted = max(1, min(math.ceil(count * cells.probes / cells.size), MAX_CENTROID_VALUES // width))
-    lot = seeded_fraction(cells.seed, "node")
-    with scratch_scope():
-        sample = materialize(distinct.where(lot * count < wanted * cells.sample_per_cell).select("node", "vector"))
-        centroids = _unit_rows(sample.orderBy(lot).limit(wanted).toArrow()["vector"], width).astype(np.float32)
-        for _ in range(cells.iterations):
-            centroids = _moved_centroids(sample, centroids)
-    return centroids
-
-
-def _moved_centroids(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """Turn each centroid to the mean direction of its vectors. One without any stays."""
-    width = centroids.shape[1]
-
-    @F.arrow_udf("cell bigint, direction array<double>")
-    def place(vectors: pa.Array) -> pa.Array:
-        units = _unit_rows(vectors, width)
-        directions = list_array(units.ravel(), [width] * len(units))
-        return pa.StructArray.from_arrays([_nearest(units, centroids, 1).ravel(), directions], ["cell", "direction"])
-
-    total = F.array(*(F.sum(F.col("direction")[axis]).cast("float") for axis in range(width)))
-    sums = sample.select(F.inline(F.array(place("vector")))).groupBy("cell").agg(total.alias("total")).toArrow()
-    moved = centroids.copy()
-    moved[sums["cell"].to_numpy()] = _unit_rows(sums["total"], width)
-    return moved
-
-
-def _cells_of(vector: Column, centroids: np.ndarray, probes: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        nearest = _nearest(_unit_rows(vectors, centroids.shape[1]), centroids, probes)
-        return list_array(nearest.ravel(), [probes] * len(vectors))
-
-    return nearest_cells(vector)
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors scaled to length 1, by their largest component first so that no square overflows."""
-    matrix, tiny = as_matrix(vectors, width).astype(float), np.finfo(float).tiny
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True, initial=tiny)
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), tiny)
-
-
-def _nearest(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    parts = np.array_split(units.astype(np.float32), 1 + len(units) * len(centroids) // _PRODUCTS_AT_ONCE)
-    return np.concatenate([np.argpartition(part @ centroids.T, -count)[:, -count:].copy() for part in parts])
-
-
 def _compare_blocks(
-    tile: pa.Table, cell: int, first: int, second: int, width: int, probes: int, threshold: float
+    tile: pa.Table, cell: int, first: int, second: int, width: int, joined: int, threshold: float
 ) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    units, own_cells = _unit_rows(tile["vector"], width), as_matrix(tile["cells"], probes)
+    units, own_cells = unit_rows(tile["vector"], width), as_matrix(tile["cells"], joined)
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     is_close = units[left] @ units[right].T >= threshold
     rows, columns = (np.triu(is_close, 1) if first == second else is_close).nonzero()
     left, right = left[rows], right[columns]
 
-    # A pair that shares several cells counts in the first of them alone.
-    for mine, theirs in product(own_cells.T, repeat=2):
-        is_new = (mine[left] != theirs[right]) | (mine[left] >= cell)
+    # A pair that shares several cells counts in the last of them alone, which the filling zeros never are.
+    for mine in own_cells.T:
+        is_new = (mine[left] <= cell) | (mine[left, None] != own_cells[right]).all(axis=1)
         left, right = left[is_new], right[is_new]
 
     ends, partners = np.concatenate([left, right]), np.concatenate([right, left])

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from doorstep.llm.cells import Cells
 from doorstep.llm.queries import embedding_groups
-from doorstep.llm.semantic import Cells, embedding_duplicates
+from doorstep.llm.semantic import embedding_duplicates
 from doorstep.sources.tables import small_table
 from tests.building import values
 from tests.llm.corpora import smallest_reachable, with_clashes, write_embeddings
@@ -43,15 +44,29 @@ def test_a_pair_counts_once_however_many_cells_and_blocks_hold_it(spark):
     assert grouped(spark, vectors, Cells(size=64, probes=4)) == by_all_pairs(vectors)
 
 
-def test_nine_in_ten_pairs_just_above_the_threshold_are_found_and_none_below(spark):
+@pytest.mark.parametrize(("branches", "levels"), [(1_024, 1), (32, 2), (10, 3)])
+def test_nine_in_ten_pairs_just_above_the_threshold_are_found_and_none_below(spark, branches, levels):
     random = np.random.default_rng(1)
     originals = unit(random.normal(size=(2500, 64)))
     vectors = np.vstack([originals, turned(random, originals, np.where(np.arange(2500) % 5, 0.951, 0.949))])
-    found, expected = np.array(grouped(spark, vectors, Cells(size=64))), np.array(by_all_pairs(vectors))
+    cells = Cells(size=64, branches=branches)
+    assert cells.levels(len(vectors)) == levels
+    found, expected = np.array(grouped(spark, vectors, cells)), np.array(by_all_pairs(vectors))
     assert (found[:, 1] <= expected[:, 1]).all()
     assert found[:, 1].sum() >= 0.9 * expected[:, 1].sum() == 3600
 
 
+def test_vectors_with_fewer_cells_than_they_may_join_lose_no_link(spark):
+    vectors = np.array([[1.0, 0.0], [2.0, 0.1], [3.0, 0.0], [-1.0, 0.0], [-1.0, 0.1], [0.0, 1.0]])
+    assert grouped(spark, vectors, Cells(size=16, probes=6, branches=2, iterations=1)) == by_all_pairs(vectors)
+
+
+def test_the_levels_grow_with_the_logarithm_of_the_vectors():
+    assert [Cells().levels(10**power) for power in (0, 5, 8, 11)] == [1, 1, 2, 3]
+    with pytest.raises(ValueError, match="branches"):
+        Cells(branches=1)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*enumerate(odd), (10, [1e300, 0.0]), (10, [1e300, 0.0]), (10, None), (11, [1e-300]), (None, [1.0, 0.0])]
