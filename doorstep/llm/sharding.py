@@ -44,6 +44,14 @@ def assign_shards(
     )
 
 
-def write_shards(placed: DataFrame, path: str) -> None:
-    """Write rows that have a `shard` and a `slot` to a new folder, with one ordered Parquet file per shard."""
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str, *, rows_per_file: int = 250_000) -> None:
+    """Write rows that have a `shard` and a `slot` to a new folder, with a subfolder of Parquet files per shard.
+
+    Read by name, a shard's files give its rows in slot order, and all but the last hold
+    `rows_per_file`. A large shard is written by many tasks. `placed` is read twice.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row.")
+    spread = placed.repartitionByRange("shard", quotient(F.col("slot"), rows_per_file))
+    writer = spread.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("shard").parquet(path)

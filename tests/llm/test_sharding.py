@@ -41,6 +41,17 @@ def test_each_shard_is_written_as_one_file_in_slot_order(uneven, tmp_path):
     assert [list(pd.read_parquet(file).slot) for file in files] == [list(range(rows)) for rows in (1668, 1668, 1667)]
 
 
+def test_a_large_shard_is_written_by_several_tasks_into_ordered_files(spark, uneven, tmp_path):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    placed = assign_shards(unmerged.createDataFrame(uneven.toArrow()), 1)
+    write_shards(placed, str(tmp_path / "shards"), rows_per_file=250)
+    files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
+    expected = [list(range(5003))[first : first + 250] for first in range(0, 5003, 250)]
+    assert [list(pd.read_parquet(file).slot) for file in files] == expected
+    assert len({file.name.split("-")[1] for file in files}) > 4
+
+
 def test_repeated_rows_get_places_of_their_own_and_keep_their_columns(spark):
     docs = with_clashes(texts_table(spark, 6 * ["same"], ids=[1, 1, 1, None, None, 2]), "Shard", "slot")
     found = records(assign_shards(docs, 3), "shard", "slot")
