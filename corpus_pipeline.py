@@ -1,11 +1,17 @@
 """From raw documents to token ids: language filter, near-duplicate removal, secret redaction, mixing and encoding.
 
 Each stage takes all that the one before it kept, and every result is stored before the next stage
-reads it, so a failure costs one stage at most.
+reads it. Started again on the same output folder, a stopped run carries on with its unfinished stage:
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +22,11 @@ from doorstep.llm.jaccard import drop_near_duplicates
 from doorstep.llm.language import fit_languages, identify_languages
 from doorstep.llm.mixing import mix_sources
 from doorstep.llm.queries import DOCUMENTS, VOCABULARY_FILE, rotating_weights
+from doorstep.session import build_session
+from doorstep.sources.files import Location
 from doorstep.sources.scratch import new_folder, scratch_scope
-from doorstep.sources.tables import write_table
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +73,59 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the `documents` of a data folder through all stages. A stage's scratch tables are freed when it ends."""
-    docs, folder = DOCUMENTS.load(spark, sf_dir), new_folder(spark, "corpus")
+    """Put the `documents` of a data folder through all stages, in scratch space."""
+    return run_into(spark, sf_dir, new_folder(spark, "corpus").path)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Store each stage's result under its name in `output_dir`, and return the last. Finished stages are skipped.
+
+    A folder that was begun with another data folder or other stages is refused. The documents must
+    not change between the attempts. A stage's scratch tables are freed when it ends.
+    """
+    docs, output = DOCUMENTS.load(spark, sf_dir), Location(spark, output_dir)
+    record, recipe = output / "recipe.json", {"data_dir": sf_dir.rstrip("/"), "stages": [name for name, _ in STAGES]}
+    if not record.exists():
+        record.write_json(recipe)
+    elif (begun := record.read_json()) != recipe:
+        raise ValueError(f"{output_dir} belongs to another run: {begun}")
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), (folder / name).path)
+        docs = _stored_result(stage, docs, sf_dir, output / name)
     return docs
+
+
+def stage_report(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Per `source`, the `rows`, distinct `documents` and `characters` of the input and of each finished stage."""
+    folders = {name: Location(spark, output_dir) / name for name, _ in STAGES}
+    tables = {"input": DOCUMENTS.load(spark, sf_dir)}
+    tables |= {name: spark.read.parquet(folder.path) for name, folder in folders.items() if folder.is_finished()}
+    labelled = (
+        rows.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", "doc_id", "n_chars")
+        for step, (name, rows) in enumerate(tables.items())
+    )
+    figures = {"rows": F.count("*"), "documents": F.count_distinct("doc_id"), "characters": F.sum("n_chars")}
+    by_source = reduce(DataFrame.union, labelled).groupBy("step", "stage", "source")
+    return by_source.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show what each stage left."""
+    parser = ArgumentParser(description="Turn raw documents into token ids. A stopped run can be started again.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder that gets the result of each stage")
+    arguments = parser.parse_args()
+    spark = build_session("doorstep-corpus")
+    run_into(spark, arguments.data_dir, arguments.output_dir)
+    report = stage_report(spark, arguments.data_dir, arguments.output_dir)
+    totals = (F.sum(name).alias(name) for name in ("rows", "documents", "characters"))
+    report.groupBy("step", "stage").agg(*totals).orderBy("step").show()
+
+
+def _stored_result(stage: Stage, docs: DataFrame, sf_dir: str, folder: Location) -> DataFrame:
+    with scratch_scope():
+        folder.write_once(lambda empty: stage(folder.spark, docs, sf_dir).write.parquet(empty.path))
+    return folder.spark.read.parquet(folder.path)
+
+
+if __name__ == "__main__":
+    main()
