@@ -76,6 +76,31 @@ def test_a_whole_run_equals_its_stages(spark, folder, stages):
     assert records(corpus_pipeline.run(spark, folder), "doc_id") == records(stages["byte_bpe"], "doc_id")
 
 
+def test_a_stopped_run_carries_on_with_its_unfinished_stage(spark, folder, tmp_path, monkeypatch):
+    begun, output = [], str(tmp_path / "output")
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            begun.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing, mended = "doc_id < 10", "assert_true(doc_id < 5) IS NULL", "doc_id < 5"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("ten", keeping(first)), ("five", keeping(failing))])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_into(spark, folder, output)
+    assert {row["stage"] for row in records(corpus_pipeline.stage_report(spark, folder, output))} == {"input", "ten"}
+
+    corpus_pipeline.STAGES[1] = ("five", keeping(mended))
+    assert ids_of(corpus_pipeline.run_into(spark, folder, output)) == list(range(5))
+    assert begun == [first, failing, mended]
+    totals = corpus_pipeline.stage_report(spark, folder, output).groupBy("stage").sum("documents")
+    assert dict(totals.collect()) == {"input": FIRST_BLANK + 3, "ten": 10, "five": 5}
+    with pytest.raises(ValueError, match="another run"):
+        corpus_pipeline.run_into(spark, write_documents(tmp_path, []), output)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
 
