@@ -65,7 +65,8 @@ def assign_cells(vectors: DataFrame, count: int, width: int, cells: Cells) -> Da
     `vectors` is a stored table of `count` rows, each with its own `node` and a `vector` of at most `width` numbers.
     """
     joined = cells.joined(count)
-    assigned = vectors.withColumn("cells", F.array(F.lit(0).cast("bigint")))
+    # All start in cell 0. As a literal it would be folded away, and the joins on it would become nested loops.
+    assigned = vectors.withColumn("cells", F.array(F.col("node") * 0))
     for levels_left in range(cells.levels(count), 0, -1):
         at_home = assigned.select("node", "vector", F.col("cells")[0].alias("parent"))
         centroids = _fit_centroids(at_home, cells.size / joined, levels_left, width, cells)
