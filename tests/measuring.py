@@ -1,4 +1,4 @@
-"""Counting the rows that a piece of work reads and shuffles, from an event log of its own."""
+"""Counting what a piece of work reads, shuffles and fetches, from an event log of its own."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 
 class Work(NamedTuple):
-    """Rows read from files, and rows written to shuffles."""
+    """Rows read from files, rows written to shuffles, and bytes that tasks sent back as their results."""
 
     read: int
     shuffled: int
+    fetched: int
 
 
 def work_of(spark: SparkSession, scratch: Path, action: Callable[[], object]) -> Work:
@@ -38,4 +39,5 @@ def work_of(spark: SparkSession, scratch: Path, action: Callable[[], object]) ->
     return Work(
         read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
         shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        fetched=sum(task["Result Size"] for task in tasks),
     )
