@@ -55,3 +55,14 @@ def test_the_errors_do_not_depend_on_how_the_cells_are_divided(cells, shapes):
         for part in (cells, cells.repartition(3))
     )
     assert divided == pytest.approx(whole, rel=1e-12)
+
+
+def test_the_search_fetches_only_the_nodes_that_it_keeps(cells, monkeypatch):
+    fetched, to_arrow = [], type(cells).toArrow
+
+    def noting(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(cells), "toArrow", noting)
+    assert sum(map(len, search(cells))) == sum(map(len, fetched)) == 20 * 61
