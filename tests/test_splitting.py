@@ -9,6 +9,7 @@ from doorstep.operators.ordering import SLICE
 from doorstep.operators.splitting import Timeline
 from doorstep.sources.scratch import materialize
 from tests.building import values
+from tests.measuring import work_of
 
 SPLIT_OF = 700 * ["train"] + 100 * ["valid"] + 200 * ["test"]
 
@@ -30,3 +31,11 @@ def test_rows_far_from_the_end_of_a_split_need_no_slice(strained_spark):
     only_near = F.when(F.col("item_id").between(600, 900), F.col(SLICE)).otherwise(F.raise_error("sliced needlessly"))
     guarded = replace(timeline.ordered, sliced=timeline.ordered.sliced.withColumn(SLICE, only_near))
     assert values(replace(timeline, ordered=guarded).with_split(), "item_id", "split") == list(enumerate(SPLIT_OF))
+
+
+@pytest.mark.parametrize("split", ["train", "valid", "test"])
+def test_one_split_is_numbered_without_sorting_the_others(strained_spark, tmp_path, split):
+    numbered, rows = timeline_of(strained_spark).with_position(split).select("position", "item_id"), []
+    work = work_of(strained_spark, tmp_path, lambda: rows.extend(numbered.collect()))
+    assert sorted(rows) == [(number, number) for number, own in enumerate(SPLIT_OF) if own == split]
+    assert work.shuffled < len(rows) + 100
