@@ -66,3 +66,7 @@ def test_the_search_fetches_only_the_nodes_that_it_keeps(cells, monkeypatch):
 
     monkeypatch.setattr(type(cells), "toArrow", noting)
     assert sum(map(len, search(cells))) == sum(map(len, fetched)) == 20 * 61
+
+
+def test_each_task_hands_on_its_overlaps_in_one_piece(spark, cells, shapes, tmp_path):
+    assert work_of(spark, tmp_path, lambda: list(fit_leaves(cells, shapes, DEFAULT_BOOSTING))).shuffled == 1
