@@ -47,3 +47,9 @@ def test_more_days_than_the_broadcast_limit_holds_add_no_shuffle(spark, tmp_path
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     extract = training_extract(materialize(steady_items(session, 10)), AS_OF, TWO_A_DAY)
     assert work_of(session, tmp_path, extract.collect).shuffled == 10 * 2 * DAYS
+
+
+def test_a_run_fetches_less_than_two_bytes_per_driver_day(spark, tmp_path):
+    items = materialize(steady_items(spark, 2000))
+    work = work_of(spark, tmp_path, lambda: materialize(training_extract(items, AS_OF, TWO_A_DAY)))
+    assert work.fetched < 2 * 2000 * DAYS
