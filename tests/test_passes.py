@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.model import passes
 from doorstep.model.categories import Encoder
 from doorstep.model.passes import fit_leaves, search_splits
 from doorstep.model.trees import leaves_of
@@ -70,3 +71,16 @@ def test_the_search_fetches_only_the_nodes_that_it_keeps(cells, monkeypatch):
 
 def test_each_task_hands_on_its_overlaps_in_one_piece(spark, cells, shapes, tmp_path):
     assert work_of(spark, tmp_path, lambda: list(fit_leaves(cells, shapes, DEFAULT_BOOSTING))).shuffled == 1
+
+
+def test_cutting_back_shuffles_no_nodes(spark, cells, shapes, tmp_path, monkeypatch):
+    shuffled, cut_back = [], passes._cut_back
+
+    def measured(*arguments):
+        trees = []
+        shuffled.append(work_of(spark, tmp_path, lambda: trees.extend(cut_back(*arguments))).shuffled)
+        return trees
+
+    monkeypatch.setattr(passes, "_cut_back", measured)
+    assert search(cells) == shapes
+    assert shuffled == [0]
