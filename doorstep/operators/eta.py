@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.ordering import in_order
-from doorstep.sources.scratch import as_lookup, materialize
+from doorstep.sources.scratch import materialize
 
 # Sums of this type are exact, so a total never dips where one slice of a long route meets the next.
 _EXACT_MINUTES = "decimal(27, 15)"
@@ -31,12 +31,11 @@ def route_arrivals(stops: DataFrame, minutes_per_item: str) -> DataFrame:
             (F.col(minutes_per_item) * items).alias("stop_minutes"),
         )
     )
-    departures = as_lookup(legs.groupBy("route_id").agg(F.min("departs_at").alias("route_departs_at")))
-    ordered = in_order(legs, ["route_id"], ["place"], ["stop_id"])
+    ordered = in_order(legs, ["route_id"], ["place"], ["stop_id"]).with_minimum("route_departs_at", F.col("departs_at"))
     own_service = F.col("stop_minutes").cast(_EXACT_MINUTES)
     totals = ordered.with_running_sums(stop_no=F.lit(1), travelled=F.col("travel_seconds"), served=own_service).rows
     travel_minutes, served = F.col("travelled") / 60, F.col("served").cast("decimal(37, 15)")
-    return totals.join(departures, "route_id").select(
+    return totals.select(
         "stop_id",
         "route_id",
         F.col("stop_no").cast("int"),
