@@ -25,3 +25,17 @@ def test_local_days_and_hours_are_exact_without_shifting_each_time(strained_spar
     assert local.dtypes[1:] == [("weekday", "int"), ("hour", "int")]
     local.explain()
     assert "+ INTERVAL" not in capsys.readouterr().out
+
+
+def test_local_days_and_hours_come_from_unix_seconds_and_hold_on_both_sides_of_1970(strained_spark, capsys):
+    turns = [datetime(1969, 12, 31, 15), datetime(1970, 1, 1), datetime(1970, 1, 1, 15), datetime(2024, 11, 3, 1)]
+    moments = [turn + timedelta(microseconds=later) for turn in turns for later in (-1_000_000, -1, 0, 1)]
+    texts = small_table(strained_spark, [(moment.isoformat(),) for moment in moments], "at string")
+    at = F.col("at")
+    local = materialize(texts.select(at.cast("timestamp_ntz"))).select(
+        local_date(at).cast("string").alias("day"), local_weekday(at).alias("weekday"), local_hour(at).alias("hour")
+    )
+    shifted = [moment + UTC_OFFSET for moment in moments]
+    assert values(local) == [(str(time.date()), time.weekday(), time.hour) for time in shifted]
+    local.explain()
+    assert capsys.readouterr().out.count("unix_timestamp(") == 3
