@@ -31,8 +31,10 @@ def route_arrivals(stops: DataFrame, minutes_per_item: str) -> DataFrame:
             (F.col(minutes_per_item) * items).alias("stop_minutes"),
         )
     )
+    # As a column of its own, the costly cast is made once, and the minimum and the sums share one window.
+    legs = legs.withColumn("own_service", F.col("stop_minutes").cast(_EXACT_MINUTES))
     ordered = in_order(legs, ["route_id"], ["place"], ["stop_id"]).with_minimum("route_departs_at", F.col("departs_at"))
-    own_service = F.col("stop_minutes").cast(_EXACT_MINUTES)
+    own_service = F.col("own_service")
     totals = ordered.with_running_sums(stop_no=F.lit(1), travelled=F.col("travel_seconds"), served=own_service).rows
     travel_minutes, served = F.col("travelled") / 60, F.col("served").cast("decimal(37, 15)")
     return totals.select(

@@ -56,6 +56,13 @@ def test_small_keys_are_left_whole(strained_spark):
     assert in_order(rows, ["key"], ["at"]).cuts is None
 
 
+@pytest.mark.parametrize("hot_key", [None, 50])
+def test_only_the_rows_of_a_large_key_search_the_cuts(strained_spark, hot_key):
+    rows = [(number // 3, number, 0) for number in range(2000)] + [(hot_key, number, 0) for number in range(1000)]
+    ordered = in_order(small_table(strained_spark, rows, SCHEMA), ["tie", "key"], ["at"])
+    assert {row.key for row in ordered.sliced.where(F.col(SLICE) > 0).collect()} == {hot_key}
+
+
 def test_no_rows_give_no_rows(spark):
     ordered = in_order(small_table(spark, [], SCHEMA), [], ["at"])
     assert ordered.with_previous(previous="at").rows.collect() == []

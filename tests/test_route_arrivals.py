@@ -30,3 +30,10 @@ def test_every_stop_gets_its_routes_departure_from_one_shuffle(strained_spark, t
     work = work_of(strained_spark, tmp_path, lambda: rows.extend(arrivals.collect()))
     assert [row.route_departs_at for row in sorted(rows)] == 300 * [EARLY] + 300 * [None] + 1400 * [LATE]
     assert work.shuffled < 1.1 * len(rows)
+
+
+def test_short_routes_are_walked_once_and_their_minutes_converted_once(spark):
+    arrivals = arrivals_of(spark, early_stop=150)
+    plan = arrivals._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("Window ["), plan.count("as decimal(27,15)")) == (1, 1)
+    assert tuple(arrivals.where("stop_id = 299").first()) == (299, 0, 300, EARLY, 2.0, 898.0, 900.0)
